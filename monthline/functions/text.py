@@ -11,6 +11,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Leading or trailing Unicode white space, as Python's str.strip() removes it:
@@ -40,7 +41,7 @@ def key_of(value):
     return decomposed.encode("ascii", "ignore").decode("ascii")
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def text_key(values: pd.Series) -> pd.Series:
     """Vectorised comparison key; case and accents never change it."""
     return values.map(key_of, na_action="ignore")
