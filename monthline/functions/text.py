@@ -23,9 +23,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same characters as a list, for a cheap test of the first and last character.
+WHITESPACE_CHARS = (
+    [chr(i) for i in range(0x09, 0x0E)] + [chr(i) for i in range(0x1C, 0x21)]
+    + ["\u0085", "\u00a0", "\u1680"] + [chr(i) for i in range(0x2000, 0x200B)]
+    + ["\u2028", "\u2029", "\u202f", "\u205f", "\u3000"]
+)
+
+
 def strip_text(c) -> Column:
-    """Remove Unicode white space (tabs, no-break spaces, line breaks) at both ends."""
-    return F.regexp_replace(_col(c), EDGE_WHITESPACE, "")
+    """Remove Unicode white space (tabs, no-break spaces, line breaks) at both ends.
+
+    The regular expression only runs on values whose first or last character is
+    white space; every other value passes through after two set lookups.
+    """
+    v = _col(c)
+    edge = F.substring(v, 1, 1).isin(WHITESPACE_CHARS) | F.substring(v, -1, 1).isin(WHITESPACE_CHARS)
+    return F.when(edge, F.regexp_replace(v, EDGE_WHITESPACE, "")).otherwise(v)
 
 
 def is_blank(c) -> Column:

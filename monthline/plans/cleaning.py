@@ -21,8 +21,8 @@ from monthline.functions.measure import parse_measure
 from monthline.functions.text import strip_text
 from monthline.operators import quality
 from monthline.operators.cleaning import (
-    cardinality_report, clean_all_rows, clean_records, prepare_records, spelling_counts,
-    spelling_keys, stripped_spellings, variant_map,
+    cardinality_report, prepare_records, spelling_counts, spelling_keys, strip_categoricals,
+    stripped_spellings, unify_variants, variant_map,
 )
 from monthline.operators.lookup import bounded_lookup
 from monthline.session import fresh_path
@@ -97,25 +97,26 @@ def ingest_entry_sheets(spark: SparkSession, folder: str, out: str | None = None
 def clean_entry_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Strip and unify spellings, parse the measure, audit, and write the clean table.
 
-    Audits written beside the table: null profile, repeats (exact and by key),
-    variant map, measure profile, sentinel audit and the row-count check. Returns
-    the clean table as written: one row per distinct delivered row.
+    The clean table is `<out>/rows`. Audits written beside it: null profile,
+    repeats (exact and by key), variant map, measure profile, sentinel audit and
+    the row-count check. Returns the clean table as written: one row per distinct
+    delivered row.
     """
+    from monthline.plans.inputs import load_facts
+
     out = out or fresh_path(spark, "clean_entry_records")
     raw = read_entry_records(spark, folder)
-    cleaned = clean_records(raw)
-    all_rows = clean_all_rows(raw, cleaned.variants)
-
+    facts = load_facts(spark, folder)
     write_table(quality.null_profile(raw).coalesce(1), f"{out}/null_profile")
-    write_table(cleaned.variants.frame.coalesce(1), f"{out}/variant_map")
-    write_table(duplicate_counts_of(all_rows).coalesce(1), f"{out}/duplicates")
-    write_table(cleaned.rows, f"{out}/clean")
-    clean = spark.read.parquet(f"{out}/clean")
+    write_table(facts.rows, f"{out}/rows")
+    clean = spark.read.parquet(f"{out}/rows")
+    write_table(facts.clean.variants.frame.coalesce(1), f"{out}/variant_map")
+    write_table(duplicate_counts_of(raw, facts.clean.variants).coalesce(1), f"{out}/duplicates")
     write_table(quality.measure_profile(clean).coalesce(1), f"{out}/measure_profile")
     write_table(quality.sentinel_audit(clean, SENTINELS).coalesce(1), f"{out}/sentinels")
     write_table(
         quality.duplicate_impact(clean, DECLARED_KEY).coalesce(1), f"{out}/repeated_keys")
-    distinct_rows = raw.distinct().count()
+    distinct_rows = raw.select(*COPY_KEY).distinct().count()
     kept = clean.count()
     write_table(spark.createDataFrame(
         [("rows_kept", float(distinct_rows), float(kept), distinct_rows == kept)],
@@ -126,10 +127,23 @@ def clean_entry_records(spark: SparkSession, folder: str, out: str | None = None
     return clean
 
 
-def duplicate_counts_of(rows: DataFrame) -> DataFrame:
-    """Repeats for the whole row, the declared key and the extended key."""
+# Delivered rows with equal source file and row number are copies of one row, so
+# this pair identifies a whole row.
+COPY_KEY = ["source_file", "source_row"]
+
+
+def duplicate_counts_of(raw: DataFrame, variants) -> DataFrame:
+    """Repeats for the whole row, the declared key and the extended key, over every
+    delivered row with the cleaning applied (repeats kept).
+
+    Only the key columns are cleaned; the whole row is identified by its copy key.
+    """
+    keyed = raw.select(*COPY_KEY, "anio", "mes_cod", *[c for c in EXTENDED_KEY if c != "fecha"])
+    cols = [c for c in EXTENDED_KEY if c != "fecha"]
+    rows = unify_variants(strip_categoricals(keyed, cols), variants, cols).withColumn(
+        "fecha", month_start("anio", "mes_cod"))
     return quality.duplicate_counts(rows, {
-        "whole_row": rows.columns,
+        "whole_row": COPY_KEY,
         "declared": DECLARED_KEY,
         "extended": EXTENDED_KEY,
     })
@@ -138,9 +152,10 @@ def duplicate_counts_of(rows: DataFrame) -> DataFrame:
 def duplicate_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Surplus rows, affected rows and repeated keys per key set, over every delivered
     row cleaned but with identical rows kept."""
-    raw = read_entry_records(spark, folder)
-    cleaned = clean_records(raw)
-    return duplicate_counts_of(clean_all_rows(raw, cleaned.variants))
+    from monthline.plans.inputs import load_facts
+
+    facts = load_facts(spark, folder)
+    return duplicate_counts_of(read_entry_records(spark, folder), facts.clean.variants)
 
 
 def strip_category_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,20 +1,29 @@
 """Inputs shared by the jobs: clean facts, calendar bounds and the catalog panel.
 
-Each function takes the folder holding the input tables and builds a lazy
-DataFrame; only the small checks (variant-map size, calendar bounds, catalog
-size) run as actions.
+Cleaning (distinct rows, stripped and unified spellings, parsed measure, dates)
+is the expensive common step of nearly every query. It is written once per input
+as a Parquet table in the shared checkpoint folder, keyed by a fingerprint of the
+delivered files and of this library's code, and every later query reads that
+table: the same hand-over a staged pipeline makes between its cleaning stage and
+the stages after it. A changed or added input file gives a new key, so stale
+results are never read.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthline.functions.dates import month_start
 from monthline.operators.cleaning import CleanRecords, clean_records
+from monthline.operators.lookup import Lookup
 from monthline.operators.series import calendar_bounds, catalog_series
-from monthline.sources.tables import read_entry_records, read_specs
+from monthline.session import code_digest, files_fingerprint, shared_path
+from monthline.sources.tables import (
+    read_entry_records, read_marker, read_specs, table_path, write_marker,
+)
 
 
 @dataclass
@@ -30,16 +39,60 @@ class Facts:
         return self.clean.rows
 
 
-def raw_bounds(raw: DataFrame):
-    """Calendar bounds from the delivered rows: the same months as the clean rows,
-    since cleaning never changes year or month, but read from two columns only."""
-    return calendar_bounds(raw.select(month_start("anio", "mes_cod").alias("fecha")))
+def build_clean(raw: DataFrame, out: str):
+    """Clean `raw` and write rows and variant map under `out`.
+
+    Returns the calendar bounds and whether the variant map was small enough to
+    broadcast.
+
+    The distinct, dated and stripped rows are kept (memory, then local disk) only
+    while the variant map is computed from them and the clean rows are written,
+    so the dedupe shuffle runs once; lost blocks are recomputed from the input.
+    """
+    from pyspark import StorageLevel
+
+    from monthline.operators.cleaning import (
+        prepare_records, spelling_counts, unify_variants, variant_map,
+    )
+    from monthline.operators.lookup import bounded_lookup
+
+    prepared = prepare_records(raw.distinct()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        variants = bounded_lookup(variant_map(spelling_counts(prepared)))
+        unify_variants(prepared, variants).write.mode("overwrite").parquet(f"{out}/rows")
+        variants.frame.coalesce(1).write.mode("overwrite").parquet(f"{out}/variants")
+    finally:
+        prepared.unpersist()
+    rows = raw.sparkSession.read.parquet(f"{out}/rows")
+    lo, hi = calendar_bounds(rows)
+    return lo, hi, variants.small
 
 
 def load_facts(spark: SparkSession, folder: str) -> Facts:
+    """Clean facts of the entry records in `folder`, built once and then read."""
+    source = table_path(folder, "entry_records")
+    key = f"{files_fingerprint(spark, source)}-{code_digest()}"
+    base = shared_path(spark, "clean_facts", key)
+    marker = read_marker(spark, f"{base}/_current")
+    if marker is None:
+        out = f"{base}/{uuid.uuid4().hex}"
+        lo, hi, small = build_clean(read_entry_records(spark, folder), out)
+        marker = {"location": out, "lo": "" if lo is None else lo.isoformat(),
+                  "hi": "" if hi is None else hi.isoformat(), "small": str(small)}
+        write_marker(spark, f"{base}/_current", **marker)
+    rows = spark.read.parquet(f"{marker['location']}/rows")
+    variants = spark.read.parquet(f"{marker['location']}/variants")
+    lo = dt.date.fromisoformat(marker["lo"]) if marker["lo"] else None
+    hi = dt.date.fromisoformat(marker["hi"]) if marker["hi"] else None
+    return Facts(CleanRecords(rows, Lookup(variants, marker.get("small") == "True")), lo, hi)
+
+
+def compute_facts(spark: SparkSession, folder: str) -> Facts:
+    """Clean facts built lazily from the entry records, without writing anything."""
     raw = read_entry_records(spark, folder)
-    lo, hi = raw_bounds(raw)
-    return Facts(clean_records(raw), lo, hi)
+    cleaned = clean_records(raw)
+    lo, hi = calendar_bounds(cleaned.rows.select("fecha"))
+    return Facts(cleaned, lo, hi)
 
 
 def load_catalog(spark: SparkSession, folder: str, facts: Facts | None = None) -> DataFrame:

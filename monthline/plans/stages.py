@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthline.columns import EXTENDED_KEY
+from monthline.columns import EXTENDED_KEY, VISITOR_TYPES
 from monthline.plans.inputs import load_facts
 from monthline.session import shared_path
 from monthline.sources.tables import read_marker, write_marker
@@ -41,10 +41,16 @@ def _run_stage(spark, root: str, name: str, build) -> str:
 
 
 def default_work_dir(spark: SparkSession, folder: str) -> str:
-    """A stable folder for one input folder, so a restarted run finds its stages."""
-    from monthline import __version__
+    """A stable folder for one input, so a restarted run finds its completed stages.
 
-    seed = f"{folder.rstrip('/')}|{__version__}"
+    The name follows the input folder, the delivered files (names, sizes, times)
+    and this library's code, so new deliveries or new code start a fresh run.
+    """
+    from monthline.session import code_digest, files_fingerprint
+    from monthline.sources.tables import table_path
+
+    files = files_fingerprint(spark, table_path(folder, "entry_records"))
+    seed = f"{folder.rstrip('/')}|{files}|{code_digest()}"
     digest = hashlib.sha1(seed.encode("utf-8")).hexdigest()[:16]
     return shared_path(spark, "run_all_stages", digest)
 
@@ -54,9 +60,6 @@ def run_all_stages(spark: SparkSession, folder: str, work_dir: str | None = None
     from monthline.operators.series import catalog_series
     from monthline.plans.catalog import KEY
     from monthline.plans.cleaning import clean_entry_records, ingest_entry_sheets
-    from monthline.plans.inputs import Facts
-    from monthline.operators.cleaning import CleanRecords
-    from monthline.operators.lookup import Lookup
     from monthline.operators.series import calendar_bounds
     from monthline.sources.series_store import series_checks, write_series
     from monthline.sources.tables import read_specs, write_table
@@ -67,11 +70,9 @@ def run_all_stages(spark: SparkSession, folder: str, work_dir: str | None = None
     clean_dir = _run_stage(spark, root, "clean", lambda p: clean_entry_records(spark, folder, p))
 
     def build(path):
-        clean = spark.read.parquet(f"{clean_dir}/clean")
+        clean = spark.read.parquet(f"{clean_dir}/rows")
         lo, hi = calendar_bounds(clean)
-        variants = spark.read.parquet(f"{clean_dir}/variant_map")
-        facts = Facts(CleanRecords(clean, Lookup(variants, True)), lo, hi)
-        panel = catalog_series(facts.rows, read_specs(spark, folder), lo, hi)
+        panel = catalog_series(clean, read_specs(spark, folder), lo, hi)
         write_series(panel, f"{path}/series")
         write_table(series_checks(panel, lo, hi).coalesce(1), f"{path}/checks")
 
@@ -80,12 +81,12 @@ def run_all_stages(spark: SparkSession, folder: str, work_dir: str | None = None
     def cross_check(path):
         checks = spark.read.parquet(f"{build_dir}/checks")
         failed = checks.where(~F.col("passed")).select(KEY).collect()
-        clean = spark.read.parquet(f"{clean_dir}/clean")
+        clean = spark.read.parquet(f"{clean_dir}/rows")
         staged = spark.read.parquet(f"{build_dir}/series")
         specs = read_specs(spark, folder)
         totals = specs.where(F.col("dimension").isNull()).select(KEY, "visitor_only")
         fact = clean.where(F.col("fecha").isNotNull()).agg(
-            F.coalesce(F.sum(F.when(F.col("tipo_viajero").isin("Turista", "Excursionista"),
+            F.coalesce(F.sum(F.when(F.col("tipo_viajero").isin(VISITOR_TYPES),
                                     F.col("viajero"))), F.lit(0.0)).alias("v"),
             F.coalesce(F.sum("viajero"), F.lit(0.0)).alias("a"),
         ).collect()[0]

@@ -48,3 +48,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """Digest of the files under `path` (names, sizes, modification times).
+
+    It changes whenever a file is added, removed or rewritten, so outputs keyed
+    by it are never reused for different input.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = []
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:20]
+
+
+def code_digest() -> str:
+    """Digest of this library's source, so stored intermediates follow code changes."""
+    import hashlib
+    from pathlib import Path
+
+    root = Path(__file__).resolve().parent
+    h = hashlib.sha1()
+    for p in sorted(root.rglob("*.py")):
+        h.update(p.relative_to(root).as_posix().encode("utf-8"))
+        h.update(p.read_bytes())
+    return h.hexdigest()[:12]
