@@ -50,15 +50,21 @@ def monthly_sums(df: DataFrame, keys, period: str = "fecha", measure: str = "via
 def fill_calendar(sums: DataFrame, keys, lo, hi, key_frame: DataFrame | None = None) -> DataFrame:
     """Give every key every month from lo to hi, with 0 where it has no sum.
 
-    Keys come from `key_frame` when given (so a key with no rows still gets a
-    zero series), else from the sums themselves. Key values must not be null.
+    The sums of one key (at most one per calendar month) are gathered into a
+    month -> value map and the calendar is laid over it, so no second pass over
+    the facts and no join against a key x month grid is needed. Keys come from
+    `key_frame` when given (a key with no rows still gets a zero series), else
+    from the sums themselves. Key values must not be null.
     """
-    if key_frame is None:
-        key_frame = sums.select(*keys).distinct()
-    grid = key_frame.select(*keys, F.explode(month_range(F.lit(lo), F.lit(hi))).alias("period"))
-    return grid.join(sums, list(keys) + ["period"], "left").select(
-        *keys, "period", F.coalesce(F.col("value"), F.lit(0.0)).alias("value")
-    )
+    keys = list(keys)
+    per_key = sums.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("period", "value"))).alias("__months"))
+    if key_frame is not None:
+        per_key = key_frame.select(*keys).distinct().join(per_key, keys, "left")
+    grid = per_key.select(*keys, "__months",
+                          F.explode(month_range(F.lit(lo), F.lit(hi))).alias("period"))
+    value = F.coalesce(F.try_element_at(F.col("__months"), F.col("period")), F.lit(0.0))
+    return grid.select(*keys, "period", value.alias("value"))
 
 
 def dimension_series(clean: DataFrame, columns, lo, hi, types=VISITOR_TYPES) -> DataFrame:
