@@ -268,3 +268,8 @@ def stack_transforms(panel: DataFrame, keys="series_name", part: str = "all",
     return wide.unpivot(k + ["period"], names, "transform", "value").where(
         F.col("value").isNotNull()
     ).select(*k, "transform", "period", "value")
+
+
+def drop_missing(panel: DataFrame) -> DataFrame:
+    """Points with a value, as left after differencing or decomposition."""
+    return panel.where(F.col("value").isNotNull())
