@@ -189,9 +189,14 @@ def parse_measure_values(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("raw", parsed.alias("parsed"), parsed.isNotNull().alias("numeric"), "n_rows")
 
 
-def approx_distinct_spellings(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct stripped spellings per column (rsd 1% keeps the
-    error well inside 5%)."""
+def approx_distinct_spellings(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ estimate of distinct stripped spellings per column.
+
+    A 2% relative standard deviation (4,096 registers) puts a 5% error 2.5
+    deviations out; below a few thousand distinct values the estimator's
+    small-range correction is far closer than that. Each task keeps one sketch
+    per column, so the cost does not grow with the rows.
+    """
     raw = read_entry_records(spark, folder)
     one = raw.agg(*[
         F.approx_count_distinct(strip_text(c), rsd).alias(c) for c in CATEGORICAL
