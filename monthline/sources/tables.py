@@ -67,20 +67,64 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
         raise ValueError(f"unsupported format: {fmt}")
 
 
-def write_marker(spark: SparkSession, path: str, **fields) -> None:
-    """Write a one-row marker table; its presence records that a step completed."""
-    row = {k: str(v) for k, v in fields.items()} or {"done": "true"}
-    spark.createDataFrame([row]).coalesce(1).write.mode("overwrite").json(path)
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def write_marker(spark: SparkSession, path: str, **fields) -> bool:
+    """Write a small JSON marker file; its presence records that a step completed.
+
+    The file is written under a temporary name and then renamed, so a reader
+    sees either no marker or a complete one. Markers are written once: when one
+    already exists it is kept (and False is returned).
+    """
+    import json
+    import uuid
+
+    body = json.dumps({k: str(v) for k, v in fields.items()} or {"done": "true"})
+    fs, target, jvm = _fs(spark, path)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(body.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(target) or not fs.rename(tmp, target):
+        fs.delete(tmp, False)
+        return False
+    return True
 
 
 def read_marker(spark: SparkSession, path: str):
-    """The marker row written at `path`, or None when the step never completed."""
-    from monthline.session import path_exists
+    """The marker fields written at `path`, or None when the step never completed."""
+    import json
 
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    fs, target, jvm = _fs(spark, path)
+    if not fs.exists(target) or fs.getFileStatus(target).isDirectory():
+        return None
+    stream = fs.open(target)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+    finally:
+        stream.close()
+    return json.loads("\n".join(lines))
+
+
+def latest_marker(spark: SparkSession, folder: str):
+    """The marker with the greatest name in `folder` (markers named by version), or None."""
+    fs, target, jvm = _fs(spark, folder)
+    if not fs.exists(target):
         return None
-    rows = spark.read.json(path).limit(1).collect()
-    return rows[0].asDict() if rows else None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(target)
+                   if not st.getPath().getName().endswith(".tmp"))
+    return read_marker(spark, f"{folder}/{names[-1]}") if names else None
 
 
 def literal_frame(spark: SparkSession, rows, schema) -> DataFrame:
@@ -103,6 +147,6 @@ def first_row(df: DataFrame):
 
 __all__ = [
     "table_path", "read_table", "read_entry_records", "read_manifest", "read_specs",
-    "read_csv", "write_table", "write_marker", "read_marker", "literal_frame",
+    "read_csv", "write_table", "write_marker", "read_marker", "latest_marker", "literal_frame",
     "distinct_values", "first_row",
 ]
