@@ -227,8 +227,10 @@ def reconcile_series_totals(spark: SparkSession, folder: str) -> DataFrame:
     facts = load_facts(spark, folder)
     specs = read_specs(spark, folder)
     panel = load_catalog(spark, folder, facts)
+    from monthline.plans.cleaning import COPY_KEY
+
     raw = read_entry_records(spark, folder)
-    distinct_rows = raw.distinct().count()
+    distinct_rows = raw.select(*COPY_KEY).distinct().count()
     clean_rows = facts.rows.count()
     rows_check = spark.createDataFrame(
         [("rows_kept", float(distinct_rows), float(clean_rows), distinct_rows == clean_rows)],
