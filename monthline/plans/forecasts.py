@@ -1,13 +1,16 @@
-"""Scoring fitted forecasting models against the actual monthly visitors of their post."""
+"""Seasonal ARIMA forecasts of the catalog series, and scoring of fitted models
+against the actual monthly visitors of their post."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthline.operators import panel as P
 from monthline.operators.evaluate import forecast_errors, model_wins, rank_models
+from monthline.operators.sarima import sarima_forecasts
 from monthline.operators.series import monthly_sums, visitor_rows
-from monthline.plans.inputs import load_facts
+from monthline.plans.inputs import load_catalog, load_facts
 from monthline.sources.tables import read_table
 
 
@@ -44,3 +47,14 @@ def score_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 def best_model_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per model label: fits, posts won on RMSE, and mean errors."""
     return model_wins(score_forecasts(spark, folder))
+
+
+def arima_forecast(spark: SparkSession, folder: str, ratio: float = 0.7) -> DataFrame:
+    """Seasonal ARIMA forecasts of the test months of every catalog series.
+
+    Each series' first `ratio` of months is the train part (as temporal_split);
+    a grid of SARIMA orders is fitted to it and the lowest-AIC fit forecasts the
+    remaining months, reported beside the actual values.
+    """
+    split = P.temporal_split(load_catalog(spark, folder), "series_name", ratio)
+    return sarima_forecasts(split, ("series_name",))
