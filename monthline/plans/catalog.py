@@ -134,16 +134,14 @@ def stack_transforms(spark: SparkSession, folder: str, part: str = "all",
 def load_named_series(spark: SparkSession, folder: str, names=None) -> DataFrame:
     """The panel rows of the requested series; an unknown name is an error listing the
     available ones. Without names, every catalog series is returned."""
-    from monthline.sources.series_store import UnknownSeriesError, require_regular
+    from monthline.sources.series_store import require_known, require_regular
 
-    specs = read_specs(spark, folder)
-    available = [r[0] for r in specs.select(KEY).collect()]
-    wanted = sorted(set(available if names is None else names))
-    unknown = [n for n in wanted if n not in set(available)]
-    if unknown:
-        raise UnknownSeriesError(f"unknown series {unknown}; available: {sorted(available)}")
-    panel = catalog(spark, folder).where(F.col(KEY).isin(wanted))
-    return require_regular(panel, KEY)
+    panel = catalog(spark, folder)
+    if names is None:
+        return require_regular(panel, KEY)
+    wanted = sorted(set(names))
+    require_known(spark, read_specs(spark, folder), wanted, KEY)
+    return require_regular(panel.where(F.col(KEY).isin(wanted)), KEY)
 
 
 def _total_spec(specs: DataFrame) -> DataFrame:

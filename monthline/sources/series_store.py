@@ -52,23 +52,43 @@ def read_series(spark: SparkSession, path: str, names, available=None,
                 key: str = "series_name") -> DataFrame:
     """The panel rows of the requested series, each required to be a regular monthly run.
 
-    `available` lists the valid names (defaults to those in the store). An
-    unknown name raises `UnknownSeriesError` listing every available name; a
-    series with a missing or repeated month raises `ValueError` naming it.
+    `available` is a DataFrame whose `key` column holds the valid names (defaults to
+    the names in the store). An unknown name raises `UnknownSeriesError` listing the
+    available names; a series with a missing or repeated month raises `ValueError`
+    naming it.
     """
     stored = spark.read.parquet(path)
     wanted = sorted(set(names))
-    if available is None:
-        available = [r[0] for r in stored.select(key).distinct().collect()]
-    unknown = [n for n in wanted if n not in set(available)]
-    if unknown:
-        raise UnknownSeriesError(
-            f"unknown series {unknown}; available: {sorted(available)}"
-        )
+    require_known(spark, stored if available is None else available, wanted, key)
     rows = stored.where(F.col(key).isin(wanted)).select(key, "period", "value")
     return require_regular(rows, key)
 
 
+# How many available names an unknown-name error lists before summarising the rest.
+MAX_LISTED_NAMES = 200
+
+
+def require_known(spark: SparkSession, names_df: DataFrame, wanted, key: str = "series_name"):
+    """Fail with `UnknownSeriesError` when a wanted name is not among `names_df[key]`.
+
+    The check is an anti join of the caller's list against the names, so only the
+    unknown names (at most the caller's list) and a bounded sample of available
+    names for the message reach the driver.
+    """
+    if not wanted:
+        return
+    asked = spark.createDataFrame([(n,) for n in wanted], f"{key} string")
+    names = names_df.select(key).distinct()
+    unknown = sorted(r[0] for r in asked.join(names, key, "left_anti").collect())
+    if unknown:
+        shown = sorted(r[0] for r in names.orderBy(key).limit(MAX_LISTED_NAMES + 1).collect())
+        more = ""
+        if len(shown) > MAX_LISTED_NAMES:
+            shown = shown[:MAX_LISTED_NAMES]
+            more = f" and {names.count() - MAX_LISTED_NAMES} more"
+        raise UnknownSeriesError(f"unknown series {unknown}; available: {shown}{more}")
+
+
 def require_regular(panel: DataFrame, key: str = "series_name") -> DataFrame:
     """Fail when any series is not a consecutive run of months; else return it."""
     bad = (

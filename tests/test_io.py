@@ -40,3 +40,18 @@ def test_gapped_series_is_rejected(spark, scratch):
     write_series(panel, path)
     with pytest.raises(ValueError, match="g"):
         read_series(spark, path, ["g"])
+
+
+def test_named_catalog_series_unknown_name_lists_available(spark, data_root):
+    from monthline.plans import catalog
+
+    folder = os.path.join(data_root, "sf0.001")
+    names = sorted(r[0] for r in spark.read.parquet(
+        os.path.join(folder, "series_specs.parquet")).select("series_name").collect())
+    got = catalog.load_named_series(spark, folder, [names[0]])
+    assert {r[0] for r in got.select("series_name").distinct().collect()} == {names[0]}
+    with pytest.raises(UnknownSeriesError) as err:
+        catalog.load_named_series(spark, folder, [names[0], "no such series"])
+    message = str(err.value)
+    assert "'no such series'" in message
+    assert all(f"'{n}'" in message for n in names)
