@@ -1,5 +1,5 @@
-"""Seasonal ARIMA forecasts of the catalog series, and scoring of fitted models
-against the actual monthly visitors of their post."""
+"""Seasonal ARIMA forecasts of the catalog series and of every border post, and
+scoring of fitted models against the actual monthly visitors of their post."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from monthline.operators import panel as P
 from monthline.operators.evaluate import forecast_errors, model_wins, rank_models
 from monthline.operators.sarima import sarima_forecasts
-from monthline.operators.series import monthly_sums, visitor_rows
+from monthline.operators.series import dimension_series, monthly_sums, visitor_rows
 from monthline.plans.inputs import load_catalog, load_facts
 from monthline.sources.tables import read_table
 
@@ -58,3 +58,22 @@ def arima_forecast(spark: SparkSession, folder: str, ratio: float = 0.7) -> Data
     """
     split = P.temporal_split(load_catalog(spark, folder), "series_name", ratio)
     return sarima_forecasts(split, ("series_name",))
+
+
+def post_arima_scores(spark: SparkSession, folder: str, ratio: float = 0.7) -> DataFrame:
+    """Seasonal ARIMA fitted to the train part of every border post's visitor series,
+    scored on its test months.
+
+    The many-series form of arima_forecast: one row per post with the chosen order,
+    its AIC and BIC, and the MAE, RMSE and MAPE of its forecasts against the post's
+    actual visitors, on the same scale as score_forecasts. A post no order could be
+    fitted to keeps its row, with null model and errors.
+    """
+    facts = load_facts(spark, folder)
+    panel = dimension_series(facts.rows, "frontera", facts.lo, facts.hi)
+    split = P.temporal_split(panel, "frontera", ratio)
+    points = sarima_forecasts(split, ("frontera",))
+    scores = forecast_errors(points, ["frontera", "model", "aic", "bic", "n_obs"],
+                             predicted="forecast")
+    return scores.select("frontera", "model", "aic", "bic", "n_obs", "n_points", "mae",
+                         "rmse", "mape")

@@ -123,3 +123,38 @@ def test_chosen_fit_has_the_lowest_aic(spark):
     chosen = {r["model"] for r in sarima_forecasts(
         split, orders=((0, 0, 0, 0), (1, 0, 0, 0), (0, 1, 0, 1))).collect()}
     assert chosen == {best["model"]}
+
+
+def test_post_scores_match_errors_recomputed_from_the_forecasts(spark, data_root):
+    import os
+
+    from monthline.operators.series import dimension_series
+    from monthline.plans import forecasts, markets
+    from monthline.plans.inputs import load_facts
+
+    folder = os.path.join(data_root, "sf0.001")
+    scores = {r.frontera: r for r in forecasts.post_arima_scores(spark, folder).collect()}
+    posts = {r.frontera for r in markets.post_series_stationarity(spark, folder).collect()}
+    assert set(scores) == posts
+
+    facts = load_facts(spark, folder)
+    panel = dimension_series(facts.rows, "frontera", facts.lo, facts.hi)
+    points = sarima_forecasts(temporal_split(panel, "frontera", 0.7), ("frontera",)).collect()
+    by_post = {}
+    for p in points:
+        by_post.setdefault(p.frontera, []).append(p)
+    for post, rows in by_post.items():
+        got = scores[post]
+        assert got.n_points == len(rows)
+        assert {r.model for r in rows} == {got.model}
+        if any(r.forecast is None for r in rows):
+            assert got.mae is None and got.rmse is None and got.mape is None
+            continue
+        e = np.array([r.forecast - r.actual for r in rows])
+        actual = np.array([r.actual for r in rows])
+        assert got.mae == pytest.approx(np.abs(e).mean())
+        assert got.rmse == pytest.approx(np.sqrt((e * e).mean()))
+        if (actual == 0).any():
+            assert got.mape is None
+        else:
+            assert got.mape == pytest.approx(np.abs(e / actual).mean() * 100)
