@@ -44,3 +44,14 @@ def test_windows_run_on_the_panel_not_on_facts(spark, folder):
     window_at = plan.find("Window [")
     assert window_at >= 0
     assert "partial_sum" in plan[window_at:]
+
+
+def test_post_models_are_fitted_in_arrow_batches_after_aggregation(spark, folder):
+    from monthline.plans import forecasts
+
+    plan = _plan(forecasts.post_arima_scores(spark, folder))
+    fit_at = plan.find("MapInPandas")
+    assert fit_at >= 0
+    assert "BatchEvalPython" not in plan
+    assert "partial_sum" in plan[fit_at:]
+    assert "collect_list" in plan[fit_at:]
