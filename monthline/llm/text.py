@@ -117,8 +117,8 @@ class TextBlock:
         return [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
 
 
-def utf8_blocks(column: pa.Array | pa.ChunkedArray, limit: int = BLOCK_BYTES) -> Iterator[TextBlock]:
-    """Cut a string column into blocks of about `limit` bytes; null counts as empty text.
+def utf8_blocks(column: pa.Array | pa.ChunkedArray, limit: int = BLOCK_BYTES, most_texts: int = 4096) -> Iterator[TextBlock]:
+    """Cut a string or binary column into blocks of about `limit` bytes; null counts as empty text.
 
     A text is never cut, so one longer than the limit is a block of its own.
     """
@@ -131,6 +131,7 @@ def utf8_blocks(column: pa.Array | pa.ChunkedArray, limit: int = BLOCK_BYTES) ->
         row = 0
         while row < len(part):
             stop = max(row + 1, int(np.searchsorted(ends, ends[row] + limit, side="right")) - 1)
+            stop = min(stop, row + most_texts)
             yield TextBlock(first + row, ends[row : stop + 1] - ends[row], data[ends[row] : ends[stop]])
             row = stop
 

@@ -244,7 +244,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             for block in utf8_blocks(batch.column(3), BLOCK_BYTES):
                 rows = batch.slice(block.first, len(block))
                 lengths = rows.column(2).to_numpy()
-                marks = next(utf8_blocks(rows.column(4), 1 << 62))
+                marks = next(utf8_blocks(rows.column(4), 1 << 62, len(rows)))
                 ids = own.decode(block.data, block.offsets[:-1], lengths, marks.data.view("<u4").astype(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), rows.column(1), rows.column(2), binary_column(ids.astype("<u4"), np.cumsum(lengths))],
