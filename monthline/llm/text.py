@@ -117,14 +117,17 @@ class TextBlock:
         return [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
 
 
-def utf8_blocks(column: pa.Array | pa.ChunkedArray, limit: int = BLOCK_BYTES, most_texts: int = 4096) -> Iterator[TextBlock]:
+def utf8_blocks(column: pa.Array | pa.ChunkedArray, limit: int = BLOCK_BYTES, most_texts: int = 4096,
+                lower: bool = False) -> Iterator[TextBlock]:
     """Cut a string or binary column into blocks of about `limit` bytes; null counts as empty text.
 
+    With `lower` all letters are in lower case, not only A-Z.
+
     A text is never cut, so one longer than the limit is a block of its own.
     """
     for first, part in _chunks(column):
         part = pc.fill_null(part, "") if part.null_count else part
-        part = part.cast(pa.large_binary())
+        part = (pc.utf8_lower(part) if lower else part).cast(pa.large_binary())
         ends = np.frombuffer(part.buffers()[1], np.int64)[part.offset : part.offset + len(part) + 1]
         raw = part.buffers()[2]
         data = np.frombuffer(raw, np.uint8) if raw is not None else np.zeros(0, np.uint8)
