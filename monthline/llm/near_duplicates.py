@@ -12,9 +12,12 @@ has cannot be part of a shared table key, so only shared half keys are combined.
 
 Documents with equal sets are one node from the start. In each table a key's documents
 are first compared with its most central one only, which joins a large group of copies
-in about as many comparisons as it has members. What a key still holds in different
-components is then compared pair by pair, except for pairs that cannot reach the
-similarity: runs that no other open document has bound how much two sets can share.
+in about as many comparisons as it has members. Documents that still share a key with
+another component are open. Those with too many runs that no other open document has
+cannot reach the similarity and drop out. What is left is compared exactly: documents
+outside their group's largest component with the whole group, in blocks of about
+GROUP_BLOCK documents a side, so that a task holds two blocks and returns only links
+that join components.
 
 Null, empty and blank texts have no set and no link. Rows that share an id are linked;
 rows without an id stay alone with a null component.
@@ -37,6 +40,8 @@ from monthline.sources.tables import read_table
 WORDS = 5
 HALVES = 16
 ROWS = 3
+GROUP_BLOCK = 256
+COLUMNS = 8192
 _RNG = np.random.default_rng(75)
 _WORD_FACTORS = _RNG.integers(1, 1 << 63, WORDS, dtype=np.uint64) | np.uint64(1)
 _HASH_FACTORS = _RNG.integers(1, 1 << 63, (2 * HALVES, ROWS), dtype=np.uint64) | np.uint64(1)
@@ -105,10 +110,8 @@ def _confirm(similarity: float):
     return confirm
 
 
-def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
-    needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = written(texts.join(needed, "id", "left_semi").mapInArrow(_sets, "id long, runs binary"), "shingle_sets")
     joined = (pairs.join(sets.select(F.col("id").alias("a"), F.col("runs").alias("x")), "a")
               .join(sets.select(F.col("id").alias("b"), F.col("runs").alias("y")), "b"))
     return written(joined.select("a", "b", "x", "y").mapInArrow(_confirm(similarity), "a long, b long"), "links")
@@ -138,32 +141,88 @@ def _central_pairs(keys: DataFrame) -> DataFrame:
                     F.least("n", "centre.n").alias("small"), F.greatest("n", "centre.n").alias("large")))
 
 
-def _open_pairs(keys: DataFrame, found: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs that share a key but no component yet and may still be similar enough."""
+def _open_documents(keys: DataFrame, found: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Rows (key, id, component) of documents that may still be linked with another component."""
     placed = keys.join(found.withColumnRenamed("a", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    parts = written(placed.groupBy("key", "component").agg(F.count("*").alias("size")), "key_components")
-    mixed = (parts.groupBy("key").agg(F.count("*").alias("parts"), F.max_by("component", F.struct("size", "component")).alias("main"))
-             .where("parts > 1").drop("parts"))
-    open_ = written(placed.join(mixed, "key").select("key", "id", "n", "component", "main"), "open_keys")
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_ = written(placed.join(mixed.select("key"), "key").select("key", "id", "n", "component"), "open_keys")
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in utf8_blocks(batch.column(1)):
-                sets, sizes = shingle_sets(block)
-                ids = batch.column(0).slice(block.first, len(block)).take(pa.array(np.repeat(np.arange(len(block)), sizes)))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(sets.view(np.int64))], ["id", "run"])
+                ids = batch.column(0).slice(block.first, len(block)).take(pa.array(np.repeat(np.arange(len(block)), np.diff(block.offsets) // 8)))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(block.data.view(np.int64))], ["id", "run"])
 
     # A run that no other open document has is in no intersection of two of them.
-    own = (texts.join(open_.select("id").distinct(), "id", "left_semi").mapInArrow(runs, "id long, run long")
+    own = (sets.join(open_.select("id").distinct(), "id", "left_semi").mapInArrow(runs, "id long, run long")
            .groupBy("run").agg(F.count("*").alias("holders"), F.min("id").alias("id")).where("holders = 1")
            .groupBy("id").agg(F.count("*").alias("own")))
-    may = written(open_.join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
-                  .where(F.col("n") - F.col("own") >= similarity * F.col("n")), "open_keys")
-    x, y = may.where("component <> main").alias("x"), may.alias("y")
-    shared = F.least(F.expr("x.n - x.own"), F.expr("y.n - y.own"))
-    return (x.join(y, F.expr("x.key = y.key AND x.component <> y.component")
-                   & (shared >= similarity * F.greatest(shared + F.expr("x.own + y.own"), F.expr("x.n"), F.expr("y.n"))))
-            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+    return written(open_.join(own, "id", "left").where(F.col("n") - F.coalesce("own", F.lit(0)) >= similarity * F.col("n"))
+                   .select("key", "id", "component"), "open_keys")
+
+
+def _join_blocks(similarity: float):
+    """Links between the left and the right documents of a table that join different components."""
+    need = round(100 * similarity)
+
+    def join(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        ids, parts = rows["id"].to_numpy(), rows["component"].to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["runs"]]
+        sizes = np.array([len(x) for x in sets])
+        _, run, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(sets)), sizes)
+        common = np.cumsum(holders > 1) - 1
+        keep = holders[run] > 1
+        row, run = row[keep], common[run[keep]]
+        left = rows["left"].to_numpy(zero_copy_only=False)
+        shared = np.zeros((left.sum(), (~left).sum()), np.float32)
+        order = np.argsort(run, kind="stable")
+        row, run = row[order], run[order]
+        for first in range(0, int(run.max(initial=-1)) + 1, COLUMNS):
+            a, b = np.searchsorted(run, [first, first + COLUMNS])
+            has = np.zeros((len(sets), COLUMNS), np.float32)
+            has[row[a:b], run[a:b] - first] = 1
+            shared += has[left] @ has[~left].T
+        x, y = np.nonzero(100 * shared >= need * (sizes[left][:, None] + sizes[~left][None, :] - shared))
+        root: dict[int, int] = {}
+
+        def top(c: int) -> int:
+            while root.get(c, c) != c:
+                c = root[c]
+            return c
+
+        links = []
+        for i, j in zip(np.flatnonzero(left)[x].tolist(), np.flatnonzero(~left)[y].tolist()):
+            c, d = top(int(parts[i])), top(int(parts[j]))
+            if c != d:
+                root[max(c, d)] = min(c, d)
+                links.append((int(ids[i]), int(ids[j])))
+        return pa.table({"a": pa.array([v[0] for v in links], pa.int64()), "b": pa.array([v[1] for v in links], pa.int64())})
+
+    return join
+
+
+def _open_links(open_: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links that join components, between all open documents that hang together by shared keys."""
+    first = open_.groupBy("key").agg(F.min("id").alias("b"))
+    groups = components(open_.join(first, "key").select(F.col("id").alias("a"), "b"))
+    members = open_.select("id", "component").distinct().join(groups.select(F.col("a").alias("id"), F.col("component").alias("group")), "id")
+    sizes = members.groupBy("group", "component").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("group").agg(F.max_by("component", "size").alias("main"), F.sum("size").alias("all"), F.max("size").alias("most"))
+    placed = (members.join(main, "group").join(sets, "id")
+              .withColumn("lefts", F.ceil((F.col("all") - F.col("most")) / GROUP_BLOCK).cast("int"))
+              .withColumn("rights", F.ceil(F.col("all") / GROUP_BLOCK).cast("int")).where("lefts > 0"))
+
+    def side(left: bool, own: str, other: str) -> DataFrame:
+        rows = placed.where("component <> main") if left else placed
+        mine = F.pmod(F.xxhash64("id"), F.col(own)).cast("int")
+        return rows.select("group", *([mine.alias("x")] if left else [F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias("x")]),
+                           *([F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias("y")] if left else [mine.alias("y")]),
+                           F.lit(left).alias("left"), "id", "component", "runs")
+
+    both = side(True, "lefts", "rights").union(side(False, "rights", "lefts"))
+    return both.groupBy("group", "x", "y").applyInArrow(_join_blocks(similarity), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -174,18 +233,18 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, id_column: str =
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     texts = rows.where("id IS NOT NULL")
     signed = written(rows.mapInArrow(_signatures, "id long, n long, mark long, mark2 long, halves array<long>"), "signatures")
-    sets = signed.where("n > 0 AND id IS NOT NULL")
-    same = sets.groupBy("n", "mark", "mark2").agg(F.min("id").alias("first"), F.min_by("halves", "id").alias("halves"))
+    signed_sets = signed.where("n > 0 AND id IS NOT NULL")
+    same = signed_sets.groupBy("n", "mark", "mark2").agg(F.min("id").alias("first"), F.min_by("halves", "id").alias("halves"))
     same = written(same, "distinct_sets")
-    copies = (sets.drop("halves").join(same.drop("halves"), ["n", "mark", "mark2"]).where("id <> first")
+    copies = (signed_sets.drop("halves").join(same.drop("halves"), ["n", "mark", "mark2"]).where("id <> first")
               .select(F.col("id").alias("a"), F.col("first").alias("b")))
     nodes = same.select(F.col("first").alias("id"), "n", "halves")
     keys = _shared_keys(nodes)
+    sets = written(texts.join(keys.select("id").distinct(), "id", "left_semi").mapInArrow(_sets, "id long, runs binary"), "shingle_sets")
     star = _central_pairs(keys).where(F.col("small") >= similarity * F.col("large")).select("a", "b").distinct()
-    links = _links(written(star, "pairs"), texts, similarity)
-    found = components(links)
-    rest = written(_open_pairs(keys, found, texts, similarity), "pairs")
-    more = _links(rest, texts, similarity)
+    links = _links(star, sets, similarity)
+    open_ = _open_documents(keys, components(links), sets, similarity)
+    more = written(_open_links(open_, sets, similarity), "links")
     found = components(links.union(more).union(copies))
     return (signed.select("id", "n").join(found.withColumnRenamed("a", "id"), "id", "left")
             .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
