@@ -30,7 +30,7 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
     r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 )
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 6 << 20
 LONG_PIECE = 100
 
 # `place` is the piece's number in the high bits and the byte position in the low ones,
@@ -128,6 +128,7 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
+        self._tokens = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self._pattern = regex.compile(SPLIT_PATTERN)
         self._db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "250MB"})
@@ -138,7 +139,7 @@ class Codec:
         self._word_begins = np.zeros(max(ranks.values()) + 1, bool)
         self._word_begins[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
         self.encode_spans = SpanTranslator(self._encode_distinct, "<u4", max_kept=900_000)
-        self.decode_runs = SpanTranslator(self._decode_distinct, np.uint8, max_length=128)
+        self.decode_runs = SpanTranslator(self._decode_distinct, np.uint8, max_kept=900_000, max_length=128)
 
     def _vocabulary(self) -> pa.Table:
         return pa.table({"token": pa.array(list(self._ranks.values()), pa.int32()),
@@ -161,7 +162,7 @@ class Codec:
         return [b"".join([encoded[number[p]] for p in pieces]) for pieces in cut]
 
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        ids = [np.array([self._ranks[p]], "<u4").tobytes() if p in self._ranks else b"" for p in pieces]
+        ids = [self._tokens.get(p, b"") for p in pieces]
         for sql, wanted in ((CONTRACT, range(2, LONG_PIECE)), (CONTRACT_LONG, range(LONG_PIECE, 1 << 32))):
             open_ = [i for i, p in enumerate(pieces) if not ids[i] and len(p) in wanted]
             for i, found in zip(open_, self._contract(sql, [pieces[i] for i in open_])):
