@@ -18,7 +18,7 @@ Null, empty and blank texts have their end alone. Repeated rows are scored each.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +34,8 @@ TAIL_SYMBOLS = 128
 SYMBOLS = FREQUENT_SYMBOLS + TAIL_SYMBOLS
 WIDTH = 16
 NOISE = 64
-BATCH = 8192
-RATE = 0.2
+BATCH = 2048
+RATE = 0.05
 ROUNDS = 2
 DISCOUNT = 0.75
 CHUNK_TOKENS = 3_000_000
@@ -90,6 +90,7 @@ class Model:
     positions: np.ndarray
     outputs: np.ndarray
     bias: np.ndarray
+    squares: dict[str, np.ndarray] = field(default_factory=dict)
 
     @classmethod
     def start(cls, shares: np.ndarray) -> Model:
@@ -109,27 +110,25 @@ class Model:
     def learn(self, contexts: np.ndarray, targets: np.ndarray, shares: np.ndarray, rng: np.random.Generator) -> None:
         """One pass of noise-contrastive steps; the noise of a batch is shared by its tokens."""
         log_noise = np.log(NOISE * shares)
-        one = np.eye(SYMBOLS, dtype=np.float32)
         for at in range(0, len(targets), BATCH):
             context, target = contexts[:, at : at + BATCH], targets[at : at + BATCH]
             noise = rng.choice(SYMBOLS, NOISE, p=shares)
             read = [self.inputs[c] for c in context]
             guess = sum(r @ m for r, m in zip(read, self.positions))
             true = np.einsum("ij,ij->i", guess, self.outputs[target]) + self.bias[target] - log_noise[target]
-            false = guess @ self.outputs[noise].T + self.bias[noise] - log_noise[noise]
+            false = (guess @ self.outputs[noise].T + self.bias[noise] - log_noise[noise]).astype(np.float32)
             up = 1 / (1 + np.exp(np.clip(true, -30, 30)))
             down = 1 / (1 + np.exp(-np.clip(false, -30, 30)))
             pull = up[:, None] * self.outputs[target] - down @ self.outputs[noise]
-            step = RATE / len(target) * 8
-            marks = one[target].T
-            moved = [one[c].T @ (pull @ m.T).astype(np.float32) for c, m in zip(context, self.positions)]
-            turned = [r.T @ pull for r in read]
-            self.outputs += step * (marks @ (up[:, None] * guess).astype(np.float32))
-            np.subtract.at(self.outputs, noise, step * (down.T @ guess))
-            self.bias += step * np.bincount(target, up, SYMBOLS)
-            np.subtract.at(self.bias, noise, step * down.sum(axis=0))
-            self.inputs += step * sum(moved)
-            self.positions += step / 4 * np.stack(turned)
+            self._move("outputs", _sum_by_symbol(target, up[:, None] * guess) - _sum_by_symbol(noise, down.T @ guess))
+            self._move("bias", np.bincount(target, up, SYMBOLS) - np.bincount(noise, down.sum(axis=0), SYMBOLS))
+            self._move("inputs", sum(_sum_by_symbol(c, pull @ m.T) for c, m in zip(context, self.positions)))
+            self._move("positions", np.stack([r.T @ pull for r in read]))
+
+    def _move(self, name: str, gradient: np.ndarray) -> None:
+        """A step whose size falls with the squares of a parameter's gradients so far."""
+        self.squares[name] = self.squares.get(name, 1e-6) + gradient ** 2
+        setattr(self, name, getattr(self, name) + RATE * gradient / np.sqrt(self.squares[name]))
 
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Scores of every symbol after each symbol at either distance, and each context's normaliser."""
@@ -140,6 +139,10 @@ class Model:
         return near, far, np.log(sums) + top[:, None] + far.max(axis=1)
 
 
+def _sum_by_symbol(symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.stack([np.bincount(symbols, column, SYMBOLS) for column in rows.T], axis=1)
+
+
 def _symbols(words: np.ndarray, shapes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     at = np.minimum(np.searchsorted(frequent, words), max(0, len(frequent) - 1))
     return np.where(frequent[at] == words, at, FREQUENT_SYMBOLS + shapes) if len(frequent) else FREQUENT_SYMBOLS + shapes
