@@ -100,8 +100,12 @@ def _lagged(x: np.ndarray, lag_list, rows: np.ndarray) -> np.ndarray:
         np.empty((len(rows), 0))
 
 
-def fit_arma(w, ar: list[int], ma: list[int], constant: bool) -> dict | None:
-    """Hannan-Rissanen fit of an ARMA with the given lag sets; None if it cannot be fitted."""
+def fit_arma(w, ar: list[int], ma: list[int], constant: bool, score_from: int = 0) -> dict | None:
+    """Hannan-Rissanen fit of an ARMA with the given lag sets; None if it cannot be fitted.
+
+    The likelihood and the criteria count the errors from row `score_from` on (at least
+    from the first row that has all lags). Criteria of models compare only over equal rows.
+    """
     w = np.asarray(w, dtype="float64")
     n = len(w)
     max_ar = max(ar, default=0)
@@ -131,7 +135,7 @@ def fit_arma(w, ar: list[int], ma: list[int], constant: bool) -> dict | None:
     phi = beta[int(constant): int(constant) + len(ar)]
     theta = beta[int(constant) + len(ar):]
     resid = css_residuals(w, c, ar, phi, ma, theta)
-    t0 = max_ar
+    t0 = max(max_ar, score_from)
     used = resid[t0:]
     n_obs = len(used)
     if n_obs == 0 or not np.all(np.isfinite(used)):
@@ -198,7 +202,7 @@ def model_label(p, d, q, sp, sd, sq, s=SEASON) -> str:
     return f"SARIMA({p},{d},{q})({sp},{sd},{sq}){s}"
 
 
-def fit_one(y, d, big_d, p, q, sp, sq, horizon, s: int = SEASON) -> dict:
+def fit_one(y, d, big_d, p, q, sp, sq, horizon, s: int = SEASON, score_from: int = 0) -> dict:
     """One candidate fit and its forecast, as the fields of a result row."""
     row = {"model": model_label(p, d, q, sp, big_d, sq, s), "n_params": None, "n_obs": None,
            "sigma2": None, "loglik": None, "aic": None, "bic": None, "forecast": None}
@@ -209,7 +213,7 @@ def fit_one(y, d, big_d, p, q, sp, sq, horizon, s: int = SEASON) -> dict:
     if len(w) > 0:
         with np.errstate(all="ignore"):
             try:
-                fit = fit_arma(w, ar, ma, constant=(d + big_d == 0))
+                fit = fit_arma(w, ar, ma, constant=(d + big_d == 0), score_from=score_from)
             except np.linalg.LinAlgError:
                 fit = None
     if fit is None:
@@ -267,6 +271,7 @@ def candidate_fits(split: DataFrame, keys=("series_name",), orders=DEFAULT_ORDER
     `split` holds (keys..., period, value, position, split) as temporal_split gives.
     """
     k = list(keys)
+    longest = max(p + s * sp for p, _, sp, _ in orders)
     series = _with_differencing(_train_arrays(split, k), s, alpha)
     grid = F.array(*[
         F.struct(F.lit(p).alias("p"), F.lit(q).alias("q"), F.lit(sp).alias("sp"),
@@ -285,8 +290,15 @@ def candidate_fits(split: DataFrame, keys=("series_name",), orders=DEFAULT_ORDER
         for pdf in batches:
             rows = []
             for r in pdf.itertuples(index=False):
-                res = fit_one(np.asarray(r.train, dtype="float64"), int(r.d), int(r.sd), int(r.p),
-                              int(r.q), int(r.sp), int(r.sq), int(r.horizon), s)
+                # All orders of a series are scored on the same last rows; an order whose
+                # lags reach further than a short series allows is left out.
+                skipped = min(longest, max(0, len(r.train) - r.d - s * r.sd) // 3)
+                if r.p + s * r.sp > skipped:
+                    res = {f.name: None for f in FIT_FIELDS} | {
+                        "model": model_label(r.p, r.d, r.q, r.sp, r.sd, r.sq, s), "status": "not_fitted"}
+                else:
+                    res = fit_one(np.asarray(r.train, dtype="float64"), int(r.d), int(r.sd), int(r.p),
+                                  int(r.q), int(r.sp), int(r.sq), int(r.horizon), s, skipped)
                 row = {c: getattr(r, c) for c in k}
                 row["n_train"] = r.n_train
                 row.update({"p": r.p, "d": r.d, "q": r.q, "sp": r.sp, "sd": r.sd, "sq": r.sq})

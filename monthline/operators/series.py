@@ -16,9 +16,6 @@ from monthline.functions.dates import month_range
 from monthline.operators.lookup import bounded_lookup
 from monthline.sources.tables import first_row
 
-# Dimensions a catalog spec may filter on at most; the specs table is a catalog.
-MAX_SPEC_DIMENSIONS = 64
-
 
 def is_visitor(col: str = "tipo_viajero", types=VISITOR_TYPES):
     return F.col(col).isin(list(types))
@@ -37,7 +34,7 @@ def calendar_bounds(df: DataFrame, period: str = "fecha"):
 
 def month_calendar(spark, lo, hi, period: str = "period") -> DataFrame:
     """One row per month from lo to hi inclusive."""
-    return spark.range(1).select(F.explode(month_range(F.lit(lo), F.lit(hi))).alias(period))
+    return spark.range(1).select(F.explode(month_range(F.lit(lo).cast("date"), F.lit(hi).cast("date"))).alias(period))
 
 
 def monthly_sums(df: DataFrame, keys, period: str = "fecha", measure: str = "viajero") -> DataFrame:
@@ -62,7 +59,7 @@ def fill_calendar(sums: DataFrame, keys, lo, hi, key_frame: DataFrame | None = N
     if key_frame is not None:
         per_key = key_frame.select(*keys).distinct().join(per_key, keys, "left")
     grid = per_key.select(*keys, "__months",
-                          F.explode(month_range(F.lit(lo), F.lit(hi))).alias("period"))
+                          F.explode(month_range(F.lit(lo).cast("date"), F.lit(hi).cast("date"))).alias("period"))
     value = F.coalesce(F.try_element_at(F.col("__months"), F.col("period")), F.lit(0.0))
     return grid.select(*keys, "period", value.alias("value"))
 
@@ -85,15 +82,14 @@ def catalog_series(clean: DataFrame, specs: DataFrame, lo, hi, types=VISITOR_TYP
 
     Each fact row is matched to every spec it belongs to through one equi-join
     on (dimension, value) against the size-checked catalog, then summed by
-    series and month in the same stage. A spec matching nothing gives zeros.
+    series and month in the same stage. A spec without a dimension takes all rows, whatever
+    its value; one with a dimension but no value takes none. A spec matching nothing gives zeros.
     """
     dims = [
         r[0]
         for r in specs.select("dimension").where(F.col("dimension").isNotNull())
-        .distinct().limit(MAX_SPEC_DIMENSIONS + 1).collect()
+        .distinct().collect()
     ]
-    if len(dims) > MAX_SPEC_DIMENSIONS:
-        raise ValueError("too many distinct catalog dimensions")
     unknown = [d for d in dims if d not in clean.columns]
     if unknown:
         raise ValueError(f"catalog names unknown columns: {unknown}")
@@ -110,12 +106,13 @@ def catalog_series(clean: DataFrame, specs: DataFrame, lo, hi, types=VISITOR_TYP
     catalog = bounded_lookup(specs.select("series_name", "dimension", "dim_value", "visitor_only"))
     spec = catalog.side(catalog.frame.select(
         "series_name", F.col("dimension").alias("s_dimension"),
-        F.col("dim_value").alias("s_value"), "visitor_only",
+        F.when(F.col("dimension").isNotNull(), F.col("dim_value")).alias("s_value"), "visitor_only",
     ))
     matched = facts.join(
         spec,
         facts["dimension"].eqNullSafe(spec["s_dimension"])
-        & facts["dim_value"].eqNullSafe(spec["s_value"]),
+        & facts["dim_value"].eqNullSafe(spec["s_value"])
+        & (spec["s_dimension"].isNull() | spec["s_value"].isNotNull()),
     ).where(~F.coalesce(F.col("visitor_only"), F.lit(False)) | F.col("is_visitor"))
     sums = monthly_sums(matched, ["series_name"])
     return fill_calendar(sums, ["series_name"], lo, hi,

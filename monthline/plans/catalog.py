@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from monthline.operators import panel as P
 from monthline.plans.inputs import Facts, load_catalog, load_facts
 from monthline.session import fresh_path
-from monthline.sources.series_store import series_checks, write_series
+from monthline.sources.series_store import series_checks, stored_series, write_series
 from monthline.sources.tables import read_specs, write_table
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ def build_catalog_series(spark: SparkSession, folder: str, out: str | None = Non
     for r in spark.read.parquet(f"{out}/checks").where(~F.col("passed")).collect():
         log.warning("series %s failed its checks: %s", r[KEY], r.asDict())
     write_series(panel, f"{out}/series")
-    return spark.read.parquet(f"{out}/series").select(KEY, "period", "value")
+    return stored_series(spark, f"{out}/series", KEY)
 
 
 def catalog(spark: SparkSession, folder: str) -> DataFrame:

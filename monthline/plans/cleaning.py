@@ -27,7 +27,7 @@ from monthline.operators.cleaning import (
 from monthline.operators.lookup import bounded_lookup
 from monthline.session import fresh_path
 from monthline.sources.tables import (
-    read_entry_records, read_manifest, write_table,
+    read_entry_records, read_manifest, read_table, write_table,
 )
 
 log = logging.getLogger(__name__)
@@ -38,10 +38,11 @@ def dated_records(raw: DataFrame) -> DataFrame:
     return raw.select(month_start("anio", "mes_cod").alias("fecha"), *ENTRY_COLUMNS)
 
 
-def ingest_report(raw: DataFrame, manifest: DataFrame, expected_columns=ENTRY_COLUMNS) -> DataFrame:
+def ingest_report(raw: DataFrame, manifest: DataFrame, delivered_columns,
+                  expected_columns=ENTRY_COLUMNS) -> DataFrame:
     """(check, n_failed, passed) for the ingest rules.
 
-    columns: 0 when names and order match; month_code_valid: rows with a null or
+    columns: 0 when the delivered files' own names and order match; month_code_valid: rows with a null or
     out-of-range month; file_row_counts: announced files whose received rows differ
     from the declared count (null declared is unknown, not a failure); empty_files:
     announced files with no rows; calendar_gaps: months with no row between the
@@ -62,7 +63,7 @@ def ingest_report(raw: DataFrame, manifest: DataFrame, expected_columns=ENTRY_CO
     gaps = quality.calendar_gaps(dated).count()
     fc = file_counts.collect()[0]
     rc = row_counts.collect()[0]
-    cols_ok = list(raw.columns) == list(expected_columns)
+    cols_ok = list(delivered_columns) == list(expected_columns)
     rows = [
         ("columns", 0 if cols_ok else 1),
         ("month_code_valid", int(rc["month_code_valid"])),
@@ -85,7 +86,7 @@ def ingest_entry_sheets(spark: SparkSession, folder: str, out: str | None = None
     out = out or fresh_path(spark, "ingest_entry_sheets")
     raw = read_entry_records(spark, folder)
     manifest = read_manifest(spark, folder)
-    report = ingest_report(raw, manifest)
+    report = ingest_report(raw, manifest, read_table(spark, folder, "entry_records").columns)
     write_table(report.coalesce(1), f"{out}/report")
     write_table(quality.manifest_check(raw, manifest), f"{out}/files")
     for r in report.where(~F.col("passed")).collect():

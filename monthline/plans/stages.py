@@ -61,7 +61,7 @@ def run_all_stages(spark: SparkSession, folder: str, work_dir: str | None = None
     from monthline.plans.catalog import KEY
     from monthline.plans.cleaning import clean_entry_records, ingest_entry_sheets
     from monthline.operators.series import calendar_bounds
-    from monthline.sources.series_store import series_checks, write_series
+    from monthline.sources.series_store import series_checks, stored_series, write_series
     from monthline.sources.tables import read_specs, write_table
 
     root = work_dir or default_work_dir(spark, folder)
@@ -82,7 +82,7 @@ def run_all_stages(spark: SparkSession, folder: str, work_dir: str | None = None
         checks = spark.read.parquet(f"{build_dir}/checks")
         failed = checks.where(~F.col("passed")).select(KEY).collect()
         clean = spark.read.parquet(f"{clean_dir}/rows")
-        staged = spark.read.parquet(f"{build_dir}/series")
+        staged = stored_series(spark, f"{build_dir}/series", KEY)
         specs = read_specs(spark, folder)
         totals = specs.where(F.col("dimension").isNull()).select(KEY, "visitor_only")
         fact = clean.where(F.col("fecha").isNotNull()).agg(
@@ -106,11 +106,11 @@ def run_all_stages(spark: SparkSession, folder: str, work_dir: str | None = None
     _run_stage(spark, root, "cross_check", cross_check)
 
     def publish(path):
-        staged = spark.read.parquet(f"{build_dir}/series")
+        staged = stored_series(spark, f"{build_dir}/series", KEY)
         write_series(staged.select(KEY, "period", "value"), f"{path}/series")
 
     published = _run_stage(spark, root, "publish", publish)
-    return spark.read.parquet(f"{published}/series").select(KEY, "period", "value")
+    return stored_series(spark, f"{published}/series", KEY)
 
 
 def merge_revisions(rows: DataFrame, key=EXTENDED_KEY, dedupe: bool = True) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from monthline.sources.series_store import read_series, write_series
 from monthline.sources.tables import (
-    distinct_values, first_row, literal_frame, read_csv, read_entry_records,
+    first_row, read_csv, read_entry_records,
     read_manifest, read_marker, read_specs, read_table, table_path, write_marker,
     write_table,
 )
 
 __all__ = [
-    "distinct_values", "first_row", "literal_frame", "read_csv", "read_entry_records",
+    "first_row", "read_csv", "read_entry_records",
     "read_manifest", "read_marker", "read_specs", "read_table", "table_path",
     "write_marker", "write_table", "read_series", "write_series",
 ]

@@ -44,6 +44,11 @@ def write_series(panel: DataFrame, path: str, key: str = "series_name") -> None:
      .write.mode("overwrite").partitionBy(key).parquet(path))
 
 
+def stored_series(spark: SparkSession, path: str, key: str = "series_name") -> DataFrame:
+    """All stored series; names stay text even where they look like numbers."""
+    return spark.read.schema(f"period date, value double, {key} string").parquet(path).select(key, "period", "value")
+
+
 class UnknownSeriesError(KeyError):
     """A requested series name is not in the store."""
 
@@ -57,23 +62,17 @@ def read_series(spark: SparkSession, path: str, names, available=None,
     available names; a series with a missing or repeated month raises `ValueError`
     naming it.
     """
-    stored = spark.read.parquet(path)
+    stored = stored_series(spark, path, key)
     wanted = sorted(set(names))
     require_known(spark, stored if available is None else available, wanted, key)
     rows = stored.where(F.col(key).isin(wanted)).select(key, "period", "value")
     return require_regular(rows, key)
 
 
-# How many available names an unknown-name error lists before summarising the rest.
-MAX_LISTED_NAMES = 200
-
-
 def require_known(spark: SparkSession, names_df: DataFrame, wanted, key: str = "series_name"):
     """Fail with `UnknownSeriesError` when a wanted name is not among `names_df[key]`.
 
-    The check is an anti join of the caller's list against the names, so only the
-    unknown names (at most the caller's list) and a bounded sample of available
-    names for the message reach the driver.
+    The message lists every unknown and every available name; both are names of a catalog.
     """
     if not wanted:
         return
@@ -81,12 +80,8 @@ def require_known(spark: SparkSession, names_df: DataFrame, wanted, key: str = "
     names = names_df.select(key).distinct()
     unknown = sorted(r[0] for r in asked.join(names, key, "left_anti").collect())
     if unknown:
-        shown = sorted(r[0] for r in names.orderBy(key).limit(MAX_LISTED_NAMES + 1).collect())
-        more = ""
-        if len(shown) > MAX_LISTED_NAMES:
-            shown = shown[:MAX_LISTED_NAMES]
-            more = f" and {names.count() - MAX_LISTED_NAMES} more"
-        raise UnknownSeriesError(f"unknown series {unknown}; available: {shown}{more}")
+        available = sorted(r[0] for r in names.where(F.col(key).isNotNull()).collect())
+        raise UnknownSeriesError(f"unknown series {unknown}; available: {available}")
 
 
 def require_regular(panel: DataFrame, key: str = "series_name") -> DataFrame:
@@ -100,7 +95,7 @@ def require_regular(panel: DataFrame, key: str = "series_name") -> DataFrame:
         ).where(
             (F.col("n") != F.col("d"))
             | (F.col("n") != months_from(F.col("lo"), F.col("hi")) + 1)
-        ).select(key).limit(20).collect()
+        ).select(key).orderBy(key).collect()
     )
     if bad:
         raise ValueError(f"series without a regular monthly index: {[r[0] for r in bad]}")

@@ -127,19 +127,6 @@ def latest_marker(spark: SparkSession, folder: str):
     return read_marker(spark, f"{folder}/{names[-1]}") if names else None
 
 
-def literal_frame(spark: SparkSession, rows, schema) -> DataFrame:
-    """A small DataFrame from driver-side rows (parameters, not data)."""
-    return spark.createDataFrame(rows, schema)
-
-
-def distinct_values(df: DataFrame, column: str, limit: int):
-    """Distinct values of a low-cardinality column, refusing to return more than `limit`."""
-    values = [r[0] for r in df.select(column).distinct().limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values")
-    return values
-
-
 def first_row(df: DataFrame):
     """The single row of a one-row aggregate."""
     return df.limit(1).collect()[0]
@@ -147,6 +134,6 @@ def first_row(df: DataFrame):
 
 __all__ = [
     "table_path", "read_table", "read_entry_records", "read_manifest", "read_specs",
-    "read_csv", "write_table", "write_marker", "read_marker", "latest_marker", "literal_frame",
-    "distinct_values", "first_row",
+    "read_csv", "write_table", "write_marker", "read_marker", "latest_marker",
+    "first_row",
 ]

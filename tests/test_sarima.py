@@ -158,3 +158,19 @@ def test_post_scores_match_errors_recomputed_from_the_forecasts(spark, data_root
             assert got.mape is None
         else:
             assert got.mape == pytest.approx(np.abs(e / actual).mean() * 100)
+
+
+def test_order_choice_ignores_units_and_scores_equal_rows(spark):
+    rng = np.random.default_rng(11)
+    series = {}
+    for i in range(4):
+        y = np.zeros(150)
+        for t in range(1, 150):
+            y[t] = 0.6 * y[t - 1] + rng.normal()
+        series |= {f"{i}": list(y), f"{i} scaled": list(10_000 * y)}
+    split = temporal_split(panel_frame(spark, series), "series_name")
+    chosen = {r.series_name: r.model for r in sarima_forecasts(split).select("series_name", "model").distinct().collect()}
+    assert all(chosen[f"{i}"] == chosen[f"{i} scaled"] for i in range(4))
+    fits = candidate_fits(split).where("aic IS NOT NULL").groupBy("series_name").agg({"n_obs": "min", "*": "count"})
+    most = candidate_fits(split).where("aic IS NOT NULL").groupBy("series_name").agg({"n_obs": "max"})
+    assert {r[0]: r["min(n_obs)"] for r in fits.collect()} == {r[0]: r["max(n_obs)"] for r in most.collect()}
