@@ -30,7 +30,7 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
     r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 )
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
 LONG_PIECE = 100
 
 # `place` is the piece's number in the high bits and the byte position in the low ones,
@@ -131,15 +131,15 @@ class Codec:
         self._tokens = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self._pattern = regex.compile(SPLIT_PATTERN)
-        self._db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "250MB"})
+        self._db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "200MB"})
         for name, rows in (("merges", merge_rows(ranks)), ("vocabulary", self._vocabulary())):
             self._db.register("loaded", rows)
             self._db.execute(f"CREATE TABLE {name} AS SELECT * FROM loaded")
             self._db.unregister("loaded")
         self._word_begins = np.zeros(max(ranks.values()) + 1, bool)
         self._word_begins[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
-        self.encode_spans = SpanTranslator(self._encode_distinct, "<u4", max_kept=900_000)
-        self.decode_runs = SpanTranslator(self._decode_distinct, np.uint8, max_kept=900_000, max_length=128)
+        self.encode_spans = SpanTranslator(self._encode_distinct, "<u4", max_kept=700_000)
+        self.decode_runs = SpanTranslator(self._decode_distinct, np.uint8, max_kept=500_000, max_length=128)
 
     def _vocabulary(self) -> pa.Table:
         return pa.table({"token": pa.array(list(self._ranks.values()), pa.int32()),
@@ -241,12 +241,12 @@ def _pattern_spans(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return begins, np.append(begins[1:], len(block.data)).astype(np.int64)
 
 
-_codecs: dict[frozenset, Codec] = {}
+_codecs: dict[int, Codec] = {}
 
 
 def _codec(ranks: dict[bytes, int]) -> Codec:
     """The worker's codec for these ranks, made once and kept for later tasks."""
-    key = frozenset(ranks.items())
+    key = hash(frozenset(ranks.items()))
     if key not in _codecs:
         _codecs.clear()
         _codecs[key] = Codec(ranks)
@@ -288,6 +288,25 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], id_column: str = "do
     return rows.mapInArrow(decode, f"id {kind}, ids binary, decoded binary").withColumnRenamed("id", id_column)
 
 
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The columns of `decode_ids` in one pass, so that a task holds one codec and not two."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(shared.value)
+        for batch in batches:
+            for block in utf8_blocks(batch.column(1), BLOCK_BYTES):
+                ids, ends = codec.encode(block)
+                data, data_ends = codec.decode(ids, ends)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(block.first, len(block)), binary_column(ids, ends), binary_column(data, data_ends)],
+                    ["id", "ids", "decoded"])
+
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(run, f"id {kind}, ids binary, decoded binary").withColumnRenamed("id", id_column)
+
+
 def multilingual_ranks(folder: str | None = None) -> dict[bytes, int]:
     """Ranks of the multilingual vocabulary in a tokenizer folder, by default TOKENIZER_DIR."""
     return read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
@@ -295,7 +314,7 @@ def multilingual_ranks(folder: str | None = None) -> dict[bytes, int]:
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Number of tokens and digests of the ids and of the text decoded from them."""
-    coded = decode_ids(encode_texts(docs, ranks), ranks)
+    coded = encode_and_decode(docs, ranks)
     return coded.select("doc_id", F.expr("CAST(length(ids) DIV 4 AS BIGINT)").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -23,6 +23,7 @@ def test_byte_bpe_equals_the_library_and_decodes_exactly(documents, odd_rows):
         text = texts[r.doc_id] or ""
         assert np.frombuffer(r.ids, "<u4").tolist() == library.encode_ordinary(text)
         assert bytes(r.decoded) == text.encode()
+    assert sorted(byte_bpe.encode_and_decode(documents(odd_rows), ranks).collect()) == sorted(rows)
 
 
 def test_token_files_hold_the_library_ids_in_id_order(spark, documents, odd_rows, scratch):
