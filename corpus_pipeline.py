@@ -47,8 +47,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document's token ids, and the digest of the bytes they decode to."""
-    ranks = byte_bpe.multilingual_ranks()
-    coded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks)
+    coded = byte_bpe.encode_and_decode(docs, byte_bpe.multilingual_ranks())
     return coded.select("doc_id", F.expr("CAST(length(ids) DIV 4 AS BIGINT)").alias("n_tokens"), "ids",
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
