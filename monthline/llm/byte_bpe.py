@@ -30,7 +30,7 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
     r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 )
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 6 << 20
 LONG_PIECE = 100
 
 # `place` is the piece's number in the high bits and the byte position in the low ones,
@@ -138,8 +138,8 @@ class Codec:
             self._db.unregister("loaded")
         self._word_begins = np.zeros(max(ranks.values()) + 1, bool)
         self._word_begins[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
-        self.encode_spans = SpanTranslator(self._encode_distinct, "<u4", max_kept=700_000)
-        self.decode_runs = SpanTranslator(self._decode_distinct, np.uint8, max_kept=500_000, max_length=128)
+        self.encode_spans = SpanTranslator(self._encode_distinct, "<u4", max_kept=1_200_000)
+        self.decode_runs = SpanTranslator(self._decode_distinct, np.uint8, max_kept=800_000, max_length=128)
 
     def _vocabulary(self) -> pa.Table:
         return pa.table({"token": pa.array(list(self._ranks.values()), pa.int32()),
