@@ -63,8 +63,7 @@ class ItemIndex:
         tf = np.concatenate([c[1] for c in counts] or [np.zeros(0)])
         order = np.lexsort((item, term))
         self.item, tf = item[order], tf[order]
-        self.terms, self.first, df = np.unique(term[order], return_index=True, return_counts=True)
-        self.first = np.append(self.first, len(item))
+        self.terms, df = np.unique(term[order], return_counts=True)
         idf = np.repeat(np.log1p((len(counts) - df + 0.5) / (df + 0.5)), df)
         self.impact = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[self.item] / max(1.0, lengths.mean() if len(counts) else 1)))
         own = np.bincount(self.item, self.impact, len(counts))
@@ -72,6 +71,10 @@ class ItemIndex:
         self.needed = SCORE_SHARE * own * np.minimum(1, STEP / np.maximum(lengths, 1))
         # Scores count as shares of what an item needs, so one threshold holds for all items.
         self.share = self.impact / self.needed[self.item]
+        self.term = np.repeat(np.arange(len(df)), df)
+        self.by_block = np.argsort(self.item // ITEM_BLOCK, kind="stable")
+        self.block_start = np.searchsorted(self.item[self.by_block] // ITEM_BLOCK, np.arange(len(self.ids) // ITEM_BLOCK + 2))
+        self._postings: dict[int, dict[int, tuple[list[tuple[int, float]], float]]] = {}
         self._bound_blocks(df)
 
     def _bound_blocks(self, df: np.ndarray) -> None:
@@ -84,7 +87,7 @@ class ItemIndex:
         is_common = np.repeat(common, df)
         always = np.bincount(self.item[is_common], self.share[is_common], len(self.ids))
         self.always = np.array([always[b * ITEM_BLOCK : (b + 1) * ITEM_BLOCK].max() for b in range(blocks)])
-        term = np.repeat(np.arange(len(df)), df)[~is_common]
+        term = self.term[~is_common]
         key = term * max(1, blocks) + self.item[~is_common] // ITEM_BLOCK
         keys, first = np.unique(key, return_index=True)
         self.block_share = np.maximum.reduceat(self.share[~is_common], first) if len(keys) else np.zeros(0)
@@ -97,20 +100,26 @@ class ItemIndex:
         at[at == len(self.terms)] = 0
         return np.where(self.terms[at] == words, at, len(self.terms)) if len(self.terms) else at
 
+    def block_postings(self, block: int) -> dict[int, tuple[list[tuple[int, float]], float]]:
+        """Each term's postings in a block of items, in item order, and their highest share; kept once made."""
+        if block not in self._postings:
+            lists: dict[int, list[tuple[int, float]]] = {}
+            here = self.by_block[self.block_start[block] : self.block_start[block + 1]]
+            for term, item, share in zip(self.term[here].tolist(), self.item[here].tolist(), self.share[here].tolist()):
+                lists.setdefault(term, []).append((item, share))
+            self._postings[block] = {t: (found, max(share for _, share in found)) for t, found in lists.items()}
+        return self._postings[block]
+
     def search(self, terms: np.ndarray, block: int) -> list[int]:
         """Items of a block whose score for a set of words reaches what they need.
 
         Cursors stand on the words' postings in item order. The pivot is the first item at
         which the highest shares of the cursors up to it could suffice; items before it are skipped.
         """
-        cursors = []
-        for t in terms.tolist():
-            begin, end = self.first[t], self.first[t + 1]
-            low, high = begin + np.searchsorted(self.item[begin:end], [block * ITEM_BLOCK, (block + 1) * ITEM_BLOCK])
-            if low < high:
-                cursors.append([list(zip(self.item[low:high].tolist(), self.share[low:high].tolist())), 0, self.share[low:high].max()])
+        known = self.block_postings(block)
+        cursors = [[known[t][0], 0, known[t][1]] for t in terms.tolist() if t in known]
         found = []
-        while cursors:
+        while sum(c[2] for c in cursors) >= 1 - 1e-9:
             cursors.sort(key=lambda c: c[0][c[1]][0])
             reach, pivot = 0.0, None
             for postings, at, highest in cursors:
