@@ -18,8 +18,7 @@ from monthline.columns import CATEGORICAL
 from monthline.functions.dates import month_start
 from monthline.functions.measure import parse_measure
 from monthline.functions.text import strip_text, text_key
-from monthline.operators.lookup import Lookup, bounded_lookup
-from monthline.session import MAX_BROADCAST_ROWS
+from monthline.operators.lookup import stored
 
 
 def strip_categoricals(df: DataFrame, cols=CATEGORICAL) -> DataFrame:
@@ -80,16 +79,14 @@ def variant_map(counts: DataFrame) -> DataFrame:
     )
 
 
-def unify_variants(df: DataFrame, variants: Lookup, cols=CATEGORICAL) -> DataFrame:
+def unify_variants(df: DataFrame, variants: DataFrame, cols=CATEGORICAL) -> DataFrame:
     """Replace each variant spelling by its canonical one; row count unchanged."""
-    lookup = variants.frame.select("column_name", "variant", "canonical")
+    lookup = variants.select("column_name", "variant", "canonical")
     order = df.columns
     for c in cols:
         v, k = f"__variant_{c}", f"__canonical_{c}"
-        side = variants.side(
-            lookup.where(F.col("column_name") == F.lit(c)).select(
-                F.col("variant").alias(v), F.col("canonical").alias(k)
-            )
+        side = lookup.where(F.col("column_name") == F.lit(c)).select(
+            F.col("variant").alias(v), F.col("canonical").alias(k)
         )
         df = (
             df.join(side, df[c] == side[v], "left")
@@ -104,25 +101,20 @@ class CleanRecords:
     """Clean fact rows and the variant map used to unify them."""
 
     rows: DataFrame
-    variants: Lookup
+    variants: DataFrame
 
 
-def clean_records(raw: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> CleanRecords:
+def clean_records(raw: DataFrame) -> CleanRecords:
     """One row per distinct delivered row, dated, stripped, unified and parsed.
 
     Nothing else is dropped. The variant map is computed over the distinct rows
-    and checked for size before it is joined back.
+    and stored before it is joined back.
     """
     prepared = prepare_records(raw.distinct())
-    variants = bounded_lookup(variant_map(spelling_counts(prepared)), max_broadcast_rows)
+    variants = stored(variant_map(spelling_counts(prepared)))
     return CleanRecords(unify_variants(prepared, variants), variants)
 
 
-def clean_all_rows(raw: DataFrame, variants: Lookup) -> DataFrame:
-    """Every delivered row, repeats kept, with the cleaning of `clean_records`."""
-    return unify_variants(prepare_records(raw), variants)
-
-
 def spelling_keys(raw: DataFrame, cols=CATEGORICAL) -> DataFrame:
     """(column_name, spelling, text_key, n_rows) over every row, stripped, nulls ignored."""
     stripped = strip_categoricals(raw.select(*cols), cols)

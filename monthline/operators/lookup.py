@@ -1,41 +1,18 @@
-"""Joining fact rows to small lookup tables.
-
-A lookup is broadcast only after its size has been checked: at most `max_rows`
-rows are brought back, and when the table is larger it is joined as it is, so the
-planner shuffles both sides (and adaptive execution may still pick a broadcast
-once it has measured the real size).
-"""
+"""Small derived tables that several joins of one job read."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from monthline.session import MAX_BROADCAST_ROWS
-
-
-@dataclass
-class Lookup:
-    """A lookup table and whether it was proven small enough to broadcast."""
-
-    frame: DataFrame
-    small: bool
 
-    def side(self, df: DataFrame) -> DataFrame:
-        """Mark a projection of this lookup for broadcast when it is small."""
-        return F.broadcast(df) if self.small else df
+from monthline.session import fresh_path
 
 
-def bounded_lookup(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Lookup:
-    """Materialise `df` as a driver-side copy when it has at most `max_rows` rows.
+def stored(df: DataFrame, job: str = "lookups") -> DataFrame:
+    """`df` written to the shared folder and read back.
 
-    The copy cuts the lineage back to the facts, so joining it costs nothing more
-    than the broadcast itself. Larger tables stay distributed.
+    Its joins then neither compute it again nor guess its size: the planner knows the
+    bytes and broadcasts it or shuffles both sides.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        local = df.sparkSession.createDataFrame(rows, df.schema)
-        return Lookup(local, True)
-    return Lookup(df, False)
+    path = fresh_path(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,12 +8,12 @@ shuffle is panel-sized.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthline.columns import CRUISE_SENTINEL, HOME_MARKET, VISITOR_TYPES
 from monthline.functions.dates import month_range
-from monthline.operators.lookup import bounded_lookup
+from monthline.operators.lookup import stored
 from monthline.sources.tables import first_row
 
 
@@ -80,9 +80,8 @@ def dimension_series(clean: DataFrame, columns, lo, hi, types=VISITOR_TYPES) ->
 def catalog_series(clean: DataFrame, specs: DataFrame, lo, hi, types=VISITOR_TYPES) -> DataFrame:
     """Named, overlapping series from a catalog of (series_name, dimension, dim_value, visitor_only).
 
-    Each fact row is matched to every spec it belongs to through one equi-join
-    on (dimension, value) against the size-checked catalog, then summed by
-    series and month in the same stage. A spec without a dimension takes all rows, whatever
+    Facts are matched to every spec they belong to through one equi-join on
+    (dimension, value), then summed by series and month. A spec without a dimension takes all rows, whatever
     its value; one with a dimension but no value takes none. A spec matching nothing gives zeros.
     """
     dims = [
@@ -94,29 +93,37 @@ def catalog_series(clean: DataFrame, specs: DataFrame, lo, hi, types=VISITOR_TYP
     if unknown:
         raise ValueError(f"catalog names unknown columns: {unknown}")
 
-    choices = [
-        F.struct(F.lit(d).alias("dimension"), F.col(d).alias("dim_value")) for d in sorted(dims)
-    ] + [F.struct(F.lit(None).cast("string").alias("dimension"),
-                  F.lit(None).cast("string").alias("dim_value"))]
-    facts = clean.where(F.col("fecha").isNotNull()).select(
-        "fecha", "viajero", is_visitor("tipo_viajero", types).alias("is_visitor"),
-        F.explode(F.array(*choices)).alias("d"),
-    ).select("fecha", "viajero", "is_visitor", "d.dimension", "d.dim_value")
-
-    catalog = bounded_lookup(specs.select("series_name", "dimension", "dim_value", "visitor_only"))
-    spec = catalog.side(catalog.frame.select(
+    facts = clean.select("fecha", "viajero", is_visitor("tipo_viajero", types).alias("is_visitor"),
+                         F.explode(dimension_values(dims)).alias("d"))
+    return series_of_categories(facts.select("fecha", "viajero", "is_visitor", "d.*"), specs, lo, hi)
+
+
+def dimension_values(dims) -> Column:
+    """Array of a row's (dimension, dim_value) in each of `dims`, and (null, null) for the total."""
+    pairs = [(F.lit(d), F.col(d)) for d in sorted(dims)] + [(F.lit(None), F.lit(None))]
+    return F.array(*[F.struct(d.cast("string").alias("dimension"), v.cast("string").alias("dim_value")) for d, v in pairs])
+
+
+def series_of_categories(facts: DataFrame, specs: DataFrame, lo, hi) -> DataFrame:
+    """Catalog series from (fecha, viajero, is_visitor, dimension, dim_value).
+
+    Facts are summed by month and category before they meet the catalog, so no category,
+    the total included, brings more than its months to the join.
+    """
+    sums = facts.where(F.col("fecha").isNotNull()).groupBy("fecha", "is_visitor", "dimension", "dim_value").agg(
+        F.sum("viajero").alias("viajero"))
+    spec = specs.select(
         "series_name", F.col("dimension").alias("s_dimension"),
         F.when(F.col("dimension").isNotNull(), F.col("dim_value")).alias("s_value"), "visitor_only",
-    ))
-    matched = facts.join(
+    )
+    matched = sums.join(
         spec,
-        facts["dimension"].eqNullSafe(spec["s_dimension"])
-        & facts["dim_value"].eqNullSafe(spec["s_value"])
+        sums["dimension"].eqNullSafe(spec["s_dimension"])
+        & sums["dim_value"].eqNullSafe(spec["s_value"])
         & (spec["s_dimension"].isNull() | spec["s_value"].isNotNull()),
     ).where(~F.coalesce(F.col("visitor_only"), F.lit(False)) | F.col("is_visitor"))
-    sums = monthly_sums(matched, ["series_name"])
-    return fill_calendar(sums, ["series_name"], lo, hi,
-                         key_frame=catalog.frame.select("series_name"))
+    return fill_calendar(monthly_sums(matched, ["series_name"]), ["series_name"], lo, hi,
+                         key_frame=specs.select("series_name"))
 
 
 def category_totals(clean: DataFrame, column: str, types=VISITOR_TYPES) -> DataFrame:
@@ -162,8 +169,7 @@ def top_categories(clean: DataFrame, column: str = "pais", k: int = 10,
 def top_series(clean: DataFrame, lo, hi, column: str = "pais", k: int = 3,
                exclude=(HOME_MARKET, CRUISE_SENTINEL), types=VISITOR_TYPES) -> DataFrame:
     """Gap-free monthly visitor series of the top k categories of `column`."""
-    top = bounded_lookup(top_categories(clean, column, k, exclude, types), max_rows=max(k, 1))
-    chosen = top.side(top.frame.select(F.col("category").alias(column), "rank"))
+    chosen = stored(top_categories(clean, column, k, exclude, types)).select(F.col("category").alias(column), "rank")
     rows = visitor_rows(clean, types).where(F.col("fecha").isNotNull())
     picked = rows.join(chosen, column, "left_semi")
     sums = monthly_sums(picked, [column])

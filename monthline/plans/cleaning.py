@@ -24,7 +24,7 @@ from monthline.operators.cleaning import (
     cardinality_report, prepare_records, spelling_counts, spelling_keys, strip_categoricals,
     stripped_spellings, unify_variants, variant_map,
 )
-from monthline.operators.lookup import bounded_lookup
+from monthline.operators.lookup import stored
 from monthline.session import fresh_path
 from monthline.sources.tables import (
     read_entry_records, read_manifest, read_table, write_table,
@@ -111,7 +111,7 @@ def clean_entry_records(spark: SparkSession, folder: str, out: str | None = None
     write_table(quality.null_profile(raw).coalesce(1), f"{out}/null_profile")
     write_table(facts.rows, f"{out}/rows")
     clean = spark.read.parquet(f"{out}/rows")
-    write_table(facts.clean.variants.frame.coalesce(1), f"{out}/variant_map")
+    write_table(facts.clean.variants, f"{out}/variant_map")
     write_table(duplicate_counts_of(raw, facts.clean.variants).coalesce(1), f"{out}/duplicates")
     write_table(quality.measure_profile(clean).coalesce(1), f"{out}/measure_profile")
     write_table(quality.sentinel_audit(clean, SENTINELS).coalesce(1), f"{out}/sentinels")
@@ -178,7 +178,7 @@ def category_variant_map(spark: SparkSession, folder: str) -> DataFrame:
 def category_cardinality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct spellings per column before and after unifying, and rows changed."""
     raw = read_entry_records(spark, folder)
-    counts = bounded_lookup(spelling_counts(prepare_records(raw.distinct()))).frame
+    counts = stored(spelling_counts(prepare_records(raw.distinct())))
     return cardinality_report(counts, variant_map(counts))
 
 

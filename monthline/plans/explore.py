@@ -17,7 +17,7 @@ from monthline.columns import DECLARED_KEY, EXTENDED_KEY, SENTINELS
 from monthline.operators import panel as P
 from monthline.operators import quality
 from monthline.operators.series import catalog_series, category_shares, top_categories
-from monthline.operators.lookup import bounded_lookup
+from monthline.operators.lookup import stored
 from monthline.plans.inputs import load_facts
 from monthline.session import checkpoint_root
 from monthline.sources.tables import read_specs
@@ -43,7 +43,7 @@ def explore_arrivals(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
     checkpoint_root(spark)
     summed = rows.groupBy("fecha", "pais", "frontera", "via", "region_dos", "tipo_viajero").agg(
         F.sum("viajero").alias("viajero")).checkpoint()
-    panel = bounded_lookup(catalog_series(summed, read_specs(spark, folder), facts.lo, facts.hi)).frame
+    panel = stored(catalog_series(summed, read_specs(spark, folder), facts.lo, facts.hi))
     parts = [
         _long(top_categories(summed, "pais", k), "top_markets", F.col("category"), ["total", "rank"]),
         _long(top_categories(summed, "frontera", k, exclude=()), "top_posts", F.col("category"),

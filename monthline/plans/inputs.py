@@ -17,8 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthline.operators.cleaning import CleanRecords, clean_records
-from monthline.operators.lookup import Lookup
+from monthline.operators.cleaning import CleanRecords
 from monthline.operators.series import calendar_bounds, catalog_series
 from monthline.session import code_digest, files_fingerprint, shared_path
 from monthline.sources.tables import (
@@ -42,8 +41,7 @@ class Facts:
 def build_clean(raw: DataFrame, out: str):
     """Clean `raw` and write rows and variant map under `out`.
 
-    Returns the calendar bounds and whether the variant map was small enough to
-    broadcast.
+    Returns the calendar bounds.
 
     The distinct, dated and stripped rows are kept (memory, then local disk) only
     while the variant map is computed from them and the clean rows are written,
@@ -54,18 +52,16 @@ def build_clean(raw: DataFrame, out: str):
     from monthline.operators.cleaning import (
         prepare_records, spelling_counts, unify_variants, variant_map,
     )
-    from monthline.operators.lookup import bounded_lookup
 
     prepared = prepare_records(raw.distinct()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        variants = bounded_lookup(variant_map(spelling_counts(prepared)))
+        variant_map(spelling_counts(prepared)).write.mode("overwrite").parquet(f"{out}/variants")
+        variants = raw.sparkSession.read.parquet(f"{out}/variants")
         unify_variants(prepared, variants).write.mode("overwrite").parquet(f"{out}/rows")
-        variants.frame.coalesce(1).write.mode("overwrite").parquet(f"{out}/variants")
     finally:
         prepared.unpersist()
     rows = raw.sparkSession.read.parquet(f"{out}/rows")
-    lo, hi = calendar_bounds(rows)
-    return lo, hi, variants.small
+    return calendar_bounds(rows)
 
 
 def load_facts(spark: SparkSession, folder: str) -> Facts:
@@ -76,23 +72,15 @@ def load_facts(spark: SparkSession, folder: str) -> Facts:
     marker = read_marker(spark, f"{base}/_current")
     if marker is None:
         out = f"{base}/{uuid.uuid4().hex}"
-        lo, hi, small = build_clean(read_entry_records(spark, folder), out)
+        lo, hi = build_clean(read_entry_records(spark, folder), out)
         marker = {"location": out, "lo": "" if lo is None else lo.isoformat(),
-                  "hi": "" if hi is None else hi.isoformat(), "small": str(small)}
+                  "hi": "" if hi is None else hi.isoformat()}
         write_marker(spark, f"{base}/_current", **marker)
     rows = spark.read.parquet(f"{marker['location']}/rows")
     variants = spark.read.parquet(f"{marker['location']}/variants")
     lo = dt.date.fromisoformat(marker["lo"]) if marker["lo"] else None
     hi = dt.date.fromisoformat(marker["hi"]) if marker["hi"] else None
-    return Facts(CleanRecords(rows, Lookup(variants, marker.get("small") == "True")), lo, hi)
-
-
-def compute_facts(spark: SparkSession, folder: str) -> Facts:
-    """Clean facts built lazily from the entry records, without writing anything."""
-    raw = read_entry_records(spark, folder)
-    cleaned = clean_records(raw)
-    lo, hi = calendar_bounds(cleaned.rows.select("fecha"))
-    return Facts(cleaned, lo, hi)
+    return Facts(CleanRecords(rows, variants), lo, hi)
 
 
 def load_catalog(spark: SparkSession, folder: str, facts: Facts | None = None) -> DataFrame:

@@ -1,5 +1,4 @@
-"""The staged pipeline (ingest, clean, build, cross-check, publish) with restart,
-and the merge of re-delivered files into a current table.
+"""The staged pipeline (ingest, clean, build, cross-check, publish) with restart.
 
 Each stage writes its output to its own folder and then a completion marker.
 A stage whose marker exists is skipped on restart; a stage that stopped midway
@@ -16,8 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthline.columns import EXTENDED_KEY, VISITOR_TYPES
-from monthline.plans.inputs import load_facts
+from monthline.columns import VISITOR_TYPES
 from monthline.session import shared_path
 from monthline.sources.tables import read_marker, write_marker
 
@@ -111,32 +109,3 @@ def run_all_stages(spark: SparkSession, folder: str, work_dir: str | None = None
 
     published = _run_stage(spark, root, "publish", publish)
     return stored_series(spark, f"{published}/series", KEY)
-
-
-def merge_revisions(rows: DataFrame, key=EXTENDED_KEY, dedupe: bool = True) -> DataFrame:
-    """Current rows: for each key, all rows from the last file (by delivered_at, then
-    source_file) that holds it; rows of earlier files for that key are replaced.
-
-    The winning file per key is found with an aggregation (combined on the map
-    side) and joined back on the null-safe key, so a key with very many rows is
-    not gathered into one window partition. With `dedupe`, identical rows (a file
-    applied twice) count once.
-    """
-    if dedupe:
-        rows = rows.distinct()
-    stamp = F.struct(F.col("delivered_at").alias("d"), F.col("source_file").alias("f"))
-    latest = rows.groupBy(*[F.col(c).alias(f"__k_{c}") for c in key]).agg(
-        F.max(stamp).alias("__latest"))
-    cond = None
-    for c in key:
-        term = F.col(c).eqNullSafe(F.col(f"__k_{c}"))
-        cond = term if cond is None else cond & term
-    joined = rows.join(latest, cond).where(
-        (F.col("delivered_at") == F.col("__latest.d"))
-        & (F.col("source_file") == F.col("__latest.f")))
-    return joined.select(*rows.columns)
-
-
-def merge_delivery_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    """The current table after applying every delivered file in delivery order."""
-    return merge_revisions(load_facts(spark, folder).rows, dedupe=False)

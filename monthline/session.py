@@ -12,9 +12,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Rows a lookup table may have before it is joined without a broadcast.
-MAX_BROADCAST_ROWS = 200_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and stage tables, read from the session."""

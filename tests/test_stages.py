@@ -1,10 +1,9 @@
-"""The staged pipeline and the merge of re-delivered files."""
+"""The staged pipeline."""
 
 import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from monthline.columns import ENTRY_SCHEMA, MANIFEST_SCHEMA, SPECS_SCHEMA
 from monthline.plans import stages
@@ -54,27 +53,3 @@ def test_failed_checks_publish_nothing(spark, scratch):
     assert not os.path.exists(os.path.join(work, "publish"))
     assert read_marker(spark, f"{work}/_done/build") is not None
     assert read_marker(spark, f"{work}/_done/cross_check") is None
-
-
-def _row(file, when, value, agrup="G", row=1):
-    return entry_row(source_file=file, source_row=row, delivered_at=when, viajero=value, agrup=agrup)
-
-
-def test_merge_keeps_rows_of_the_last_file_per_key(spark):
-    t1, t2 = dt.datetime(2020, 2, 1), dt.datetime(2020, 5, 1)
-    first = [_row("main", t1, "10", row=1), _row("main", t1, "4", agrup="H", row=2)]
-    revision = [_row("rev1", t2, "12", row=1)]
-    from monthline.operators.cleaning import clean_records
-
-    def current(rows):
-        return {(r.source_file, r.agrupacion_residencia, r.viajero)
-                for r in stages.merge_revisions(clean_records(spark.createDataFrame(rows, ENTRY_SCHEMA)).rows).collect()}
-
-    all_at_once = current(first + revision)
-    assert all_at_once == {("rev1", "G", 12.0), ("main", "H", 4.0)}
-    assert current(first + revision + revision) == all_at_once
-    step = stages.merge_revisions(clean_records(spark.createDataFrame(first, ENTRY_SCHEMA)).rows)
-    later = clean_records(spark.createDataFrame(revision, ENTRY_SCHEMA)).rows
-    one_by_one = {(r.source_file, r.agrupacion_residencia, r.viajero)
-                  for r in stages.merge_revisions(step.unionByName(later)).collect()}
-    assert one_by_one == all_at_once
