@@ -7,8 +7,10 @@ the part beyond its standard error counts. One linear scan
 over a text then finds all its maximal segments of positive total. How high the best
 segment of a clean text of some length comes by chance follows an extreme-value law,
 whose two parameters are fitted on clean texts; a passage's E-value is the number of
-segments as high that such a text would hold. A logistic curve over the best segment's
-E-value gives the text's probability.
+segments as high that such a text would hold. Insults may stand far apart, so a text is
+judged by all its segments: for every r, sum statistics tell how rarely a clean text's r
+best segments come as high together, and the rarest r counts. A logistic curve over that
+value gives the text's probability.
 
 Null, empty and blank texts have no passage and the lowest score. Case is ignored.
 """
@@ -103,8 +105,22 @@ class ToxicityModel:
         """Logarithm of the number of such segments that a clean text of this length holds by chance."""
         return float(np.log(self.size * max(words, 1)) - self.decay * total)
 
-    def probability(self, log_expected: float) -> float:
-        return float(1 / (1 + np.exp(np.clip(self.slope * log_expected + self.offset, -30, 30))))
+    def log_together(self, totals: list[float], words: int) -> float:
+        """Logarithm of the chance that the r best segments of a clean text come as high together, for the rarest r.
+
+        The sum x of r normalised totals is passed with a chance near exp(-x) x^(r-1) / (r! (r-1)!)
+        where x is above r. Trying every r is paid for by a factor of 2^r.
+        """
+        if not totals:
+            return self.log_expected(0.0, words)
+        r = np.arange(1, len(totals) + 1)
+        x = self.decay * np.cumsum(np.sort(totals)[::-1]) - r * np.log(self.size * max(words, 1))
+        factorial = np.cumsum(np.log(r))
+        chance = r * np.log(2) - x + (r - 1) * np.log(np.maximum(x, 1)) - 2 * factorial + np.log(r)
+        return float(np.min(chance, where=(x > r) | (r == 1), initial=np.inf))
+
+    def probability(self, log_together: float) -> float:
+        return float(1 / (1 + np.exp(np.clip(self.slope * log_together + self.offset, -30, 30))))
 
 
 def _decay(values: np.ndarray, weights: np.ndarray) -> float:
@@ -185,30 +201,31 @@ def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "tox
 def _calibrate(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     shared = sample.sparkSession.sparkContext.broadcast(model)
 
-    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
             for block in utf8_blocks(batch.column(0), lower=True):
-                tops = [max((s[2] for s in found), default=0.0) for found in known.passages(block)]
+                totals = [[s[2] for s in found] for found in known.passages(block)]
                 scores, first = known.token_scores(block), block.word_offsets
                 bins = [np.unique(np.round(scores[a:b], 1), return_counts=True) for a, b in zip(first[:-1], first[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(1).slice(block.first, len(block)), pa.array(np.diff(first)), pa.array(tops, pa.float64()),
+                    [batch.column(1).slice(block.first, len(block)), pa.array(np.diff(first)), pa.array(totals, pa.list_(pa.float64())),
                      pa.array([b[0].tolist() for b in bins], pa.list_(pa.float64())), pa.array([b[1].tolist() for b in bins], pa.list_(pa.int64()))],
-                    ["toxic", "words", "top", "scores", "counts"])
+                    ["toxic", "words", "totals", "scores", "counts"])
 
     rows = written(sample.select(F.col("toxic").cast("long"), "text").select("text", "toxic")
-                   .mapInArrow(best, "toxic long, words long, top double, scores array<double>, counts array<long>"), "labelled_scores")
+                   .mapInArrow(rate, "toxic long, words long, totals array<double>, scores array<double>, counts array<long>"), "labelled_scores")
     law = (rows.where("toxic = 0").select(F.explode(F.arrays_zip("scores", "counts")).alias("s"))
            .groupBy("s.scores").agg(F.sum("s.counts").alias("n")).toPandas())
-    tops = rows.where("words > 0").select("toxic", "words", "top").toPandas()
-    clean = tops[tops.toxic == 0]
+    texts = rows.where("words > 0").select("toxic", "words", "totals").toPandas()
+    texts["top"] = [max(totals, default=0.0) for totals in texts.totals]
+    clean = texts[texts.toxic == 0]
     if law.empty or clean.empty:
         return model
     model.decay = _decay(law["scores"].to_numpy(), law["n"].to_numpy(float))
     model.size = len(clean) / float(np.sum(clean.words * np.exp(-model.decay * clean.top)))
-    expected = np.log(model.size * tops.words) - model.decay * tops.top
-    model.slope, model.offset = _logistic(expected.to_numpy(), tops.toxic.to_numpy(float))
+    together = np.array([model.log_together(totals, words) for totals, words in zip(texts.totals, texts.words)])
+    model.slope, model.offset = _logistic(together, texts.toxic.to_numpy(float))
     return model
 
 
@@ -227,8 +244,8 @@ def find_passages(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_i
                 probability, passages = [], []
                 for segments, words in zip(known.passages(block), np.diff(block.word_offsets).tolist()):
                     rated = [(b, e, known.log_expected(total, words)) for b, e, total in segments]
-                    lowest = min((r[2] for r in rated), default=known.log_expected(0.0, words))
-                    probability.append(known.probability(lowest) if words else 0.0)
+                    together = known.log_together([s[2] for s in segments], words)
+                    probability.append(known.probability(together) if words else 0.0)
                     passages.append([{"begin": b, "end": e, "expected": float(np.exp(x))} for b, e, x in rated if x <= np.log(SIGNIFICANT)])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, len(block)), pa.array(probability, pa.float64()), pa.array(passages, pa.list_(span))],

@@ -66,6 +66,19 @@ def test_toxic_segments(documents, odd_rows):
     assert all(0 <= r.toxicity <= 1 for r in toxicity.find_passages(documents(odd_rows), model).collect())
 
 
+def test_insults_far_apart_count_together(documents):
+    from pyspark.sql import functions as F
+    rng = random.Random(9)
+    # A third of the clean texts quote one insult; a toxic one has six, each alone among 40 other words.
+    insults = [6, 1, 0, 0]
+    rows = [(i, " ".join(f"{prose(rng, ENGLISH, 40)} {rng.choice(INSULTS) if k < insults[i % 4] else 'door'}" for k in range(6)))
+            for i in range(800)]
+    docs = documents(rows)
+    model = toxicity.fit(docs.where("doc_id < 600").withColumn("toxic", (F.col("doc_id") % 4 == 0).cast("int")))
+    found = toxicity.find_passages(docs.where("doc_id >= 600"), model).collect()
+    assert np.mean([(r.toxicity >= 0.7) == (r.doc_id % 4 == 0) for r in found]) > 0.97
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_best_maximal_segment_is_the_best_of_all(seed):
     scores = np.random.default_rng(seed).normal(-0.2, 1, 60)
