@@ -1,16 +1,22 @@
 """Log-probabilities of texts from a log-bilinear language model.
 
 Tokens are words (A-Z folded to a-z) and one end per text. The most frequent tokens are
-symbols of their own; all other words share TAIL_SYMBOLS symbols by how they begin. The
-model predicts a token's symbol from the two before it: each context symbol's vector goes
-through a matrix of its position, and the sum is compared with every symbol's output
-vector. It is trained by noise-contrastive estimation on all training texts, each task on
-its own part, and the tasks' parameters are averaged. Scores are normalised over all
-symbols by batched matrix products.
-
-Within a tail symbol a word has its share of the counts in all training texts, less a
-discount that is kept for words never seen. These counts grow with the corpus; they are
-shuffled by word and brought back to the texts as arrays of each text chunk's vocabulary.
+symbols of their own; all other words share TAIL_SYMBOLS symbols by how they begin. A
+token is predicted from the two before it in two steps: its symbol, then the word within
+the symbol. Each context token's vector goes through a matrix of its position, and the
+sum is compared with every symbol's output vector. This part is trained by
+noise-contrastive estimation on all training texts, each task on its own part, and the
+tasks' parameters are averaged.
+
+Every word seen LEAST_COUNT times or more also has vectors of its own. The words of a
+tail symbol are the leaves of a binary tree: a leaf's vector is added to its symbol's where
+the word is context, and the vectors of the nodes above it decide, left or right, for the
+word as target. So a word costs as many steps as its tree is deep, and a text chunk needs
+only the nodes above its own words. Each chunk trains the vectors of its words; they are
+averaged by a shuffle and brought back to the chunks, never gathered in one place.
+
+Rarer words have their share of the symbol's counts, less a discount that is kept for
+words never seen. Scores are normalised over all words.
 
 Null, empty and blank texts have their end alone. Repeated rows are scored each.
 """
@@ -22,11 +28,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthline.llm.tables import written
-from monthline.llm.text import utf8_blocks
+from monthline.llm.text import mix, ragged_positions, utf8_blocks
 from monthline.sources.tables import read_table
 
 FREQUENT_SYMBOLS = 384
@@ -38,6 +44,10 @@ BATCH = 2048
 RATE = 0.05
 ROUNDS = 2
 DISCOUNT = 0.75
+LEAST_COUNT = 5
+WORD_RATE = 0.2
+START = 0.2
+HEAP_BITS = 40  # a tree node is its symbol's number, then its place in the tree: 1 is the root, 2k and 2k + 1 are below k
 CHUNK_TOKENS = 3_000_000
 END = 0  # the end of a text, in place of a word's hash
 
@@ -130,13 +140,108 @@ class Model:
         self.squares[name] = self.squares.get(name, 1e-6) + gradient ** 2
         setattr(self, name, getattr(self, name) + RATE * gradient / np.sqrt(self.squares[name]))
 
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Scores of every symbol after each symbol at either distance, and each context's normaliser."""
-        near, far = (self.inputs @ m @ self.outputs.T for m in self.positions)
-        near = near + self.bias
-        top = near.max(axis=1)
-        sums = np.exp(near - top[:, None]) @ np.exp(far - far.max(axis=1, keepdims=True)).T
-        return near, far, np.log(sums) + top[:, None] + far.max(axis=1)
+    def symbol_scores(self, guess: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Log-probability of each symbol after its context, normalised over all symbols."""
+        scores = guess @ self.outputs.T.astype(np.float32) + self.bias.astype(np.float32)
+        top = scores.max(axis=1)
+        return scores[np.arange(len(scores)), symbols] - top - np.log(np.exp(scores - top[:, None]).sum(axis=1))
+
+
+class WordTrees:
+    """The leaves of a chunk's words and all tree nodes above them, with a vector each.
+
+    leaves: each vocabulary word's leaf, or 0 for words without vectors.
+    """
+
+    def __init__(self, leaves: np.ndarray, counts: np.ndarray):
+        own = np.flatnonzero(leaves)
+        heap = leaves[own] & (1 << HEAP_BITS) - 1
+        depth = np.frexp(heap.astype(float))[1].astype(np.int64) - 1
+        word, up = np.repeat(np.arange(len(own)), depth), ragged_positions(np.ones(len(own), np.int64), depth)
+        above = leaves[own][word] - heap[word] + (heap[word] >> up)
+        self.keys, at = np.unique(np.concatenate([leaves[own], above]), return_inverse=True)
+        self.leaf = np.full(len(leaves), -1)
+        self.leaf[own] = at[: len(own)]
+        self.node, self.right = at[len(own) :], (heap[word] >> (up - 1) & 1).astype(np.float32)
+        self.depth = np.zeros(len(leaves), np.int64)
+        self.depth[own] = depth
+        self.first = np.cumsum(self.depth) - self.depth
+        seen = counts[own].astype(float)
+        to_right = np.bincount(self.node, seen[word] * self.right, len(self.keys))
+        self.counts = np.stack([np.bincount(at, np.concatenate([seen, seen[word]]), len(self.keys)) - to_right, to_right])
+        # A leaf starts from the same small random vector in every chunk, a node from zero.
+        self.vectors = np.zeros((len(self.keys), WIDTH), np.float32)
+        leaf = self.leaf[own]
+        noise = mix(self.keys[leaf].astype(np.uint64)[:, None] * np.uint64(WIDTH) + np.arange(WIDTH, dtype=np.uint64))
+        self.vectors[leaf] = (noise / 2.0 ** 64 - 0.5) * START
+        self.squares = np.full(self.vectors.shape, 1e-6, np.float32)
+
+    def bias(self) -> np.ndarray:
+        """Log-odds of going right by the counts alone."""
+        return np.clip(np.log(self.counts[1] + 1e-9) - np.log(self.counts[0] + 1e-9), -30, 30).astype(np.float32)
+
+    def read(self, model: Model, symbols: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """What each context, a pair of tokens, says about the next token."""
+        guess = np.zeros((symbols.shape[1], WIDTH), np.float32)
+        for symbol, word, position in zip(symbols, words, model.positions):
+            read, leaf = model.inputs[symbol].astype(np.float32), self.leaf[word]
+            read[leaf >= 0] += self.vectors[leaf[leaf >= 0]]
+            guess += read @ position.astype(np.float32)
+        return guess
+
+    def steps(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(token number, step) of every decision on the way to each token's leaf."""
+        depth = self.depth[words]
+        return np.repeat(np.arange(len(words)), depth), ragged_positions(self.first[words], depth)
+
+    def token_scores(self, model: Model, chunk: Chunk) -> np.ndarray:
+        """Log-probability of each token's symbol and, where its word has a leaf, of that leaf in its tree."""
+        found, bias = np.empty(len(chunk.stream)), self.bias()
+        for at in range(0, len(found), BATCH):
+            part = slice(at, at + BATCH)
+            words, contexts = chunk.stream[part], chunk.contexts[:, part]
+            guess = self.read(model, chunk.word_symbols[contexts], contexts)
+            token, step = self.steps(words)
+            node = self.node[step]
+            z = np.einsum("ij,ij->i", guess[token], self.vectors[node]) + bias[node]
+            missed = np.bincount(token, np.logaddexp(0, np.where(self.right[step] > 0, -z, z)), len(words))
+            found[part] = model.symbol_scores(guess, chunk.word_symbols[words]) - missed
+        return found
+
+    def learn(self, model: Model, chunk: Chunk, shares: np.ndarray, rng: np.random.Generator) -> None:
+        """One pass over the chunk's texts to learn from, with the symbols' parameters held."""
+        log_noise, bias = np.log(NOISE * shares), self.bias()
+        outputs, offset = model.outputs.astype(np.float32), (model.bias - log_noise).astype(np.float32)
+        tokens = np.flatnonzero(np.repeat(chunk.learned.astype(bool), chunk.lengths))
+        for at in range(0, len(tokens), BATCH):
+            part = tokens[at : at + BATCH]
+            words, contexts = chunk.stream[part], chunk.contexts[:, part]
+            guess, true = self.read(model, chunk.word_symbols[contexts], contexts), chunk.word_symbols[words]
+            noise = rng.choice(SYMBOLS, NOISE, p=shares)
+            up = 1 / (1 + np.exp(np.clip(np.einsum("ij,ij->i", guess, outputs[true]) + offset[true], -30, 30)))
+            down = 1 / (1 + np.exp(-np.clip(guess @ outputs[noise].T + offset[noise], -30, 30)))
+            pull = up[:, None] * outputs[true] - down @ outputs[noise]
+            token, step = self.steps(words)
+            node = self.node[step]
+            z = np.einsum("ij,ij->i", guess[token], self.vectors[node]) + bias[node]
+            error = (self.right[step] - 1 / (1 + np.exp(-np.clip(z, -30, 30))))[:, None]
+            if len(token):
+                begins = np.flatnonzero(np.diff(token, prepend=-1))
+                pull[token[begins]] += np.add.reduceat(error * self.vectors[node], begins)
+            moved, gradients = [node], [error * guess[token]]
+            for context, position in zip(contexts, model.positions):
+                leaf = self.leaf[context]
+                moved.append(leaf[leaf >= 0])
+                gradients.append(pull[leaf >= 0] @ position.T.astype(np.float32))
+            self._move(np.concatenate(moved), np.concatenate(gradients))
+
+    def _move(self, at: np.ndarray, gradients: np.ndarray) -> None:
+        if len(at):
+            order = np.argsort(at, kind="stable")
+            begins = np.flatnonzero(np.diff(at[order], prepend=-1))
+            rows, gradient = at[order][begins], np.add.reduceat(gradients[order], begins)
+            self.squares[rows] += gradient ** 2
+            self.vectors[rows] += WORD_RATE * gradient / np.sqrt(self.squares[rows])
 
 
 def _sum_by_symbol(symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -150,7 +255,7 @@ def _symbols(words: np.ndarray, shapes: np.ndarray, frequent: np.ndarray) -> np.
 
 def _contexts(symbols: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
     """The symbols one and two before each token; before a text's first word there are ends."""
-    before = np.concatenate([[end, end], symbols])
+    before = np.concatenate([np.full(2, end, symbols.dtype), symbols])
     near, far = before[1:-1], before[:-2].copy()
     far[np.cumsum(lengths) - lengths] = end
     return np.stack([near, far])
@@ -192,6 +297,66 @@ def _train(chunks: DataFrame, frequent: np.ndarray, shares: np.ndarray) -> Model
     return model
 
 
+def _with_leaves(counted: DataFrame, top: DataFrame) -> DataFrame:
+    """The word counts with each word's leaf: 0 for symbols of their own and for words below LEAST_COUNT.
+
+    Words are numbered within a symbol by hash, in ranges of hashes, so no task has a whole symbol's words.
+    """
+    own = (counted.where(F.col("n") >= LEAST_COUNT).join(F.broadcast(top), "words", "left_anti")
+           .withColumn("range", F.shiftright("words", 56)))
+    symbol = Window.partitionBy("shape")
+    ranges = (own.groupBy("shape", "range").agg(F.count("*").alias("size"))
+              .select("shape", "range", (F.sum("size").over(symbol.orderBy("range")) - F.col("size")).alias("before"),
+                      F.sum("size").over(symbol).alias("all")))
+    nth = F.row_number().over(Window.partitionBy("shape", "range").orderBy("words")) - 1
+    leaf = F.expr(f"shiftleft(shape, {HEAP_BITS}) + shiftleft(1L, length(bin(all - 1))) + before + nth")
+    numbered = own.withColumn("nth", nth).join(F.broadcast(ranges), ["shape", "range"]).select("words", leaf.alias("leaf"))
+    return counted.join(numbered, "words", "left").withColumn("leaf", F.coalesce("leaf", F.lit(0)))
+
+
+VECTOR = [f"v{i}" for i in range(WIDTH)]
+
+
+def _train_words(chunks: DataFrame, model: Model, frequent: np.ndarray, shares: np.ndarray) -> DataFrame:
+    """For each chunk the tree nodes it needs, as lists of (key, left, right, vector) averaged over all chunks."""
+    shared = chunks.sparkSession.sparkContext.broadcast((model, frequent, shares))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, frequent, shares = shared.value
+        for batch in batches:
+            for row in range(len(batch)):
+                chunk = Chunk(batch, row, frequent)
+                trees = WordTrees(chunk.leaves, chunk.counts)
+                trees.learn(model, chunk, shares, np.random.default_rng(ROUNDS))
+                number = np.full(len(trees.keys), batch.column("chunk")[row].as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (number, trees.keys, *trees.counts, *trees.vectors.T.copy())],
+                                                 ["chunk", "key", "left", "right", *VECTOR])
+
+    parts = written(chunks.mapInArrow(learn, "chunk long, key long, left double, right double, " + ", ".join(f"{v} float" for v in VECTOR)), "word_vectors")
+    seen = F.col("left") + F.col("right")
+    mean = [F.coalesce(F.try_divide(F.sum(F.col(v) * seen), F.sum(seen)), F.lit(0.0)).cast("float") for v in VECTOR]
+    whole = parts.groupBy("key").agg(F.sum("left").alias("left"), F.sum("right").alias("right"), F.array(*mean).alias("vector"))
+    return (parts.select("chunk", "key").join(whole, "key").groupBy("chunk")
+            .agg(F.collect_list(F.struct("key", "left", "right", "vector")).alias("nodes")))
+
+
+class Chunk:
+    """A row of text chunks with the counts and leaves of its words, as arrays."""
+
+    def __init__(self, batch: pa.RecordBatch, row: int, frequent: np.ndarray):
+        def values(name: str) -> np.ndarray:
+            return batch.column(name)[row].values.to_numpy(zero_copy_only=False)
+
+        self.ids, self.lengths, self.learned, self.shapes, self.counts = map(values, ("ids", "lengths", "learned", "shapes", "counts"))
+        self.stream = np.frombuffer(batch.column("stream")[row].as_buffer(), np.int32)
+        words = values("words").view(np.uint64)
+        self.totals, self.leaves = np.zeros((2, len(words)), np.int64)
+        if batch.column("places")[row].is_valid:
+            self.totals[values("places")], self.leaves[values("places")] = values("totals"), values("leaves")
+        self.word_symbols = _symbols(words, self.shapes, frequent)
+        self.contexts = _contexts(self.stream, self.lengths, int(np.searchsorted(words, np.uint64(END))))
+
+
 def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Rows (id, n_tokens, n_known, train_tokens, base_score, score); ids are integers.
 
@@ -211,36 +376,41 @@ def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_col
         top = [*top[: FREQUENT_SYMBOLS - 1], *counted.where(F.col("words") == END).collect()]
     top = sorted(top, key=lambda r: np.uint64(r.words & (1 << 64) - 1))
     frequent = np.array([r.words for r in top], np.int64).view(np.uint64)
-    tail = counted.join(F.broadcast(spark.createDataFrame([(r.words,) for r in top], "words long")), "words", "left_anti")
-    sizes = np.zeros((2, TAIL_SYMBOLS))
-    for r in tail.groupBy("shape").agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect():
-        sizes[:, r["shape"]] = r.n, r.types
+    own = spark.createDataFrame([(r.words,) for r in top], "words long")
+    counted = written(_with_leaves(counted, own), "word_leaves")
+    sizes = np.zeros((4, TAIL_SYMBOLS))
+    has_leaf = F.col("leaf") > 0
+    for r in (counted.join(F.broadcast(own), "words", "left_anti").groupBy("shape")
+              .agg(F.sum("n"), F.count("*"), F.sum(F.when(has_leaf, F.col("n")).otherwise(0)), F.count_if(has_leaf)).collect()):
+        sizes[:, r["shape"]] = r[1:]
     shares = np.concatenate([[r.n for r in top], np.zeros(FREQUENT_SYMBOLS - len(top)), sizes[0]]) + 1.0
     shares /= shares.sum()
     model = _train(chunks, frequent, shares)
-    shared = spark.sparkContext.broadcast((frequent, sizes, model.tables(), whole.n, whole.types))
+    shared = spark.sparkContext.broadcast((frequent, sizes, model, whole.n, whole.types))
 
-    known = (places.select("chunk", "place", F.col("w.words").alias("words")).join(counted.select("words", "n"), "words")
-             .groupBy("chunk").agg(F.collect_list("place").alias("places"), F.collect_list("n").alias("totals")))
+    known = (places.select("chunk", "place", F.col("w.words").alias("words")).join(counted.select("words", "n", "leaf"), "words")
+             .groupBy("chunk").agg(F.collect_list("place").alias("places"), F.collect_list("n").alias("totals"), F.collect_list("leaf").alias("leaves")))
+    known = chunks.join(written(known, "chunk_words"), "chunk", "left")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, sizes, (near, far, norm), total, types = shared.value
-        end = int(np.searchsorted(frequent, np.uint64(END)))
+        frequent, sizes, model, total, types = shared.value
         for batch in batches:
             for row in range(len(batch)):
-                ids, lengths, words, shapes = (batch.column(c)[row].values.to_numpy(zero_copy_only=False) for c in (0, 1, 2, 3))
-                stream = np.frombuffer(batch.column(4)[row].as_buffer(), np.int32)
-                counts = np.zeros(len(words), np.int64)
-                if batch.column(5)[row].is_valid:
-                    counts[batch.column(5)[row].values.to_numpy()] = batch.column(6)[row].values.to_numpy()
-                symbols = _symbols(words.view(np.uint64), shapes, frequent)
-                in_tail = symbols >= FREQUENT_SYMBOLS
+                chunk = Chunk(batch, row, frequent)
+                ids, lengths, stream, counts, shapes = chunk.ids, chunk.lengths, chunk.stream, chunk.totals, chunk.shapes
+                trees = WordTrees(chunk.leaves, chunk.counts)
+                if batch.column("nodes")[row].is_valid:
+                    nodes = batch.column("nodes")[row].values
+                    order = np.argsort(nodes.field("key").to_numpy())
+                    trees.counts = np.stack([nodes.field(side).to_numpy()[order] for side in ("left", "right")])
+                    trees.vectors = nodes.field("vector").flatten().to_numpy().reshape(-1, WIDTH)[order]
                 held, kinds = sizes[0][shapes] + 1, sizes[1][shapes] + 1  # one more for words never seen
-                inside = np.where(in_tail, np.log(np.where(counts > 0, counts - DISCOUNT, DISCOUNT * kinds + (1 - DISCOUNT)) / held), 0.0)
+                with_leaf = (sizes[2] - DISCOUNT * sizes[3])[shapes]
+                share = np.where(counts > 0, counts - DISCOUNT, DISCOUNT * kinds + (1 - DISCOUNT))
+                share = np.where(chunk.leaves > 0, with_leaf, share) / held
+                inside = np.log(np.where(chunk.word_symbols >= FREQUENT_SYMBOLS, share, 1.0))
                 base = np.log10((counts + 1) / (total + types + 1))
-                tokens = symbols[stream]
-                one, two = _contexts(tokens, lengths, end)
-                chance = near[one, tokens] + far[two, tokens] - norm[one, two] + inside[stream]
+                chance = trees.token_scores(model, chunk) + inside[stream]
                 starts = np.cumsum(lengths) - lengths
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids), pa.array(lengths), pa.array(np.add.reduceat((counts > 0)[stream].astype(np.int64), starts)),
@@ -248,7 +418,7 @@ def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_col
                      pa.array(np.add.reduceat(chance, starts) / np.log(10))],
                     ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return (chunks.join(known, "chunk", "left").select("ids", "lengths", "words", "shapes", "stream", "places", "totals")
+    return (known.join(_train_words(known, model, frequent, shares), "chunk", "left")
             .mapInArrow(score, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
             .withColumnRenamed("id", id_column))
 

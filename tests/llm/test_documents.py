@@ -114,6 +114,25 @@ def test_model_scores(documents, odd_rows):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_rare_words_are_told_apart_by_context(documents):
+    from pyspark.sql import functions as F
+    rng = random.Random(10)
+    # Made-up words: 400 frequent ones, then two topics of 60 rarer words that all begin alike.
+    frequent = " ".join(f"w{i}" for i in range(400))
+    topics = [[f"zz{t}{i}" for i in range(60)] for t in "ab"]
+    rows = [(i, frequent) for i in range(900)]
+    rows += [(1000 + i, " ".join(rng.choices(topics[i % 2], k=600))) for i in range(160)]
+    mixed = []
+    for i in range(40):
+        a, b = (rng.choices(t, k=60) for t in topics)
+        rows += [(2000 + i, " ".join(a + b))]
+        mixed += [(3000 + i, " ".join(w for pair in zip(a, b) for w in pair))]
+    scored = language_model.score_texts(documents(rows + mixed).withColumn("learn", F.col("doc_id") < 2000), "learn").collect()
+    score = {r.doc_id: r.score for r in scored}
+    # The same words, once by topic and once in turns: a word of the other topic is less likely.
+    assert all(score[2000 + i] > score[3000 + i] + 0.1 for i in range(40))
+
+
 def test_shards_are_contiguous_balanced_and_gapless(documents, odd_rows):
     rows = [(i, "x" * (i * 37 % 101)) for i in range(500)]
     found = sorted(sharding.shard_by_bytes(documents(rows), 7).collect())
