@@ -221,8 +221,8 @@ _UNICODE_SPACE = regex.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a
 def _pattern_spans(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     """Spans that the split pattern treats alike wherever they stand.
 
-    A word takes one blank before it along; the white space before that is a span of its
-    own. A text with white space outside ASCII is one single span.
+    A word takes one blank before it along; any other white-space character right before
+    it is a span of its own, as is the white space before that. A text with white space outside ASCII is one single span.
     """
     starts, ends = block.word_spans
     has_blank = np.zeros(len(starts), bool)
@@ -231,7 +231,7 @@ def _pattern_spans(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     inner = ~text_start[starts]
     has_blank[inner] = block.data[starts[inner] - 1] == 32
     edge = np.zeros(len(block.data) + 1, bool)
-    edge[starts - has_blank] = edge[ends] = edge[block.offsets] = True
+    edge[starts - has_blank] = edge[starts - inner] = edge[ends] = edge[block.offsets] = True
     begins = np.flatnonzero(edge[:-1])
     odd = [m.start() for m in _UNICODE_SPACE.finditer(block.data)]
     if odd:

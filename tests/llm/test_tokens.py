@@ -26,6 +26,15 @@ def test_byte_bpe_equals_the_library_and_decodes_exactly(documents, odd_rows):
     assert sorted(byte_bpe.encode_and_decode(documents(odd_rows), ranks).collect()) == sorted(rows)
 
 
+def test_white_space_before_a_word_is_cut_as_in_the_whole_text(documents, odd_rows):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    assert b"\n\n" in ranks
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rows = [*odd_rows, *enumerate(["end.\n\nNext", "\n\n\nNext", "a\n\n b", "a  \tb\n\n", "\n\n"], 100)]
+    found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in byte_bpe.encode_texts(documents(rows), ranks).collect()}
+    assert found == {i: library.encode_ordinary(text or "") for i, text in rows}
+
+
 def test_token_files_hold_the_library_ids_in_id_order(spark, documents, odd_rows, scratch):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(file, encoding="utf-8") as f:
