@@ -36,7 +36,7 @@ from monthline.llm.tables import written
 from monthline.llm.text import TextBlock, mix, ragged_positions, run_hashes, running_sums, utf8_blocks
 from monthline.sources.tables import read_table
 
-BLOCK_DOCUMENTS = 2048
+BLOCK_DOCUMENTS = 512
 BLOCK_RUNS = 1 << 19
 _TEXT_BITS = 12
 _RUN_MASK = np.uint64((1 << 64 - _TEXT_BITS) - 1)
@@ -250,7 +250,7 @@ def similar_components(docs: DataFrame, words: int = 3, percent: int = 90, id_co
     copies = (some.select("id", "n", "mark", "mark2").join(firsts.where("copies > 1"), ["n", "mark", "mark2"]).where("id <> first")
               .select(F.col("id").alias("a"), F.col("first").alias("b")))
     nodes = some.join(firsts.select(F.col("first").alias("id"), "n", "mark", "mark2"), ["id", "n", "mark", "mark2"])
-    keys = nodes.select("id", "n", F.explode("keys").alias("key")).distinct()
+    keys = nodes.select("id", "n", F.explode("keys").alias("key"))
     used = written(keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "sketch_keys")
     shared = written(keys.join(used, "key"), "sketch_keys")
     sets = written(rows.where("id IS NOT NULL").join(shared.select("id").distinct(), "id", "left_semi")
