@@ -54,6 +54,10 @@ ENTRY_SCHEMA = T.StructType([
     T.StructField("delivered_at", T.TimestampNTZType()),
 ])
 
+# Clean rows carry the month-start date and the measure as a number.
+CLEAN_SCHEMA = T.StructType([T.StructField("fecha", T.DateType())] + [
+    T.StructField(f.name, T.DoubleType() if f.name == "viajero" else f.dataType) for f in ENTRY_SCHEMA.fields])
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("delivered_at", T.TimestampNTZType()),

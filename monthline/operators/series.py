@@ -64,6 +64,15 @@ def fill_calendar(sums: DataFrame, keys, lo, hi, key_frame: DataFrame | None = N
     return grid.select(*keys, "period", value.alias("value"))
 
 
+def value_arrays(panel: DataFrame, keys) -> DataFrame:
+    """One row (keys..., start, values) per gap-free series: its first month and its values in time order.
+
+    An array is as long as the calendar, however many rows the series were summed from.
+    """
+    points = F.sort_array(F.collect_list(F.struct("period", "value")))
+    return panel.groupBy(*keys).agg(F.min("period").alias("start"), points["value"].alias("values"))
+
+
 def dimension_series(clean: DataFrame, columns, lo, hi, types=VISITOR_TYPES) -> DataFrame:
     """Gap-free monthly visitor series for every value (or value tuple) of `columns`.
 

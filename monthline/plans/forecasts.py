@@ -7,36 +7,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthline.operators import panel as P
-from monthline.operators.evaluate import forecast_errors, model_wins, rank_models
+from monthline.operators.evaluate import error_diagnosis, forecast_errors, model_wins, rank_models
+from monthline.operators.lookup import stored
 from monthline.operators.sarima import sarima_forecasts
 from monthline.operators.series import dimension_series, monthly_sums, visitor_rows
-from monthline.plans.inputs import load_catalog, load_facts
+from monthline.operators.smoothing import backtest
+from monthline.plans.inputs import Facts, load_catalog, load_facts
 from monthline.sources.tables import read_table
 
 
-def score_forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per fit: points scored, MAE, RMSE, MAPE and its rank within its post.
+def forecast_points(spark: SparkSession, folder: str, facts: Facts) -> DataFrame:
+    """Every fit's forecasts of calendar months beside the actual visitors of its post.
 
-    Forecast rows (identical rows once) inside the calendar are joined to the
-    actual visitor sum of the post and month (0 when none). Actual sums are built
-    only for the posts that have fits.
+    Identical forecast rows count once, and a month without visitors is 0. A fit without such
+    forecasts has one row, with `present` false. Actual sums are built only for posts that have fits.
     """
-    facts = load_facts(spark, folder)
     fits = read_table(spark, folder, "model_fits").select(
         "fit_id", "frontera", "model", "aic", "bic")
     forecasts = read_table(spark, folder, "model_forecasts").distinct().where(
         F.col("period").between(F.lit(facts.lo), F.lit(facts.hi)))
-    posts = fits.select("frontera").distinct()
-    rows = visitor_rows(facts.rows).where(F.col("fecha").isNotNull()).join(
-        posts, "frontera", "left_semi")
-    actual = monthly_sums(rows, ["frontera"]).withColumnRenamed("value", "actual")
-    points = (
+    actual = fitted_post_months(facts, fits).withColumnRenamed("value", "actual")
+    return (
         fits.join(forecasts, "fit_id", "left")
         .join(actual, ["frontera", "period"], "left")
         .select("fit_id", "frontera", "model", "aic", "bic", "period", "predicted",
                 F.coalesce(F.col("actual"), F.lit(0.0)).alias("actual"),
                 F.col("period").isNotNull().alias("present"))
     )
+
+
+def fitted_post_months(facts: Facts, fits: DataFrame) -> DataFrame:
+    """Monthly visitors (frontera, period, value) of the posts that have fits."""
+    rows = visitor_rows(facts.rows).where(F.col("fecha").isNotNull()).join(
+        fits.select("frontera").distinct(), "frontera", "left_semi")
+    return monthly_sums(rows, ["frontera"])
+
+
+def score_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per fit: points scored, MAE, RMSE, MAPE and its rank within its post."""
+    points = forecast_points(spark, folder, load_facts(spark, folder))
     scores = forecast_errors(points, ["fit_id", "frontera", "model", "aic", "bic"],
                              present="present")
     ranked = rank_models(scores, ["frontera"], ("rmse",), ("model", "fit_id"))
@@ -44,6 +53,44 @@ def score_forecasts(spark: SparkSession, folder: str) -> DataFrame:
                          "rmse", "mape", "rank")
 
 
+def forecast_error_diagnosis(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:
+    """Bias and leftover autocorrelation of every fit's forecast errors."""
+    points = forecast_points(spark, folder, load_facts(spark, folder))
+    return error_diagnosis(points, ["fit_id", "frontera", "model"], alpha)
+
+
+def publish_post_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each modelled post's coming months, as its best-ranked fit that has any predicts them.
+
+    Beside each month stand the post's visitors of a year before. A post without a usable
+    fit keeps one row with nulls, so that its absence is seen.
+    """
+    facts = load_facts(spark, folder)
+    fits = read_table(spark, folder, "model_fits")
+    coming = stored(read_table(spark, folder, "model_forecasts").where(
+        (F.col("period") > F.lit(facts.hi)) & F.col("predicted").isNotNull()).distinct())
+    chosen = (score_forecasts(spark, folder).join(coming.select("fit_id").distinct(), "fit_id", "left_semi")
+              .groupBy("frontera").agg(F.min_by(F.struct("fit_id", "model", "rmse"), "rank").alias("best"))
+              .select("frontera", "best.*"))
+    before = fitted_post_months(facts, fits).select(
+        "frontera", F.add_months("period", 12).alias("period"), F.col("value").alias("year_before"))
+    known = F.add_months("period", -12).between(F.lit(facts.lo), F.lit(facts.hi))
+    return (fits.select("frontera").distinct().join(chosen.join(coming, "fit_id"), "frontera", "left")
+            .join(before, ["frontera", "period"], "left")
+            .select("frontera", "period", "fit_id", "model", "rmse", "predicted",
+                    F.when(known, F.coalesce("year_before", F.lit(0.0))).alias("year_before")))
+
+
+def rolling_origin_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasonal forecasts of every border post from each December on, beside last year's values.
+
+    One train/test split falls inside the pandemic; many origins show how a model does in
+    ordinary years too.
+    """
+    facts = load_facts(spark, folder)
+    return backtest(dimension_series(facts.rows, "frontera", facts.lo, facts.hi), "frontera")
+
+
 def best_model_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per model label: fits, posts won on RMSE, and mean errors."""
     return model_wins(score_forecasts(spark, folder))

@@ -14,6 +14,7 @@ from monthline.columns import (
 )
 from monthline.operators import panel as P
 from monthline.operators import quality
+from monthline.operators.breaks import structural_breaks
 from monthline.operators.decompose import component_strengths, decompose
 from monthline.operators.series import (
     category_shares as shares_of, dimension_series, top_categories as top_of, top_series,
@@ -171,6 +172,12 @@ def post_series_stationarity(spark: SparkSession, folder: str, alpha: float = 0.
     return tests.select("frontera", "adf_stat", "adf_p", "kpss_stat", "kpss_p", "verdict", "status")
 
 
+def post_structural_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which a border post's level, trend or seasonal pattern breaks: one row per run between breaks."""
+    facts = load_facts(spark, folder)
+    return structural_breaks(dimension_series(facts.rows, "frontera", facts.lo, facts.hi), "frontera")
+
+
 def seasonality_ranking_posts(spark: SparkSession, folder: str, ratio: float = 0.7) -> DataFrame:
     """Border posts ranked by the seasonal strength of their visitor series."""
     from pyspark.sql import Window
