@@ -91,45 +91,23 @@ def null_profile(df: DataFrame) -> DataFrame:
 def duplicate_counts(df: DataFrame, key_sets: dict) -> DataFrame:
     """Surplus rows, affected rows and repeated keys for each named key set.
 
-    All key sets are counted in one shuffle with grouping sets; nulls compare
-    equal. surplus = rows - distinct keys; affected = rows of keys seen twice or
-    more; repeated = such keys.
+    Nulls compare equal. surplus = rows - distinct keys; affected = rows of keys seen twice
+    or more; repeated = such keys. A key set that is part of another is counted from the
+    other's groups, so no row is copied and the rows are shuffled once for both.
     """
-    names = list(key_sets)
-    all_cols = []
-    for cols in key_sets.values():
-        for c in cols:
-            if c not in all_cols:
-                all_cols.append(c)
-    marked = df.select(*all_cols)
-    sets = [[F.col(c) for c in key_sets[name]] for name in names]
-    grouped = marked.groupingSets(sets, *[F.col(c) for c in all_cols]).agg(
-        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")
-    )
-    # grouping_id() bit i (from the left) is 1 when column i is not in the set.
-    gid_of = {}
-    for name in names:
-        bits = 0
-        for i, c in enumerate(all_cols):
-            if c not in key_sets[name]:
-                bits |= 1 << (len(all_cols) - 1 - i)
-        gid_of[name] = bits
-    label = None
-    for name in names:
-        cond = F.col("gid") == F.lit(gid_of[name])
-        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
-    counted = grouped.select(label.alias("key_set"), "n").groupBy("key_set").agg(
-        F.sum(F.col("n") - 1).cast("long").alias("surplus_rows"),
-        F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).cast("long").alias("affected_rows"),
-        F.count_if(F.col("n") > 1).cast("long").alias("repeated_keys"),
-    )
-    spark = df.sparkSession
-    frame = spark.createDataFrame([(n,) for n in names], "key_set string")
-    return frame.join(counted, "key_set", "left").select(
-        "key_set",
-        *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c)
-          for c in ("surplus_rows", "affected_rows", "repeated_keys")],
-    )
+    groups, found = {}, None
+    for name, cols in sorted(key_sets.items(), key=lambda item: -len(item[1])):
+        wider = [groups[other] for other in groups if set(cols) <= set(key_sets[other])]
+        source = wider[-1] if wider else df.select(*cols, F.lit(1).alias("n"))
+        groups[name] = source.groupBy(*cols).agg(F.sum("n").alias("n"))
+        repeated = F.col("n") > 1
+        counted = groups[name].agg(
+            F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("surplus_rows"),
+            F.coalesce(F.sum(F.when(repeated, F.col("n"))), F.lit(0)).alias("affected_rows"),
+            F.count_if(repeated).alias("repeated_keys"),
+        ).select(F.lit(name).alias("key_set"), "surplus_rows", "affected_rows", "repeated_keys")
+        found = counted if found is None else found.unionByName(counted)
+    return found
 
 
 def duplicate_impact(df: DataFrame, key, measure: str = "viajero", year: str = "anio") -> DataFrame:

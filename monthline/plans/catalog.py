@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthline.operators import panel as P
-from monthline.plans.inputs import Facts, load_catalog, load_facts
+from monthline.plans.inputs import load_catalog, load_facts
 from monthline.session import fresh_path
 from monthline.sources.series_store import series_checks, stored_series, write_series
 from monthline.sources.tables import read_specs, write_table
@@ -151,8 +151,11 @@ def _total_spec(specs: DataFrame) -> DataFrame:
 def parts_within_total(spark: SparkSession, folder: str, tol: float = 1e-6) -> DataFrame:
     """Per catalog dimension: the group's total, its share of the visitor total, and
     whether its monthly sum never exceeds the total series."""
-    specs = read_specs(spark, folder)
-    panel = catalog(spark, folder)
+    return groups_within_total(catalog(spark, folder), read_specs(spark, folder), tol)
+
+
+def groups_within_total(panel: DataFrame, specs: DataFrame, tol: float = 1e-6) -> DataFrame:
+    """The check of parts_within_total over any panel of catalog series."""
     total_name = _total_spec(specs).select(KEY)
     total = panel.join(total_name, KEY, "left_semi").select(
         "period", F.col("value").alias("total_value"))
@@ -174,12 +177,11 @@ def parts_within_total(spark: SparkSession, folder: str, tol: float = 1e-6) -> D
         "never_above")
 
 
-def _fact_totals(facts: Facts) -> DataFrame:
+def _fact_totals(clean: DataFrame) -> DataFrame:
     """Visitor and all-type travellers over clean rows with a date (one row)."""
     from monthline.operators.series import is_visitor
 
-    rows = facts.rows.where(F.col("fecha").isNotNull())
-    return rows.agg(
+    return clean.where(F.col("fecha").isNotNull()).agg(
         F.coalesce(F.sum(F.when(is_visitor(), F.col("viajero"))), F.lit(0.0)).alias("visitor_total"),
         F.coalesce(F.sum("viajero"), F.lit(0.0)).alias("all_total"),
     )
@@ -189,13 +191,16 @@ def series_cross_check(spark: SparkSession, folder: str, tol: float = 1e-6) -> D
     """Each series' summary, share of the visitor total, whether it stays within the
     total month by month, and whether the total reconciles with the clean facts."""
     facts = load_facts(spark, folder)
-    specs = read_specs(spark, folder)
-    panel = load_catalog(spark, folder, facts)
+    return cross_checks(load_catalog(spark, folder, facts), read_specs(spark, folder), facts.rows, tol)
+
+
+def cross_checks(panel: DataFrame, specs: DataFrame, clean: DataFrame, tol: float = 1e-6) -> DataFrame:
+    """The checks of series_cross_check over any panel of catalog series and its clean rows."""
     total_name = _total_spec(specs).select(KEY)
     total = panel.join(total_name, KEY, "left_semi").select(
         "period", F.col("value").alias("total_value"))
     grand = total.agg(F.sum("total_value").alias("grand"))
-    fact = _fact_totals(facts).select("visitor_total")
+    fact = _fact_totals(clean).select("visitor_total")
     flags = specs.select(KEY, "visitor_only")
     joined = panel.join(total, "period", "left").join(flags, KEY, "left")
     per = joined.groupBy(KEY).agg(
@@ -236,7 +241,7 @@ def reconcile_series_totals(spark: SparkSession, folder: str) -> DataFrame:
     totals = specs.where(F.col("dimension").isNull()).select(KEY, "visitor_only")
     sums = panel.join(totals, KEY).groupBy(KEY).agg(
         F.sum("value").alias("left_value"), F.first("visitor_only").alias("visitor_only"))
-    fact = _fact_totals(facts)
+    fact = _fact_totals(facts.rows)
     both = sums.withColumn("__one", F.lit(1)).join(
         F.broadcast(fact.withColumn("__one", F.lit(1))), "__one").drop("__one")
     right = F.when(F.col("visitor_only"), F.col("visitor_total")).otherwise(F.col("all_total"))

@@ -95,30 +95,34 @@ def ingest_entry_sheets(spark: SparkSession, folder: str, out: str | None = None
     return spark.read.parquet(f"{out}/dated")
 
 
-def clean_entry_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def clean_entry_records(spark: SparkSession, folder: str, out: str | None = None,
+                        raw: DataFrame | None = None) -> DataFrame:
     """Strip and unify spellings, parse the measure, audit, and write the clean table.
 
-    The clean table is `<out>/rows`. Audits written beside it: null profile,
-    repeats (exact and by key), variant map, measure profile, sentinel audit and
-    the row-count check. Returns the clean table as written: one row per distinct
-    delivered row.
+    Returns the clean table as written, once: one row per distinct delivered row. With `out`
+    it is `<out>/rows`, built from `raw` or the delivered rows; otherwise the table that all
+    jobs over this folder share. Audits written beside it: null profile, repeats (exact and
+    by key), variant map, measure profile, sentinel audit and the row-count check.
     """
-    from monthline.plans.inputs import load_facts
-
-    out = out or fresh_path(spark, "clean_entry_records")
-    raw = read_entry_records(spark, folder)
-    facts = load_facts(spark, folder)
+    from monthline.plans.inputs import build_clean, load_facts
+
+    raw = read_entry_records(spark, folder) if raw is None else raw
+    if out is None:
+        out = fresh_path(spark, "clean_entry_records")
+        facts = load_facts(spark, folder)
+        clean, variants = facts.rows, facts.clean.variants
+        write_table(variants, f"{out}/variants")
+    else:
+        build_clean(raw, out)
+        clean, variants = spark.read.parquet(f"{out}/rows"), spark.read.parquet(f"{out}/variants")
     write_table(quality.null_profile(raw).coalesce(1), f"{out}/null_profile")
-    write_table(facts.rows, f"{out}/rows")
-    clean = spark.read.parquet(f"{out}/rows")
-    write_table(facts.clean.variants, f"{out}/variant_map")
-    write_table(duplicate_counts_of(raw, facts.clean.variants).coalesce(1), f"{out}/duplicates")
+    write_table(duplicate_counts_of(raw, variants).coalesce(1), f"{out}/duplicates")
     write_table(quality.measure_profile(clean).coalesce(1), f"{out}/measure_profile")
     write_table(quality.sentinel_audit(clean, SENTINELS).coalesce(1), f"{out}/sentinels")
     write_table(
         quality.duplicate_impact(clean, DECLARED_KEY).coalesce(1), f"{out}/repeated_keys")
-    distinct_rows = raw.select(*COPY_KEY).distinct().count()
-    kept = clean.count()
+    surplus = spark.read.parquet(f"{out}/duplicates").where("key_set = 'whole_row'").first()["surplus_rows"]
+    distinct_rows, kept = raw.count() - surplus, clean.count()
     write_table(spark.createDataFrame(
         [("rows_kept", float(distinct_rows), float(kept), distinct_rows == kept)],
         "check string, left_value double, right_value double, passed boolean",
@@ -190,13 +194,11 @@ def parse_measure_values(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("raw", parsed.alias("parsed"), parsed.isNotNull().alias("numeric"), "n_rows")
 
 
-def approx_distinct_spellings(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_spellings(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct stripped spellings per column.
 
-    A 2% relative standard deviation (4,096 registers) puts a 5% error 2.5
-    deviations out; below a few thousand distinct values the estimator's
-    small-range correction is far closer than that. Each task keeps one sketch
-    per column, so the cost does not grow with the rows.
+    A 1% relative standard deviation puts a 5% error five deviations out. Each task
+    keeps one sketch per column, so the cost does not grow with the rows.
     """
     raw = read_entry_records(spark, folder)
     one = raw.agg(*[

@@ -13,11 +13,14 @@ import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from monthline.columns import VISITOR_TYPES
-from monthline.session import shared_path
-from monthline.sources.tables import read_marker, write_marker
+from monthline.columns import ENTRY_COLUMNS
+from monthline.operators.series import calendar_bounds, catalog_series
+from monthline.plans.catalog import KEY, cross_checks, groups_within_total
+from monthline.plans.cleaning import clean_entry_records, ingest_entry_sheets
+from monthline.session import code_digest, files_fingerprint, shared_path
+from monthline.sources.series_store import series_checks, stored_series, write_series
+from monthline.sources.tables import read_marker, read_specs, table_path, write_marker, write_table
 
 log = logging.getLogger(__name__)
 
@@ -44,9 +47,6 @@ def default_work_dir(spark: SparkSession, folder: str) -> str:
     The name follows the input folder, the delivered files (names, sizes, times)
     and this library's code, so new deliveries or new code start a fresh run.
     """
-    from monthline.session import code_digest, files_fingerprint
-    from monthline.sources.tables import table_path
-
     files = files_fingerprint(spark, table_path(folder, "entry_records"))
     seed = f"{folder.rstrip('/')}|{files}|{code_digest()}"
     digest = hashlib.sha1(seed.encode("utf-8")).hexdigest()[:16]
@@ -54,58 +54,45 @@ def default_work_dir(spark: SparkSession, folder: str) -> str:
 
 
 def run_all_stages(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
-    """Ingest, clean, build and cross-check, resuming after a stop; returns the published series."""
-    from monthline.operators.series import catalog_series
-    from monthline.plans.catalog import KEY
-    from monthline.plans.cleaning import clean_entry_records, ingest_entry_sheets
-    from monthline.operators.series import calendar_bounds
-    from monthline.sources.series_store import series_checks, stored_series, write_series
-    from monthline.sources.tables import read_specs, write_table
+    """Ingest, clean, build and cross-check, resuming after a stop; returns the published series.
 
+    Each stage reads what the stage before it wrote. Series are published once every series is
+    complete, no part or group of parts exceeds the visitor total, and totals match the clean rows.
+    """
     root = work_dir or default_work_dir(spark, folder)
+    specs = read_specs(spark, folder)
+
+    ingested = _run_stage(spark, root, "ingest", lambda p: ingest_entry_sheets(spark, folder, p))
 
-    _run_stage(spark, root, "ingest", lambda p: ingest_entry_sheets(spark, folder, p))
-    clean_dir = _run_stage(spark, root, "clean", lambda p: clean_entry_records(spark, folder, p))
+    def clean(path):
+        clean_entry_records(spark, folder, path, spark.read.parquet(f"{ingested}/dated").select(*ENTRY_COLUMNS))
+
+    cleaned = _run_stage(spark, root, "clean", clean)
 
     def build(path):
-        clean = spark.read.parquet(f"{clean_dir}/rows")
-        lo, hi = calendar_bounds(clean)
-        panel = catalog_series(clean, read_specs(spark, folder), lo, hi)
-        write_series(panel, f"{path}/series")
-        write_table(series_checks(panel, lo, hi).coalesce(1), f"{path}/checks")
+        rows = spark.read.parquet(f"{cleaned}/rows")
+        lo, hi = calendar_bounds(rows)
+        write_series(catalog_series(rows, specs, lo, hi), f"{path}/series")
+        write_table(series_checks(stored_series(spark, f"{path}/series", KEY), lo, hi).coalesce(1), f"{path}/checks")
 
-    build_dir = _run_stage(spark, root, "build", build)
+    built = _run_stage(spark, root, "build", build)
 
     def cross_check(path):
-        checks = spark.read.parquet(f"{build_dir}/checks")
-        failed = checks.where(~F.col("passed")).select(KEY).collect()
-        clean = spark.read.parquet(f"{clean_dir}/rows")
-        staged = stored_series(spark, f"{build_dir}/series", KEY)
-        specs = read_specs(spark, folder)
-        totals = specs.where(F.col("dimension").isNull()).select(KEY, "visitor_only")
-        fact = clean.where(F.col("fecha").isNotNull()).agg(
-            F.coalesce(F.sum(F.when(F.col("tipo_viajero").isin(VISITOR_TYPES),
-                                    F.col("viajero"))), F.lit(0.0)).alias("v"),
-            F.coalesce(F.sum("viajero"), F.lit(0.0)).alias("a"),
-        ).collect()[0]
-        sums = staged.join(totals, KEY).groupBy(KEY, "visitor_only").agg(
-            F.sum("value").alias("s")).collect()
-        bad_totals = [r[KEY] for r in sums
-                      if abs(r["s"] - (fact["v"] if r["visitor_only"] else fact["a"])) >= 1]
-        report = spark.createDataFrame(
-            [("series_checks", len(failed), not failed),
-             ("totals_reconcile", len(bad_totals), not bad_totals)],
-            "check string, n_failed long, passed boolean")
-        write_table(report.coalesce(1), f"{path}/report")
-        if failed or bad_totals:
-            raise ChecksFailed(f"series checks failed: {[r[0] for r in failed]}, "
-                               f"totals off: {bad_totals}")
+        staged, rows = stored_series(spark, f"{built}/series", KEY), spark.read.parquet(f"{cleaned}/rows")
+        write_table(cross_checks(staged, specs, rows), f"{path}/series")
+        write_table(groups_within_total(staged, specs), f"{path}/groups")
+        series, groups = (spark.read.parquet(f"{path}/{part}") for part in ("series", "groups"))
+        failed = {
+            "incomplete": spark.read.parquet(f"{built}/checks").where("NOT passed").select(KEY),
+            "above the total": series.where("NOT within_total").select(KEY),
+            "groups above the total": groups.where("NOT never_above").select("dimension"),
+            "not matching the clean rows": series.where("NOT reconciled").select(KEY),
+        }
+        found = {reason: names for reason, rows in failed.items() if (names := sorted(r[0] for r in rows.collect()))}
+        if found:
+            raise ChecksFailed(f"series not published: {found}")
 
     _run_stage(spark, root, "cross_check", cross_check)
 
-    def publish(path):
-        staged = stored_series(spark, f"{build_dir}/series", KEY)
-        write_series(staged.select(KEY, "period", "value"), f"{path}/series")
-
-    published = _run_stage(spark, root, "publish", publish)
+    published = _run_stage(spark, root, "publish", lambda p: write_series(stored_series(spark, f"{built}/series", KEY), f"{p}/series"))
     return stored_series(spark, f"{published}/series", KEY)

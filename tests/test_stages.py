@@ -53,3 +53,15 @@ def test_failed_checks_publish_nothing(spark, scratch):
     assert not os.path.exists(os.path.join(work, "publish"))
     assert read_marker(spark, f"{work}/_done/build") is not None
     assert read_marker(spark, f"{work}/_done/cross_check") is None
+
+
+def test_a_part_above_the_total_blocks_publishing(spark, scratch):
+    folder = os.path.join(scratch, "tables")
+    # A correction of -3 leaves the March total at 3, below the 4 of one of its posts.
+    correction = entry_row(anio=2020, mes_cod=3, frontera="N", viajero="-3", source_file="a", source_row=98,
+                           delivered_at=dt.datetime(2020, 8, 1))
+    _tables(spark, folder, [("total", None, None, True), ("south", "frontera", "S", True)], extra=[correction])
+    work = os.path.join(scratch, "work")
+    with pytest.raises(stages.ChecksFailed, match="south"):
+        stages.run_all_stages(spark, folder, work)
+    assert not os.path.exists(os.path.join(work, "publish"))
