@@ -6,12 +6,16 @@ files hold one row per document in ascending id order: its coded ids, and the bi
 offset of every STRIDE-th id. From each offset a run of ids can be decoded by itself,
 so a reader decodes all runs of many documents side by side with one table lookup a step.
 
-Null and empty texts still have their end id. A corpus of one distinct id gets a 1-bit code.
+Null and empty texts still have their end id. Rows that repeat an id stand next to each
+other. A corpus of one distinct id gets a 1-bit code, and an empty table gives no rows.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -124,36 +128,64 @@ class Code:
         return out
 
 
-# Letters and digits before a mark below end a word for the tokenizer too, so words that
-# differ only in such a mark share their ids.
-_ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
-_MARK = np.isin(np.arange(256), [ord(c) for c in ".,;:!?"])
+# The tokenizer never joins a letter with a digit or a mark, nor a digit with anything, so texts
+# are cut there and the pieces worked out once each. An apostrophe stays with the letters after it.
+_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+_DIGIT = np.array([chr(b).isdigit() and b < 128 for b in range(256)])
+_MARK = np.arange(256) % 128 > 32
+_MARK &= (np.arange(256) < 127) & ~_LETTER & ~_DIGIT
+_CLOSING = np.isin(np.arange(256), [ord(c) for c in ".,;:!?"])
+_APOSTROPHE = np.arange(256) == ord("'")
+_LATIN = 0xC3  # first byte of the letters from A grave to y diaeresis, but for two signs among them
+_LATIN_LETTER = np.isin(np.arange(256), [b for b in range(0x80, 0xC0) if b not in (0x97, 0xB7)])
+_LOWER_LETTERS = re.compile("[a-zß-öø-ÿ]+")
+
+
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """Positions between two bytes at which the tokenizer's pieces never go on."""
+    before, after = data[:-1], data[1:]
+    latin = (before == _LATIN) & _LATIN_LETTER[after]  # at the letter's first byte
+    ends = _LETTER[before]
+    ends[1:] |= latin[:-1]
+    begins = _LETTER[after]
+    begins[:-1] |= latin[1:]
+    cut = ends & (_DIGIT[after] | _MARK[after])
+    cut |= _DIGIT[before] & (_DIGIT[after] | _MARK[after] | begins)
+    cut |= _MARK[before] & (_DIGIT[after] | (begins & ~_APOSTROPHE[before]))
+    return 1 + np.flatnonzero(cut)
 
 
 class WordEncoder:
-    """Ids of whole texts by a tokenizer that drops white space and folds case."""
+    """Ids of whole texts by a tokenizer that drops white space, folds case and cuts where letters end."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        # A run of lower-case letters is left as it is by normalising and splitting, so both are skipped for it.
+        steps = json.loads(definition)
+        bytes_only = [p for p in (steps["pre_tokenizer"] or {}).get("pretokenizers", []) if p["type"] == "ByteLevel"]
+        self._letters = Tokenizer.from_str(json.dumps(steps | {
+            "normalizer": None, "added_tokens": [], "pre_tokenizer": bytes_only[0]})) if bytes_only else self._tokenizer
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._spans = SpanTranslator(self._encode_distinct, self.dtype, max_kept=1_000_000)
 
     def _encode_distinct(self, spans: list[bytes]) -> list[bytes]:
-        texts = [s.decode("utf-8") for s in spans]
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
+        texts, kind = [s.decode("utf-8") for s in spans], self.dtype.char
+        plain = [_LOWER_LETTERS.fullmatch(t) is not None for t in texts]
+        found = [iter(tokenizer.encode_batch_fast([t for t, p in zip(texts, plain) if p == own], add_special_tokens=False))
+                 for tokenizer, own in ((self._tokenizer, False), (self._letters, True))]
+        return [array(kind, next(found[p]).ids).tobytes() for p in plain]
 
     def encode(self, block: TextBlock, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block with an end id after each, joined, and where each text's ids end."""
         starts, ends = block.word_spans
-        cut = 1 + np.flatnonzero(_ALNUM[block.data[:-1]] & _MARK[block.data[1:]])
+        fold = block.data.tobytes().find(b"<|") < 0  # names of special tokens stay whole and keep their case
+        cut = _cuts(block.data) if fold else 1 + np.flatnonzero((_LETTER | _DIGIT)[block.data[:-1]] & _CLOSING[block.data[1:]])
         edge = np.zeros((2, len(block.data) + 1), bool)
         edge[0, starts] = edge[1, ends] = edge[:, cut] = True
         starts, ends = np.flatnonzero(edge[0]), np.flatnonzero(edge[1])
-        fold = block.data.tobytes().find(b"<|") < 0  # names of special tokens keep their case
         _, first, which = np.unique(block.span_hashes(starts, ends, fold), return_index=True, return_inverse=True)
         keys = block.spans_as_bytes(starts[first], ends[first])
         ids, lengths = self._spans([k.lower() for k in keys] if fold else keys, which)
@@ -226,11 +258,9 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
                     ["id", "n_tokens", "payload", "checkpoints"])
 
     files = max(1, -(-encoded.count() // ROWS_PER_FILE))
-    bounds = encoded.stat.approxQuantile("id", [k / files for k in range(1, files)], 0.1 / files) if files > 1 else []
-    part = sum((F.when(F.col("id") > b, 1).otherwise(0) for b in sorted(set(bounds))), F.lit(0))
-    (encoded.mapInArrow(pack, f"id {kind}, n_tokens long, payload binary, checkpoints binary")
-     .withColumn("part", part).repartition(files, "part").sortWithinPartitions("part", "id")
-     .write.partitionBy("part").option("compression", "none").parquet(f"{path}/ids"))
+    (encoded.repartitionByRange(files, "id").sortWithinPartitions("id")
+     .mapInArrow(pack, f"id {kind}, n_tokens long, payload binary, checkpoints binary")
+     .withColumn("part", F.spark_partition_id()).write.option("compression", "none").parquet(f"{path}/ids"))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

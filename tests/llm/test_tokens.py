@@ -1,6 +1,7 @@
 """Token ids against the tokenizer libraries, and exact round trips through files and decoding."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -35,11 +36,16 @@ def test_white_space_before_a_word_is_cut_as_in_the_whole_text(documents, odd_ro
     assert found == {i: library.encode_ordinary(text or "") for i, text in rows}
 
 
-def test_token_files_hold_the_library_ids_in_id_order(spark, documents, odd_rows, scratch):
+def test_token_files_hold_the_library_ids_in_id_order(spark, documents, odd_rows, scratch, monkeypatch):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(file, encoding="utf-8") as f:
         definition = f.read()
     library, path = Tokenizer.from_file(file), f"{scratch}/tokens"
+    # Made-up texts with every kind of neighbour that a letter, digit, mark or apostrophe can have.
+    signs = ["a", "Z", "é", "À", "ß", "×", "7", "½", "'", "'s", "'LL", ".", "»", "-", "\u0301", "日", "<|", "|>", "e", " "]
+    rng = random.Random(13)
+    odd_rows = [*odd_rows, *((100 + i, "".join(rng.choices(signs[: 16 if i % 4 else 20], k=60))) for i in range(400))]
+    monkeypatch.setattr(token_files, "ROWS_PER_FILE", 100)
     token_files.write_token_files(documents(odd_rows[::-1]), path, definition, end_id=2)
     found = {r.doc_id: r for r in token_files.token_file_digests(spark, path).collect()}
     start = 0
@@ -48,6 +54,8 @@ def test_token_files_hold_the_library_ids_in_id_order(spark, documents, odd_rows
         assert (found[i].start, found[i].n_tokens) == (start, len(ids))
         assert found[i].ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
         start += len(ids)
+    token_files.write_token_files(documents([]), f"{scratch}/none", definition, end_id=2)
+    assert token_files.token_file_digests(spark, f"{scratch}/none").count() == 0
 
 
 @pytest.mark.parametrize("counts", [[5], [1, 1], [1, 2, 4, 8, 16, 32, 64, 128, 256], list(range(1, 200))])
