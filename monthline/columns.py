@@ -31,6 +31,9 @@ VISITOR_TYPES = ["Turista", "Excursionista"]
 # Misplaced or placeholder categories in geographic columns: (column, value).
 SENTINELS = [("pais", "Cruceristas"), ("region_dos", "Cruceristas"), ("region", "0")]
 
+# Where a source market lies, from near to far.
+AREA_COLUMNS = ["region", "region_dos", "regiones_omt", "mceo"]
+
 # Home market and cruise sentinel, left out of market rankings.
 HOME_MARKET = "Valdoria"
 CRUISE_SENTINEL = "Cruceristas"

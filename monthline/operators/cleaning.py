@@ -56,6 +56,36 @@ def spelling_counts(df: DataFrame, cols=CATEGORICAL) -> DataFrame:
     )
 
 
+def file_spellings(rows: DataFrame, cols=CATEGORICAL) -> DataFrame:
+    """(source_file, column_name, spelling, n_rows), nulls included.
+
+    Counts of files add up, so those of new files join the ones that were kept. A column
+    n_rows says how often a row counts.
+    """
+    weight = F.col("n_rows") if "n_rows" in rows.columns else F.lit(1)
+    stacked = rows.select("source_file", weight.alias("n_rows"), *cols).unpivot(["source_file", "n_rows"], list(cols), "column_name", "spelling")
+    return stacked.groupBy("source_file", "column_name", "spelling").agg(F.sum("n_rows").cast("long").alias("n_rows"))
+
+
+def distinct_file_spellings(raw: DataFrame, cols=CATEGORICAL) -> DataFrame:
+    """`file_spellings` of delivered rows, stripped, with copies of a row counted once.
+
+    Rows of one source file and row number are copies. Only that pair is shuffled to find the
+    repeated ones, and their surplus is taken off the counts of all rows.
+    """
+    pair = ["source_file", "source_row"]
+    surplus = stored(raw.groupBy(*pair).agg((1 - F.count(F.lit(1))).alias("n_rows")).where("n_rows < 0"))
+    rows = raw.select(*pair, *cols)
+    repeated = rows.join(surplus, pair).dropDuplicates(pair)
+    both = rows.withColumn("n_rows", F.lit(1).cast("long")).unionByName(repeated)
+    return file_spellings(strip_categoricals(both, cols), cols).where("n_rows > 0")
+
+
+def total_spellings(counts: DataFrame) -> DataFrame:
+    """(column_name, spelling, n_rows) over all files, without nulls."""
+    return counts.where("spelling IS NOT NULL").groupBy("column_name", "spelling").agg(F.sum("n_rows").alias("n_rows"))
+
+
 def keyed_spellings(counts: DataFrame) -> DataFrame:
     """Spelling counts with their comparison key (one UDF call per distinct spelling)."""
     return counts.withColumn("text_key", text_key(F.col("spelling")))

@@ -58,6 +58,40 @@ def forecasts_from(y: np.ndarray, origins: list[int], horizon: int = SEASON) ->
     return np.maximum(out, 0)
 
 
+def coming_months(y: np.ndarray, horizon: int = SEASON) -> np.ndarray:
+    """Forecasts [series, step] after the last month of the rows of y.
+
+    Series of less than two years repeat their last year, and shorter ones their mean.
+    """
+    n = y.shape[1]
+    last_year = y[:, n - SEASON + np.arange(horizon) % SEASON] if n >= SEASON else np.repeat(y.mean(1)[:, None], horizon, 1)
+    if n < 2 * SEASON:
+        return np.maximum(last_year, 0)
+    found = forecasts_from(y, [n - 1], horizon)[:, 0]
+    return np.where(np.isfinite(found), found, np.maximum(last_year, 0))
+
+
+def forecast_next(panel: DataFrame, keys: list[str], horizon: int = SEASON) -> DataFrame:
+    """(keys..., period, predicted, year_before) for the months after the calendar of gap-free series."""
+    arrays = value_arrays(panel, keys)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch["values"].value_lengths().to_numpy()
+            for n in np.unique(lengths):
+                same = batch.filter(pa.array(lengths == n))
+                for first in range(0, len(same), SERIES_AT_ONCE):
+                    part = same.slice(first, SERIES_AT_ONCE)
+                    found = coming_months(part["values"].flatten().to_numpy().reshape(len(part), n), horizon)
+                    yield part.append_column("predicted", pa.array(list(found), pa.list_(pa.float64())))
+
+    schema = T.StructType(arrays.schema.fields + [T.StructField("predicted", T.ArrayType(T.DoubleType()))])
+    at = F.size("values") + F.col("step")
+    return arrays.mapInArrow(run, schema).select(*keys, "start", "values", F.posexplode("predicted").alias("step", "predicted")).select(
+        *keys, F.add_months("start", at).alias("period"), "predicted",
+        F.when(at >= SEASON, F.get("values", F.greatest(at - SEASON, F.lit(0)))).alias("year_before"))
+
+
 def backtest(panel: DataFrame, key: str, shortest: int = 60, horizon: int = SEASON) -> DataFrame:
     """Forecasts of the months after every December with at least `shortest` months up to it.
 

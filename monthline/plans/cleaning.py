@@ -21,8 +21,8 @@ from monthline.functions.measure import parse_measure
 from monthline.functions.text import strip_text
 from monthline.operators import quality
 from monthline.operators.cleaning import (
-    cardinality_report, prepare_records, spelling_counts, spelling_keys, strip_categoricals,
-    stripped_spellings, unify_variants, variant_map,
+    cardinality_report, distinct_file_spellings, spelling_keys, strip_categoricals, stripped_spellings,
+    total_spellings, unify_variants, variant_map,
 )
 from monthline.operators.lookup import stored
 from monthline.session import fresh_path
@@ -176,13 +176,13 @@ def category_text_keys(spark: SparkSession, folder: str) -> DataFrame:
 def category_variant_map(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-canonical spelling of each column, its canonical spelling and rows."""
     raw = read_entry_records(spark, folder)
-    return variant_map(spelling_counts(prepare_records(raw.distinct())))
+    return variant_map(total_spellings(distinct_file_spellings(raw)))
 
 
 def category_cardinality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct spellings per column before and after unifying, and rows changed."""
     raw = read_entry_records(spark, folder)
-    counts = stored(spelling_counts(prepare_records(raw.distinct())))
+    counts = stored(total_spellings(distinct_file_spellings(raw)))
     return cardinality_report(counts, variant_map(counts))
 
 

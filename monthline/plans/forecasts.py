@@ -11,7 +11,7 @@ from monthline.operators.evaluate import error_diagnosis, forecast_errors, model
 from monthline.operators.lookup import stored
 from monthline.operators.sarima import sarima_forecasts
 from monthline.operators.series import dimension_series, monthly_sums, visitor_rows
-from monthline.operators.smoothing import backtest
+from monthline.operators.smoothing import backtest, forecast_next
 from monthline.plans.inputs import Facts, load_catalog, load_facts
 from monthline.sources.tables import read_table
 
@@ -91,6 +91,22 @@ def rolling_origin_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return backtest(dimension_series(facts.rows, "frontera", facts.lo, facts.hi), "frontera")
 
 
+def coherent_visitor_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """The coming twelve months' visitors by border post, mode of entry and in total.
+
+    Posts are forecast one by one and summed, so every mode and the country are exactly the sum
+    of their parts.
+    """
+    facts = load_facts(spark, folder)
+    posts = forecast_next(dimension_series(facts.rows, ["via", "frontera"], facts.lo, facts.hi), ["via", "frontera"])
+    none = F.lit(None).cast("string")
+    levels = F.array(*[F.struct(F.lit(name).alias("level"), via.alias("via"), post.alias("frontera")) for name, via, post in (
+        ("total", none, none), ("via", F.col("via"), none), ("post", F.col("via"), F.col("frontera")))])
+    return (posts.select(F.explode(levels).alias("part"), "period", "predicted", "year_before")
+            .groupBy("part.level", "part.via", "part.frontera", "period")
+            .agg(F.sum("predicted").alias("predicted"), F.sum("year_before").alias("year_before")))
+
+
 def best_model_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per model label: fits, posts won on RMSE, and mean errors."""
     return model_wins(score_forecasts(spark, folder))

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthline.columns import (
-    CRUISE_SENTINEL, DECLARED_KEY, HOME_MARKET, SENTINELS, VISITOR_TYPES,
+    AREA_COLUMNS, CRUISE_SENTINEL, DECLARED_KEY, HOME_MARKET, SENTINELS, VISITOR_TYPES,
 )
 from monthline.operators import panel as P
 from monthline.operators import quality
 from monthline.operators.breaks import structural_breaks
 from monthline.operators.decompose import component_strengths, decompose
+from monthline.operators.lookup import stored
+from monthline.operators.profiles import profile_groups, seasonal_profiles
 from monthline.operators.series import (
     category_shares as shares_of, dimension_series, top_categories as top_of, top_series,
     visitor_rows,
@@ -191,6 +193,34 @@ def seasonality_ranking_posts(spark: SparkSession, folder: str, ratio: float = 0
         F.row_number().over(order).cast("int").alias("rank"))
 
 
+def seasonal_profile_groups(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    """Border posts grouped by the shape of their visitor year, to plan together for posts that peak together."""
+    facts = load_facts(spark, folder)
+    return profile_groups(seasonal_profiles(dimension_series(facts.rows, "frontera", facts.lo, facts.hi), "frontera"), k)
+
+
+def market_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """One reference row per source market: its areas by majority, and how many rows lack or contradict them.
+
+    Rows are counted once by market and areas; everything else works on those counts.
+    """
+    rows = load_facts(spark, folder).rows.where(F.col("pais") != CRUISE_SENTINEL)
+    counts = stored(rows.groupBy("pais", *AREA_COLUMNS).agg(
+        F.count(F.lit(1)).alias("n"), F.min("fecha").alias("first"), F.max("fecha").alias("last")))
+    valid = {c: F.when(~F.col(c).isin("", "0", CRUISE_SENTINEL), F.col(c)) for c in AREA_COLUMNS}
+    votes = (counts.withColumns(valid).unpivot(["pais", "n"], AREA_COLUMNS, "area", "value").where("value IS NOT NULL")
+             .groupBy("pais", "area", "value").agg(F.sum("n").alias("n")))
+    chosen = votes.groupBy("pais").agg(*[
+        F.min(F.when(F.col("area") == c, F.struct(-F.col("n"), "value")))["value"].alias(f"own_{c}") for c in AREA_COLUMNS])
+    lacks = F.exists(F.array(*[v.isNull() for v in valid.values()]), lambda x: x)
+    differs = F.exists(F.array(*[F.coalesce(v != F.col(f"own_{c}"), F.lit(False)) for c, v in valid.items()]), lambda x: x)
+    return counts.join(chosen, "pais", "left").groupBy("pais").agg(
+        *[F.first(f"own_{c}").alias(c) for c in AREA_COLUMNS], F.sum("n").alias("n_rows"),
+        F.coalesce(F.sum(F.when(lacks, F.col("n"))), F.lit(0)).alias("n_gaps"),
+        F.coalesce(F.sum(F.when(differs, F.col("n"))), F.lit(0)).alias("n_conflicts"),
+        F.min("first").alias("first_month"), F.max("last").alias("last_month"))
+
+
 def late_delivery_profile(spark: SparkSession, folder: str, threshold_days: int = 60) -> DataFrame:
     """Per reporting month: rows, files and how late they arrived."""
     from monthline.sources.tables import read_entry_records

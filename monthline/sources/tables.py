@@ -127,6 +127,12 @@ def latest_marker(spark: SparkSession, folder: str):
     return read_marker(spark, f"{folder}/{names[-1]}") if names else None
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote itself."""
+    fs, target, _ = _fs(spark, path)
+    fs.delete(target, True)
+
+
 def first_row(df: DataFrame):
     """The single row of a one-row aggregate."""
     return df.limit(1).collect()[0]
@@ -135,5 +141,5 @@ def first_row(df: DataFrame):
 __all__ = [
     "table_path", "read_table", "read_entry_records", "read_manifest", "read_specs",
     "read_csv", "write_table", "write_marker", "read_marker", "latest_marker",
-    "first_row",
+    "remove_folder", "first_row",
 ]
