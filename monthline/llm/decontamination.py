@@ -18,12 +18,14 @@ Case is ignored. Null, empty and blank texts or items match nothing; repeated ro
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthline.llm.tables import written
 from monthline.llm.text import TextBlock, mix, ragged_positions, utf8_blocks
 from monthline.sources.tables import read_table
 
@@ -36,6 +38,7 @@ K1, B = 1.2, 0.75
 ITEM_BLOCK = 8
 COMMON_SHARE = 0.05
 INDEX_BYTES = 4 << 20
+BOUND_CELLS = 4 << 20
 _RUN_FACTORS = np.random.default_rng(5).integers(1, 1 << 63, RUN, dtype=np.uint64) | np.uint64(1)
 
 
@@ -45,10 +48,26 @@ def word_runs(words: np.ndarray, length: int = RUN) -> np.ndarray:
     return mix(sum(words[k : k + n] * _RUN_FACTORS[k] for k in range(length))) if n > 0 else np.zeros(0, np.uint64)
 
 
+@dataclass
+class Statistics:
+    """Number and mean length of all items, and the number of items that hold each of some words."""
+
+    items: int
+    mean_length: float
+    words: np.ndarray
+    holders: np.ndarray
+
+    def holders_of(self, words: np.ndarray) -> np.ndarray:
+        return self.holders[np.searchsorted(self.words, words)]
+
+
 class ItemIndex:
-    """Inverted index of benchmark items, addressed by word hashes."""
+    """Inverted index of benchmark items, addressed by word hashes.
 
-    def __init__(self, ids: list[int], texts: list[str | None]):
+    The items may be a part of the benchmark; its statistics are those of the whole.
+    """
+
+    def __init__(self, ids: list[int], texts: list[str | None], whole: Statistics):
         self.ids, self.words = [], []
         for block in utf8_blocks(pa.array(texts, pa.string()), lower=True):
             for i in range(len(block)):
@@ -63,28 +82,27 @@ class ItemIndex:
         tf = np.concatenate([c[1] for c in counts] or [np.zeros(0)])
         order = np.lexsort((item, term))
         self.item, tf = item[order], tf[order]
-        self.terms, df = np.unique(term[order], return_counts=True)
-        idf = np.repeat(np.log1p((len(counts) - df + 0.5) / (df + 0.5)), df)
-        self.impact = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[self.item] / max(1.0, lengths.mean() if len(counts) else 1)))
+        self.terms, held = np.unique(term[order], return_counts=True)
+        df = whole.holders_of(self.terms)
+        idf = np.repeat(np.log1p((whole.items - df + 0.5) / (df + 0.5)), held)
+        self.impact = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[self.item] / max(1.0, whole.mean_length)))
         own = np.bincount(self.item, self.impact, len(counts))
         # Of an item longer than a step only a part is sure to lie in one passage.
         self.needed = SCORE_SHARE * own * np.minimum(1, STEP / np.maximum(lengths, 1))
         # Scores count as shares of what an item needs, so one threshold holds for all items.
         self.share = self.impact / self.needed[self.item]
-        self.term = np.repeat(np.arange(len(df)), df)
+        self.term = np.repeat(np.arange(len(held)), held)
         self.by_block = np.argsort(self.item // ITEM_BLOCK, kind="stable")
         self.block_start = np.searchsorted(self.item[self.by_block] // ITEM_BLOCK, np.arange(len(self.ids) // ITEM_BLOCK + 2))
         self._postings: dict[int, dict[int, tuple[list[tuple[int, float]], float]]] = {}
-        self._bound_blocks(df)
+        self._bound_blocks(np.repeat(df > max(2, COMMON_SHARE * whole.items), held))
 
-    def _bound_blocks(self, df: np.ndarray) -> None:
+    def _bound_blocks(self, is_common: np.ndarray) -> None:
         """Highest share of each word in each block of items.
 
         Words that many items have are counted in full for every passage.
         """
         blocks = -(-len(self.ids) // ITEM_BLOCK)
-        common = df > max(2, COMMON_SHARE * len(self.ids))
-        is_common = np.repeat(common, df)
         always = np.bincount(self.item[is_common], self.share[is_common], len(self.ids))
         self.always = np.array([always[b * ITEM_BLOCK : (b + 1) * ITEM_BLOCK].max() for b in range(blocks)])
         term = self.term[~is_common]
@@ -92,7 +110,7 @@ class ItemIndex:
         keys, first = np.unique(key, return_index=True)
         self.block_share = np.maximum.reduceat(self.share[~is_common], first) if len(keys) else np.zeros(0)
         self.block = keys % max(1, blocks)
-        self.block_first = np.searchsorted(keys // max(1, blocks), np.arange(len(df) + 2))
+        self.block_first = np.searchsorted(keys // max(1, blocks), np.arange(len(self.terms) + 2))
 
     def term_numbers(self, words: np.ndarray) -> np.ndarray:
         """Number of each word's term; the number of terms for words that no item has."""
@@ -150,30 +168,37 @@ class ItemIndex:
         cut = max(1, 2 * len(own) // 3)
         return float(covered[:cut].mean()), float(covered[cut:].mean()) if cut < len(own) else 1.0
 
+    def _promising(self, terms: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(passage, item block) wherever the block's highest shares reach the threshold.
+
+        Passages are taken some at a time, so memory doesn't grow with a text.
+        """
+        blocks = len(self.always)
+        at_once = max(1, BOUND_CELLS // max(1, blocks))
+        for low in range(0, len(begins) if blocks else 0, at_once):
+            high = min(len(begins), low + at_once)
+            passage = np.repeat(np.arange(high - low), ends[low:high] - begins[low:high])
+            own = terms[ragged_positions(begins[low:high], ends[low:high] - begins[low:high])]
+            spread = self.block_first[own + 1] - self.block_first[own]
+            entry = ragged_positions(self.block_first[own], spread)
+            cell = np.repeat(passage, spread) * blocks + self.block[entry]
+            bounds = np.tile(self.always, high - low) + np.bincount(cell, self.block_share[entry], (high - low) * blocks)
+            for found in np.flatnonzero(bounds >= 1 - 1e-9).tolist():
+                yield low + found // blocks, found % blocks
+
     def matches(self, block: TextBlock) -> Iterator[tuple[int, int, float, float]]:
         """(text number, item id, question overlap, answer overlap) of every leak in a block."""
         words, first = block.word_hashes, block.word_offsets
         terms = self.term_numbers(words)
         passages = np.maximum(1, -(-(np.diff(first) - STEP) // STEP))
-        passage_first = np.cumsum(passages) - passages
-        spread = self.block_first[terms + 1] - self.block_first[terms]
-        word = np.repeat(np.arange(len(words)), spread)
-        entry = ragged_positions(self.block_first[terms], spread)
-        text = np.searchsorted(first, word, side="right") - 1
-        step = (word - first[text]) // STEP
-        blocks = len(self.always)
-        bounds = np.tile(self.always, int(passages.sum()))
-        for nth in (step, step - 1):  # the two passages that a word lies in
-            inside = (nth >= 0) & (nth < passages[text])
-            cell = (passage_first[text] + nth)[inside] * blocks + self.block[entry[inside]]
-            bounds += np.bincount(cell, self.block_share[entry[inside]], len(bounds))
+        text = np.repeat(np.arange(len(passages)), passages)
+        begins = first[text] + STEP * ragged_positions(np.zeros(len(passages), np.int64), passages)
+        ends = np.minimum(begins + PASSAGE_WORDS, first[text + 1])
         seen: set[tuple[int, int]] = set()
         runs: tuple[int, np.ndarray] = (-1, words[:0])
-        for cell in np.flatnonzero(bounds >= 1 - 1e-9).tolist():
-            p, item_block = divmod(cell, blocks)
-            t = int(np.searchsorted(passage_first, p, side="right")) - 1
-            begin = first[t] + STEP * (p - passage_first[t])
-            own = np.unique(terms[begin : min(begin + PASSAGE_WORDS, first[t + 1])])
+        for p, item_block in self._promising(terms, begins, ends):
+            t = int(text[p])
+            own = np.unique(terms[begins[p] : ends[p]])
             for item in self.search(own[own < len(self.terms)], item_block):
                 if (t, item) not in seen:
                     seen.add((t, item))
@@ -185,22 +210,41 @@ class ItemIndex:
                         yield t, self.ids[item], question, answer
 
 
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of words of every item that has any, and its distinct words."""
+    for batch in batches:
+        for block in utf8_blocks(batch.column(1), lower=True):
+            first, parts = block.word_offsets, batch.column(0).slice(block.first, len(block)).to_pylist()
+            rows = [{"part": part, "length": int(end - begin), "words": np.unique(block.word_hashes[begin:end]).view(np.int64)}
+                    for part, begin, end in zip(parts, first[:-1].tolist(), first[1:].tolist()) if end > begin]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema({"part": pa.int64(), "length": pa.int64(), "words": pa.list_(pa.int64())}))
+
+
 def leaked_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                 item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
+                 item_column: str = "item_id", item_text_column: str = "text", index_bytes: int = INDEX_BYTES) -> DataFrame:
     """Rows (id, item_id, question_overlap, answer_overlap) of every item found in a document.
 
-    Items are indexed in parts of about INDEX_BYTES of text; each part is sent to all tasks
-    and every document is queried against it.
+    Items are indexed in parts of about index_bytes of text; each part is sent to all tasks
+    and every document is queried against it. Scores use the word counts of all items, so the
+    parts don't change what is found.
     """
     spark = docs.sparkSession
     tests = items.select(F.col(item_column).cast("long").alias("item"), F.col(item_text_column).alias("text")).where("text IS NOT NULL")
-    size = tests.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    parts = size // INDEX_BYTES + 1
+    parts = tests.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] // index_bytes + 1
+    tests = tests.withColumn("part", F.pmod(F.xxhash64("item", "text"), F.lit(parts)))
+    item_words = written(tests.select("part", "text").mapInArrow(_item_words, "part long, length long, words array<long>"), "item_words")
+    size = item_words.agg(F.count("*").alias("items"), F.coalesce(F.avg("length"), F.lit(1.0)).alias("mean_length")).first()
+    holders = written(item_words.select("part", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count("*").alias("holders"), F.collect_set("part").alias("parts")), "item_word_counts")
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     found = None
     for part in range(parts):
-        own = tests.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).orderBy("item").toArrow()
-        shared = spark.sparkContext.broadcast((own.column(0).to_pylist(), own.column(1).to_pylist()))
+        own = tests.where(F.col("part") == part).orderBy("item").toArrow()
+        counts = holders.where(F.array_contains("parts", F.lit(part).cast("long"))).select("word", "holders").toArrow()
+        words = counts.column(0).to_numpy().view(np.uint64)
+        order = np.argsort(words)
+        whole = Statistics(size["items"], size["mean_length"], words[order], counts.column(1).to_numpy()[order])
+        shared = spark.sparkContext.broadcast((own.column(0).to_pylist(), own.column(1).to_pylist(), whole))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = ItemIndex(*shared.value)

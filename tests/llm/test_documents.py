@@ -6,9 +6,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from monthline.llm import decontamination, language_id, language_model, near_duplicates, sharding, toxicity
+from monthline.llm.text import utf8_blocks
 
 # Made-up word lists; the insults stand for toxic wording in these tests.
 ENGLISH = "the river town house slowly carried every morning across winter market people garden bridge letter".split()
@@ -55,6 +57,57 @@ def test_leaks_are_found_inside_long_texts_and_clean_texts_stay(spark, documents
     assert decontamination.leaked_items(documents(rows), bench.limit(0)).count() == 0
 
 
+def test_leaks_do_not_depend_on_the_parts_of_the_index(spark, documents):
+    rng = np.random.default_rng(9)
+    word = lambda: f"w{int(rng.zipf(1.3)) % 3000}"
+    items = [" ".join(word() for _ in range(rng.integers(6, 60))) for _ in range(200)] + ["", None, twice := "a b c d e f g h", twice]
+    texts = []
+    for i in range(120):
+        copy = (items[i] or "").split()
+        if i % 3 == 0:
+            copy[len(copy) // 2] = "changed"
+        texts.append(" ".join([*(word() for _ in range(rng.integers(0, 400))), *copy, *(word() for _ in range(80))]))
+    tests = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = documents([(i, t) for i, t in enumerate(texts)] + [(900, twice), (901, None)])
+    found = {size: sorted(tuple(r) for r in decontamination.leaked_items(docs, tests, index_bytes=size).collect()) for size in (1 << 22, 4000)}
+    assert found[1 << 22] == found[4000]
+    assert {(r[0], r[1]) for r in found[4000]} >= {(i, i) for i in range(120) if i % 3} | {(900, 202), (900, 203)}
+
+
+def test_retrieval_equals_exhaustive_scores(monkeypatch):
+    monkeypatch.setattr(decontamination, "BOUND_CELLS", 64)
+    rng = np.random.default_rng(2)
+    items = [" ".join(f"w{x}" for x in rng.zipf(1.4, rng.integers(3, 90)) % 500) for _ in range(60)]
+    texts = [" ".join(f"w{x}" for x in rng.zipf(1.4, 700) % 500), "", *items[:20]]
+    words = [i.split() for i in items]
+    holders = {w: sum(w in i for i in words) for i in words for w in i}
+    block = next(iter(utf8_blocks(pa.array(items), lower=True)))
+    names = dict(zip(block.word_hashes.tolist(), [w for i in words for w in i]))
+    hashes = np.array(sorted(names), np.uint64)
+    mean = sum(map(len, words)) / len(words)
+    index = decontamination.ItemIndex(list(range(60)), items, decontamination.Statistics(
+        60, mean, hashes, np.array([holders[names[h]] for h in hashes.tolist()])))
+
+    def score(item, present):
+        parts = 0.0
+        for w in set(item) & present:
+            tf, idf = item.count(w), np.log1p((60 - holders[w] + 0.5) / (holders[w] + 0.5))
+            parts += idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(item) / mean))
+        return parts
+
+    for block in utf8_blocks(pa.array(texts), lower=True):
+        terms, first = index.term_numbers(block.word_hashes), block.word_offsets
+        for t, text in enumerate(texts):
+            tokens = text.split()
+            for at in range(0, max(1, len(tokens) - 64), 64):
+                own = np.unique(terms[first[t] + at : min(first[t] + at + 128, first[t + 1])])
+                found = {i for b in range(8) for i in index.search(own[own < len(index.terms)], b)}
+                margin = [score(i, set(tokens[at : at + 128])) / (0.6 * score(i, set(i)) * min(1, 64 / len(i))) for i in words]
+                assert {i for i, m in enumerate(margin) if m > 1 + 1e-6} <= found <= {i for i, m in enumerate(margin) if m > 1 - 1e-6}
+                begins, ends = np.array([first[t] + at]), np.array([min(first[t] + at + 128, first[t + 1])])
+                assert {i // 8 for i in found} <= {b for _, b in index._promising(terms, begins, ends)}
+
+
 def test_toxic_segments(documents, odd_rows):
     rng = random.Random(6)
     rows = [(i, prose(rng, ENGLISH, 80) + f" {' '.join(rng.sample(INSULTS, 2))} " * (i % 4 == 0) + prose(rng, ENGLISH, 30)) for i in range(800)]
