@@ -17,9 +17,10 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +28,11 @@ from pyspark.sql import functions as F
 
 from monthline.sources.tables import read_table
 
+# A quote opens a value only after an equals sign; elsewhere it is part of a name or value.
+_ATTRIBUTES = r"""(?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')?+)*+"""
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|iframe|textarea|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(script|style|title|iframe|textarea)\b" + _ATTRIBUTES + r">.*?(?:</\1\b[^>]*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*)(" + _ATTRIBUTES + ")>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 # Elements that stay inside a line of text, and elements without an end tag.
@@ -42,140 +45,191 @@ _ENDS |= {t: ("p",) for t in "article aside blockquote div dl fieldset footer fo
 _TAG_SCORES = {"article": 5.0, "main": 4.0, "nav": -9.0, "footer": -9.0, "aside": -9.0, "form": -9.0, "menu": -9.0,
                "button": -9.0, "dialog": -9.0, "header": -6.0, "head": -20.0, "address": -3.0, "label": -5.0}
 _BAD_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|adverts?|advertisement|advertorial|banner|bottom-?bar|breadcrumbs?|comments?|comment-?list|consent|cookies?|copyright|discuss\w*|disqus"
-    r"|footer|gdpr|header|legal|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo\w*|recommend\w*"
-    r"|related|replies|respond|responses|search|share|sharing|sidebar|sign-?up|skip|social|sponsor\w*|subscribe|tags|toolbar|top-?bar|widgets?|alert|complementary|contentinfo|reader-?comments)(?![a-z])", re.I)
+    r"(?<![a-z])(?:ads?|adverts?|advertisement|advertorial|banner|bottom-?bar|breadcrumbs?|comments?|comment-?list|consent|cookies?|copyright|disqus"
+    r"|footer|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|pager|pagination|popup|promo\w*"
+    r"|replies|sidebar|sign-?up|sponsor\w*|subscribe|toolbar|top-?bar|widgets?|complementary|contentinfo|reader-?comments)(?![a-z])", re.I)
+# Words that also name subjects: a "share-price" is no row of share buttons. They count in names
+# that say nothing else.
+_AMBIGUOUS = frozenset("alert discuss discussion header legal notice notices recommended related respond response responses search share sharing skip social tags".split())
+_STRUCTURE = frozenset("area articles bar block bottom box button buttons container content form group icons inner item items left link links list main "
+                       "page panel posts right row section site top wrap wrapper".split())
 _GOOD_NAMES = re.compile(r"(?<![a-z])(?:article|content|entry|main|post|story|body|text)(?![a-z])", re.I)
 _NAME_SCORES = (-9.0, 2.5)
+# Elements whose content isn't shown as text.
+_HIDDEN = frozenset("noscript template svg select".split())
 
 
-@dataclass
+@lru_cache(4096)
+def name_score(attributes: str) -> float:
+    """Evidence in an element's class, id and role."""
+    names = " ".join(_NAMES.findall(attributes))
+    if not names:
+        return 0.0
+    for name in re.findall(r"[^\s\"']+", names.lower()):
+        parts = set(re.split("[-_]+", name))
+        if _BAD_NAMES.search(name) or parts & _AMBIGUOUS and parts <= _AMBIGUOUS | _STRUCTURE:
+            return _NAME_SCORES[0]
+    return _NAME_SCORES[1] if _GOOD_NAMES.search(names) else 0.0
+
+
+@dataclass(eq=False, slots=True)
+class Element:
+    """A block-level element with what its names and those around it say."""
+
+    name: str
+    outer: Element | None
+    depth: int
+    markup: float
+
+
+@dataclass(slots=True)
 class Block:
-    """Text between two block-level tags, with the elements around it."""
+    """Text between two block-level tags, in its innermost block-level element."""
 
     text: str
-    path: tuple[int, ...]  # numbers of the open elements, outermost first
-    markup: float  # summed scores of those elements
+    inside: Element
     linked: int  # characters inside links
 
     @property
     def score(self) -> float:
         """Evidence for content (positive) or boilerplate."""
         length = len(self.text)
-        return self.markup + min(length, 300) / 100 - 4 * self.linked / length + 0.1
+        return self.inside.markup + min(length, 300) / 100 - 4 * self.linked / length + 0.1
 
 
 def blocks(page: str) -> list[Block]:
     found: list[Block] = []
-    open_: list[tuple[str, int, float]] = []
+    page_element = Element("", None, 0, 0.0)
+    open_ = [page_element]
+    names: Counter[str] = Counter()
     parts: list[str] = []
-    number = links = linked = at = 0
+    linked = at = 0
+    link = 0  # number of elements open where a link began
+    hidden = ""
 
     def finish() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            outer = [e for e in open_ if e[0] not in _INLINE]
-            found.append(Block(text, tuple(e[1] for e in outer), sum(e[2] for e in outer), min(linked, len(text))))
+            found.append(Block(text, open_[-1], min(linked, len(text))))
         parts.clear()
         linked = 0
 
     def close(count: int) -> None:
-        nonlocal links
-        for name, _, _ in open_[count:]:
-            links -= name == "a"
+        nonlocal link
+        names.subtract(e.name for e in open_[count:])
         del open_[count:]
+        if link > count:
+            link = 0
 
-    for tag in _MARKUP.finditer(page):
-        if tag.start() > at:
+    # Nothing after the last ">" can be a tag.
+    for tag in _MARKUP.finditer(page, 0, page.rfind(">") + 1):
+        if tag.start() > at and not hidden:
             parts.append(page[at : tag.start()])
-            linked += (tag.start() - at) * (links > 0)
+            linked += (tag.start() - at) * (link > 0)
         at = tag.end()
         if tag[3] is None:
             continue
-        name = tag[3].lower()
-        if name not in _INLINE:
-            finish()
-        elif name in ("br", "img"):
-            parts.append(" ")
-        if tag[2]:
-            for i in range(len(open_) - 1, -1, -1):
-                if open_[i][0] == name:
-                    close(i)
-                    break
-                if name in _INLINE and open_[i][0] not in _INLINE:
-                    break
+        name, ends, attributes = tag[3].lower(), bool(tag[2]), tag[4]
+        if hidden:
+            # Page elements end a drawing that isn't closed.
+            if hidden == "svg" and (names[name] > 0 if ends else "p" in _ENDS.get(name, ())):
+                hidden = ""
+            else:
+                hidden = "" if ends and name == hidden else hidden
+                continue
+        if name in _HIDDEN:
+            hidden = "" if ends or name == "svg" and attributes.endswith("/") else name
+            continue
+        if name in _INLINE:
+            if name == "a":
+                link = 0 if ends and link == len(open_) else link if ends else len(open_)
+            elif name in ("br", "img"):
+                parts.append(" ")
+            continue
+        finish()
+        if ends:
+            if names[name] > 0:
+                close(next(i for i in range(len(open_) - 1, 0, -1) if open_[i].name == name))
             continue
         if name in _VOID:
             continue
-        ends = _ENDS.get(name, ())
-        for i in range(len(open_) - 1, -1, -1):
-            if open_[i][0] in ends:
+        for i in range(len(open_) - 1, 0, -1):
+            if open_[i].name in _ENDS.get(name, ()):
                 close(i)
                 break
-            if open_[i][0] not in _INLINE and open_[i][0] not in ("p", "td", "th"):
+            if open_[i].name not in ("p", "td", "th"):
                 break
-        score = _TAG_SCORES.get(name, 0.0)
-        if tag[4] and name not in ("html", "body") and name not in _INLINE:
-            names = " ".join(_NAMES.findall(tag[4]))
-            if names and _BAD_NAMES.search(names):
-                score += _NAME_SCORES[0]
-            elif names and _GOOD_NAMES.search(names):
-                score += _NAME_SCORES[1]
-        number += 1
-        open_.append((name, number, score))
-        links += name == "a"
-    parts.append(page[at:])
+        score = _TAG_SCORES.get(name, 0.0) + (name_score(attributes) if attributes and name not in ("html", "body") else 0.0)
+        open_.append(Element(name, open_[-1], len(open_), open_[-1].markup + score))
+        names[name] += 1
+    if not hidden:
+        parts.append(page[at:])
     finish()
     return found
 
 
+def _steps_between(a: Element, b: Element) -> int:
+    """Number of elements that hold one of the two but not both."""
+    steps = 0
+    while a is not b:
+        if a.depth >= b.depth:
+            a = a.outer
+        else:
+            b = b.outer
+        steps += 1
+    return steps
+
+
 def smoothness(found: list[Block]) -> list[dict[int, float]]:
     """Edge capacities between following blocks and between neighbours in one container."""
     edges: list[dict[int, float]] = [{} for _ in found]
-    latest: dict[tuple[int, ...], int] = {}
+    latest: dict[int, int] = {}
     for i, block in enumerate(found):
-        near = {latest.get(block.path[:-1])} | ({i - 1} if i else set())
-        for j in near - {None}:
-            other = found[j].path
-            shared = 0
-            for a, b in zip(block.path, other):
-                if a != b:
-                    break
-                shared += 1
-            edges[i][j] = edges[j][i] = edges[i].get(j, 0.0) + 2 / (1 + len(block.path) + len(other) - 2 * shared)
-        latest[block.path[:-1]] = i
+        container = id(block.inside.outer)
+        for j in {latest.get(container, i - 1), i - 1} - {-1}:
+            edges[i][j] = edges[j][i] = edges[i].get(j, 0.0) + 2 / (1 + _steps_between(block.inside, found[j].inside))
+        latest[container] = i
     return edges
 
 
 def content_side(scores: list[float], edges: list[dict[int, float]]) -> list[bool]:
-    """Which nodes stay with the content when the cheapest cut is made (shortest augmenting paths)."""
+    """Which nodes stay with the content when the cheapest cut is made.
+
+    Each node with supply sends it along shortest paths to nodes with demand. Once a search
+    finds none, no flow can leave the nodes it reached any more: they are the content side, and
+    later searches pass them over. So a long page costs little more for each of its blocks.
+    """
     supply = [max(0.0, s) for s in scores]
     demand = [max(0.0, -s) for s in scores]
     left = [dict(e) for e in edges]
-    while True:
-        came: dict[int, int] = {i: -1 for i, s in enumerate(supply) if s > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
-            i = queue.popleft()
-            for j, capacity in left[i].items():
-                if capacity > 1e-9 and j not in came:
-                    came[j] = i
-                    if demand[j] > 1e-9:
-                        end = j
-                        break
-                    queue.append(j)
-        if end is None:
-            return [i in came for i in range(len(scores))]
-        path = [end]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        flow = min([demand[end], supply[path[-1]], *(left[b][a] for a, b in zip(path, path[1:]))])
-        demand[end] -= flow
-        supply[path[-1]] -= flow
-        for a, b in zip(path, path[1:]):
-            left[b][a] -= flow
-            left[a][b] += flow
+    content = [False] * len(scores)
+    for source in range(len(scores)):
+        while supply[source] > 1e-9 and not content[source]:
+            came, queue, end = {source: -1}, deque([source]), None
+            while queue and end is None:
+                i = queue.popleft()
+                for j, capacity in left[i].items():
+                    if capacity > 1e-9 and j not in came and not content[j]:
+                        came[j] = i
+                        if demand[j] > 1e-9:
+                            end = j
+                            break
+                        queue.append(j)
+            if end is None:
+                for i in came:
+                    content[i] = True
+                break
+            path = [end]
+            while came[path[-1]] >= 0:
+                path.append(came[path[-1]])
+            flow = min([demand[end], supply[source], *(left[b][a] for a, b in zip(path, path[1:]))])
+            demand[end] -= flow
+            supply[source] -= flow
+            for a, b in zip(path, path[1:]):
+                left[b][a] -= flow
+                left[a][b] += flow
+    return content
 
 
 def main_text(page: str | None) -> str:

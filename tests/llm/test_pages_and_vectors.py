@@ -1,4 +1,7 @@
+import time
+
 import numpy as np
+import pytest
 
 from monthline.llm import page_text, vector_search
 
@@ -15,6 +18,28 @@ def test_main_text():
     assert page_text.main_text(None) == page_text.main_text("") == page_text.main_text("<nav>only menus</nav>") == ""
 
 
+@pytest.mark.parametrize("markup", [
+    '<svg class="i"/>', "<!-->", "<!--->", "<svg><path d='M0'>", '<p class="x"">', "<img alt=don't>", "<select><option>no</select>", "<noscript><p>no</noscript>"])
+def test_odd_markup_loses_no_text_and_stays_out_of_it(markup):
+    page = f"<article><p>Text before the odd markup.</p>{markup}<p>Text after it, which must stay.</p></article>"
+    assert page_text.main_text(page) == "Text before the odd markup.\nText after it, which must stay."
+
+
+def test_names_of_subjects_are_no_boilerplate():
+    page = "<div class='{}'><p>The price of a share rose by a tenth in a single day.</p></div>"
+    assert page_text.main_text(page.format("share-price")) and page_text.main_text(page.format("legal-history"))
+    assert not page_text.main_text(page.format("share-buttons")) and not page_text.main_text(page.format("site_header"))
+
+
+@pytest.mark.parametrize("block", [
+    "<p>Some words of an article.</p>", "<nav>menu</nav><p>Some words of an article.</p>", "<div>Some words of an article.", "<b>Some words</i><p>of an article.",
+    "<div><p>Some words of an article.</x></div><aside>no</aside>", "<a =' <svg", "<td>one"])
+def test_long_pages_take_time_in_proportion(block):
+    began = time.process_time()
+    page_text.main_text(block * 50_000)
+    assert time.process_time() - began < 20
+
+
 def test_cut_is_the_cheapest():
     rng = np.random.default_rng(3)
     for _ in range(20):
