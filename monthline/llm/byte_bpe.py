@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,38 +61,45 @@ SELECT place >> 32 AS piece, list(token::INTEGER ORDER BY place) AS ids
 FROM state WHERE done GROUP BY 1 ORDER BY 1
 """
 
-# For long pieces, such as one letter repeated thousands of times, one pair a step takes
-# too many steps. `whole` marks a merged token that no longer token it begins or ends ranks
-# before: then all occurrences of its pair may be contracted at once, every second one
-# where they overlap.
+# In long pieces one pair a step takes too many steps. A pair is contracted early where nothing
+# can touch its two tokens before its turn: left_reach and right_reach say how far the tokens go
+# that rank before it and begin or end with one of the two, and no pair within them ranks before
+# it. `whole` marks a merged token that no longer token it begins or ends ranks before; for others
+# the reach is the longest token's. Of a whole token's pair that ranks lowest in the piece all
+# occurrences are contracted, every second one where they overlap. A query takes $steps steps,
+# as its result holds the rows of each.
 CONTRACT_LONG = """
-WITH RECURSIVE state(piece, pos, token, done) AS (
-  SELECT piece, pos, token, false FROM start
+WITH RECURSIVE state(piece, pos, token, step, done) AS (
+  SELECT piece, pos, token, 0, false FROM start
   UNION ALL
   (WITH pairs AS (
-     SELECT piece, pos, token, lead(token) OVER side AS right_token
-     FROM state WHERE NOT done WINDOW side AS (PARTITION BY piece ORDER BY pos)),
+     SELECT piece, pos, token, step, lead(token) OVER side AS right_token
+     FROM state WHERE NOT done AND step < $steps WINDOW side AS (PARTITION BY piece ORDER BY pos)),
    ranked AS (
-     SELECT p.piece, p.pos, p.token, m.merged, m.whole,
-            min(m.merged) OVER (PARTITION BY p.piece) AS lowest
+     SELECT p.piece, p.pos, p.token, p.step, m.merged, m.whole, min(m.merged) OVER (PARTITION BY p.piece) AS lowest,
+            CASE WHEN m.whole THEN m.left_reach ELSE $longest END AS reach_before, CASE WHEN m.whole THEN m.right_reach ELSE 2 * $longest END AS reach_after
      FROM pairs p LEFT JOIN merges m ON m.left_token = p.token AND m.right_token = p.right_token),
    numbered AS (
-     SELECT *, merged IS NOT NULL AND merged = lowest AS hit, row_number() OVER side AS nth
+     SELECT *, merged IS NOT NULL AND merged = lowest AS hit, row_number() OVER side AS nth,
+            min(merged) OVER (PARTITION BY piece ORDER BY pos RANGE BETWEEN coalesce(reach_before, 1) PRECEDING AND 1 PRECEDING) AS before,
+            min(merged) OVER (PARTITION BY piece ORDER BY pos RANGE BETWEEN 1 FOLLOWING AND coalesce(reach_after, 1) FOLLOWING) AS after
      FROM ranked WINDOW side AS (PARTITION BY piece ORDER BY pos)),
    runs AS (
      SELECT *, max(CASE WHEN NOT hit THEN nth ELSE 0 END) OVER side AS run_start,
             min(CASE WHEN hit THEN nth END) OVER (PARTITION BY piece) AS leftmost
      FROM numbered WINDOW side AS (PARTITION BY piece ORDER BY pos)),
    chosen AS (
-     SELECT *, hit AND (nth = leftmost OR whole AND (nth - run_start) % 2 = 1) AS contract FROM runs),
+     SELECT *, hit AND (nth = leftmost OR whole AND (nth - run_start) % 2 = 1)
+               OR merged IS NOT NULL AND coalesce(before > merged, true) AND coalesce(after >= merged, true) AS contract FROM runs),
    kept AS (
      SELECT *, lag(contract) OVER side AS swallowed
      FROM chosen WINDOW side AS (PARTITION BY piece ORDER BY pos))
-   SELECT piece, pos, CASE WHEN contract THEN merged ELSE token END, lowest IS NULL
+   SELECT piece, pos, CASE WHEN contract THEN merged ELSE token END, step + 1, lowest IS NULL
    FROM kept WHERE NOT coalesce(swallowed, false))
 )
-SELECT piece, list(token ORDER BY pos) AS ids FROM state WHERE done GROUP BY piece ORDER BY piece
+SELECT piece, pos, token, done FROM state WHERE done OR step = $steps ORDER BY piece, pos
 """
+STEP_ROWS = 1_500_000
 
 JOIN_BYTES = """
 SELECT run, unhex(string_agg(hex, '' ORDER BY pos)) AS bytes
@@ -106,21 +114,22 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def merge_rows(ranks: dict[bytes, int]) -> pa.Table:
-    """Every pair of tokens whose joined bytes are a token, with that token's rank."""
+    """Every pair of tokens whose joined bytes are a token, with that token's rank and how far earlier ones reach."""
     rows, earliest = [], {}
-    for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-            if left is not None and right is not None:
-                rows.append((left, right, rank))
-                for part in (left, right):
-                    earliest[part] = min(rank, earliest.get(part, rank))
-    left, right, merged = (list(x) for x in zip(*rows)) if rows else ([], [], [])
-    return pa.table({
-        "left_token": pa.array(left, pa.int32()), "right_token": pa.array(right, pa.int32()),
-        "merged": pa.array(merged, pa.int32()),
-        "whole": pa.array([earliest.get(m, m + 1) > m for m in merged], pa.bool_()),
-    })
+    before: dict[int, int] = {}  # longest token so far that goes before a token in a pair, and after it
+    after: dict[int, int] = {}
+    for token, rank in sorted(ranks.items(), key=lambda t: t[1]):
+        pairs = [(left, right, cut) for cut in range(1, len(token))
+                 if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None]
+        for left, right, cut in pairs:
+            before[right] = max(before.get(right, 1), cut)
+            after[left] = max(after.get(left, 1), len(token) - cut)
+            for part in (left, right):
+                earliest[part] = min(rank, earliest.get(part, rank))
+        rows += [(left, right, rank, before.get(left, 1), len(token) + after.get(right, 1)) for left, right, _ in pairs]
+    columns = [pa.array(x, pa.int32()) for x in (zip(*rows) if rows else [[]] * 5)]
+    whole = pa.array([earliest.get(row[2], row[2] + 1) > row[2] for row in rows], pa.bool_())
+    return pa.table([*columns, whole], ["left_token", "right_token", "merged", "left_reach", "right_reach", "whole"])
 
 
 class Codec:
@@ -145,10 +154,10 @@ class Codec:
         return pa.table({"token": pa.array(list(self._ranks.values()), pa.int32()),
                          "hex": pa.array([t.hex() for t in self._ranks])})
 
-    def _query(self, name: str, rows: pa.Table, sql: str) -> pa.Table:
+    def _query(self, name: str, rows: pa.Table, sql: str, **values: int) -> pa.Table:
         self._db.register(name, rows)
         try:
-            return self._db.sql(sql).to_arrow_table()
+            return self._db.sql(sql, params=values).to_arrow_table()
         finally:
             self._db.unregister(name)
 
@@ -163,25 +172,37 @@ class Codec:
 
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         ids = [self._tokens.get(p, b"") for p in pieces]
-        for sql, wanted in ((CONTRACT, range(2, LONG_PIECE)), (CONTRACT_LONG, range(LONG_PIECE, 1 << 32))):
+        for contract, wanted in ((self._contract, range(2, LONG_PIECE)), (self._contract_long, range(LONG_PIECE, 1 << 32))):
             open_ = [i for i, p in enumerate(pieces) if not ids[i] and len(p) in wanted]
-            for i, found in zip(open_, self._contract(sql, [pieces[i] for i in open_])):
+            for i, found in zip(open_, contract([pieces[i] for i in open_]) if open_ else ()):
                 ids[i] = found
         return ids
 
-    def _contract(self, sql: str, pieces: list[bytes]) -> list[bytes]:
-        if not pieces:
-            return []
+    def _byte_rows(self, pieces: list[bytes]) -> pa.Table:
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         data = np.frombuffer(b"".join(pieces), np.uint8)
         piece = np.repeat(np.arange(len(pieces), dtype=np.int32), lengths)
         pos = ragged_positions(np.zeros(len(pieces), np.int64), lengths)
-        rows = pa.table({"piece": piece, "pos": pos, "token": self._byte_ids[data]})
-        ids = self._query("start", rows, sql).column("ids").combine_chunks()
+        return pa.table({"piece": piece, "pos": pos, "token": self._byte_ids[data]})
+
+    def _contract(self, pieces: list[bytes]) -> list[bytes]:
+        ids = self._query("start", self._byte_rows(pieces), CONTRACT).column("ids").combine_chunks()
         edges = ids.offsets.to_numpy() * 4
         flat = ids.values.to_numpy()[: edges[-1] // 4].astype("<u4").tobytes()
         return [flat[a:b] for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
 
+    def _contract_long(self, pieces: list[bytes]) -> list[bytes]:
+        rows, found = self._byte_rows(pieces), [b""] * len(pieces)
+        while len(rows):
+            steps = max(1, STEP_ROWS // len(rows))
+            rows = self._query("start", rows, CONTRACT_LONG, steps=steps, longest=max(map(len, self._ranks)))
+            ended = rows.filter(rows["done"])
+            piece, token = ended["piece"].to_numpy(), ended["token"].to_numpy().astype("<u4")
+            for part in np.split(np.arange(len(piece)), np.flatnonzero(np.diff(piece)) + 1) if len(piece) else ():
+                found[piece[part[0]]] = token[part].tobytes()
+            rows = rows.filter(pa.compute.invert(rows["done"])).select(["piece", "pos", "token"])
+        return found
+
     def _decode_distinct(self, runs: list[bytes]) -> list[bytes]:
         lengths = np.fromiter(map(len, runs), np.int64, len(runs)) // 4
         ids = np.frombuffer(b"".join(runs), "<u4").astype(np.int32)

@@ -76,3 +76,14 @@ def test_coded_sequences_decode_to_themselves():
     code = token_files.Code(symbols, token_files.code_lengths(counts))
     data, ends, offsets, _ = code.encode(ids, np.cumsum(lengths))
     assert (code.decode(data, np.concatenate([[0], ends[:-1]]), lengths, offsets) == ids).all()
+
+
+def test_long_unbroken_pieces_equal_tiktoken():
+    ranks = byte_bpe.multilingual_ranks()
+    library = tiktoken.Encoding("ranks", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(6)
+    texts = ["".join(rng.choices(letters, k=n)) for letters in ("abcdefghijklmnopqrstuvwxyz", "ab", ["inter", "nation", "al", "e"], ["é", "ß", "n"])
+             for n in (100, 101, 700)]
+    texts += ["a" * 777, "".join(rng.choices("etaoinshrdlu", k=20_000))]
+    found = byte_bpe.Codec(ranks)._encode_pieces([t.encode() for t in texts])
+    assert [np.frombuffer(f, "<u4").tolist() for f in found] == [library.encode_ordinary(t) for t in texts]
