@@ -154,10 +154,10 @@ class Codec:
         return pa.table({"token": pa.array(list(self._ranks.values()), pa.int32()),
                          "hex": pa.array([t.hex() for t in self._ranks])})
 
-    def _query(self, name: str, rows: pa.Table, sql: str, **values: int) -> pa.Table:
+    def _query(self, name: str, rows: pa.Table, sql: str) -> pa.Table:
         self._db.register(name, rows)
         try:
-            return self._db.sql(sql, params=values).to_arrow_table()
+            return self._db.sql(sql).to_arrow_table()
         finally:
             self._db.unregister(name)
 
@@ -194,8 +194,8 @@ class Codec:
     def _contract_long(self, pieces: list[bytes]) -> list[bytes]:
         rows, found = self._byte_rows(pieces), [b""] * len(pieces)
         while len(rows):
-            steps = max(1, STEP_ROWS // len(rows))
-            rows = self._query("start", rows, CONTRACT_LONG, steps=steps, longest=max(map(len, self._ranks)))
+            steps = str(max(1, STEP_ROWS // len(rows)))
+            rows = self._query("start", rows, CONTRACT_LONG.replace("$steps", steps).replace("$longest", str(max(map(len, self._ranks)))))
             ended = rows.filter(rows["done"])
             piece, token = ended["piece"].to_numpy(), ended["token"].to_numpy().astype("<u4")
             for part in np.split(np.arange(len(piece)), np.flatnonzero(np.diff(piece)) + 1) if len(piece) else ():
