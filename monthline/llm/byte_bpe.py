@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import duckdb
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -200,7 +200,7 @@ class Codec:
             piece, token = ended["piece"].to_numpy(), ended["token"].to_numpy().astype("<u4")
             for part in np.split(np.arange(len(piece)), np.flatnonzero(np.diff(piece)) + 1) if len(piece) else ():
                 found[piece[part[0]]] = token[part].tobytes()
-            rows = rows.filter(pa.compute.invert(rows["done"])).select(["piece", "pos", "token"])
+            rows = rows.filter(pc.invert(rows["done"])).select(["piece", "pos", "token"])
         return found
 
     def _decode_distinct(self, runs: list[bytes]) -> list[bytes]:
