@@ -1,24 +1,22 @@
 """Log-probabilities of texts from a log-bilinear language model.
 
-Tokens are words (A-Z folded to a-z) and one end per text. The most frequent tokens are
-symbols of their own; all other words share TAIL_SYMBOLS symbols by how they begin. A
-token is predicted from the two before it in two steps: its symbol, then the word within
-the symbol. Each context token's vector goes through a matrix of its position, and the
-sum is compared with every symbol's output vector. This part is trained by
-noise-contrastive estimation on all training texts, each task on its own part, and the
-tasks' parameters are averaged.
-
-Every word seen LEAST_COUNT times or more also has vectors of its own. The words of a
-tail symbol are the leaves of a binary tree: a leaf's vector is added to its symbol's where
-the word is context, and the vectors of the nodes above it decide, left or right, for the
-word as target. So a word costs as many steps as its tree is deep, and a text chunk needs
-only the nodes above its own words. Each chunk trains the vectors of its words; they are
-averaged by a shuffle and brought back to the chunks, never gathered in one place.
-
-Rarer words have their share of the symbol's counts, less a discount that is kept for
-words never seen. Scores are normalised over all words.
-
-Null, empty and blank texts have their end alone. Repeated rows are scored each.
+Tokens are words (A-Z folded to a-z) and one end per text. A token is predicted from the
+two before it in two steps: its symbol, then the word within the symbol. The most frequent
+tokens are symbols of their own. Every other word seen more than once belongs to one of
+2**CLASS_BITS classes of words that keep like company: each word has a random sign per bit,
+and a word's class says for which bits the texts it stands in lie above the average. Words seen once stand for those never seen and share the last symbol with them.
+
+Each context symbol's vector goes through a matrix of its position, and the sum is compared
+with every symbol's output vector. All of it is trained by noise-contrastive estimation on
+all training texts, each task on its own part, and the tasks' parameters are averaged.
+As contexts are pairs of symbols, one table holds the normaliser of every context, and
+the probabilities of all words and of one word never seen sum to one.
+
+What grows with the corpus, the words with their counts and classes, stays in tables and
+reaches a chunk of texts by joins; the symbols' parameters have a fixed size.
+
+Null, empty and blank texts have their end alone. Repeated rows are scored each. An empty
+table gives no rows.
 """
 
 from __future__ import annotations
@@ -28,55 +26,65 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthline.llm.tables import written
-from monthline.llm.text import mix, ragged_positions, utf8_blocks
+from monthline.llm.text import mix, utf8_blocks
 from monthline.sources.tables import read_table
 
-FREQUENT_SYMBOLS = 384
-TAIL_SYMBOLS = 128
-SYMBOLS = FREQUENT_SYMBOLS + TAIL_SYMBOLS
-WIDTH = 16
+FREQUENT_SYMBOLS = 511
+CLASS_BITS = 9
+RARE = FREQUENT_SYMBOLS + (1 << CLASS_BITS)  # the symbol of words seen once or never
+SYMBOLS = RARE + 1
+WIDTH = 32
 NOISE = 64
 BATCH = 2048
 RATE = 0.05
 ROUNDS = 2
-DISCOUNT = 0.75
-LEAST_COUNT = 5
-WORD_RATE = 0.2
-START = 0.2
-HEAP_BITS = 40  # a tree node is its symbol's number, then its place in the tree: 1 is the root, 2k and 2k + 1 are below k
+UNSEEN_SHARE = 0.6  # of the last symbol's probability, for words never seen
 CHUNK_TOKENS = 3_000_000
 END = 0  # the end of a text, in place of a word's hash
 
 
+def company_bits(stream: np.ndarray, lengths: np.ndarray, learned: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """For each word the bits that say on which side of the average the words of its texts lie.
+
+    A text's place is the mean sign of its words, a word's the mean place of its tokens.
+    """
+    signs, text = mix(words.astype(np.uint64)), np.repeat(np.arange(len(lengths)), lengths)
+    own, text_of_own = stream[learned], text[learned]
+    seen = np.bincount(own, minlength=len(words))
+    bits = np.zeros(len(words), np.int64)
+    for bit in range(CLASS_BITS):
+        sign = (signs >> np.uint64(bit) & np.uint64(1)) * 2.0 - 1
+        places = np.bincount(text, sign[stream], len(lengths)) / lengths
+        sums = np.bincount(own, places[text_of_own], len(words))
+        bits |= (sums > seen * (sums.sum() / max(len(own), 1))).astype(np.int64) << bit
+    return bits
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of texts (id, learn, text) as one row per chunk: vocabulary, counts and token stream."""
+    """Rows of texts (id, learn, text) as one row per chunk: vocabulary, counts, company bits and token stream."""
     ids, learn, lengths, words, streams = [], [], [], [], []
     tokens = known = 0
 
     def chunk() -> pa.RecordBatch:
-        shapes = np.concatenate([w[1] for w in words])
-        vocabulary, first, which = np.unique(np.concatenate([w[0] for w in words]), return_index=True, return_inverse=True)
+        vocabulary, which = np.unique(np.concatenate(words), return_inverse=True)
         stream = which[np.concatenate(streams)].astype(np.int32)
         n = np.concatenate(lengths)
-        seen = np.bincount(stream[np.repeat(np.concatenate(learn), n)], minlength=len(vocabulary))
+        learned = np.repeat(np.concatenate(learn), n)
+        seen = np.bincount(stream[learned], minlength=len(vocabulary))
         arrays = {"ids": np.concatenate(ids), "learned": np.concatenate(learn), "lengths": n, "words": vocabulary.view(np.int64),
-                  "shapes": shapes[first], "counts": seen}
+                  "counts": seen, "bits": company_bits(stream, n, learned, vocabulary)}
         columns = {k: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v.astype(np.int64))) for k, v in arrays.items()}
         return pa.RecordBatch.from_pydict(columns | {"stream": pa.array([stream.tobytes()])})
 
     for batch in batches:
         for block in utf8_blocks(batch.column(2)):
-            starts, ends = block.word_spans
-            second = np.where(ends - starts > 1, block.data[np.minimum(starts + 1, max(0, len(block.data) - 1))] if len(starts) else 0, 0)
-            shape = ((block.data[starts] | 32).astype(np.int64) * 31 + second * 7) % TAIL_SYMBOLS
-            stops = block.word_offsets[1:]
-            hashes = np.insert(np.maximum(block.word_hashes, np.uint64(1)), stops, np.uint64(END))
-            own, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-            words.append((own, np.insert(shape, stops, 0)[first]))
+            hashes = np.insert(np.maximum(block.word_hashes, np.uint64(1)), block.word_offsets[1:], np.uint64(END))
+            own, which = np.unique(hashes, return_inverse=True)
+            words.append(own)
             streams.append(which + known)
             known += len(own)
             tokens += len(hashes)
@@ -105,28 +113,28 @@ class Model:
     @classmethod
     def start(cls, shares: np.ndarray) -> Model:
         rng = np.random.default_rng(16)
-        return cls(rng.normal(0, 0.3, (SYMBOLS, WIDTH)), np.stack([np.eye(WIDTH) * 0.5] * 2),
-                   rng.normal(0, 0.1, (SYMBOLS, WIDTH)), np.log(shares))
+        return cls.from_flat(np.concatenate([rng.normal(0, 0.3, SYMBOLS * WIDTH), *[np.eye(WIDTH).ravel() * 0.5] * 2,
+                                             rng.normal(0, 0.1, SYMBOLS * WIDTH), np.log(shares)]))
 
     def flat(self) -> np.ndarray:
-        return np.concatenate([x.ravel() for x in (self.inputs, self.positions, self.outputs, self.bias)])
+        return np.concatenate([x.ravel() for x in (self.inputs, self.positions, self.outputs, self.bias)]).astype(float)
 
     @classmethod
     def from_flat(cls, values: np.ndarray) -> Model:
         shapes = [(SYMBOLS, WIDTH), (2, WIDTH, WIDTH), (SYMBOLS, WIDTH), (SYMBOLS,)]
         cuts = np.cumsum([int(np.prod(s)) for s in shapes])[:-1]
-        return cls(*(x.reshape(s).copy() for x, s in zip(np.split(values, cuts), shapes)))
+        return cls(*(x.reshape(s).astype(np.float32) for x, s in zip(np.split(values, cuts), shapes)))
 
     def learn(self, contexts: np.ndarray, targets: np.ndarray, shares: np.ndarray, rng: np.random.Generator) -> None:
         """One pass of noise-contrastive steps; the noise of a batch is shared by its tokens."""
-        log_noise = np.log(NOISE * shares)
+        log_noise = np.log(NOISE * shares).astype(np.float32)
         for at in range(0, len(targets), BATCH):
             context, target = contexts[:, at : at + BATCH], targets[at : at + BATCH]
             noise = rng.choice(SYMBOLS, NOISE, p=shares)
             read = [self.inputs[c] for c in context]
             guess = sum(r @ m for r, m in zip(read, self.positions))
             true = np.einsum("ij,ij->i", guess, self.outputs[target]) + self.bias[target] - log_noise[target]
-            false = (guess @ self.outputs[noise].T + self.bias[noise] - log_noise[noise]).astype(np.float32)
+            false = guess @ self.outputs[noise].T + (self.bias[noise] - log_noise[noise])
             up = 1 / (1 + np.exp(np.clip(true, -30, 30)))
             down = 1 / (1 + np.exp(-np.clip(false, -30, 30)))
             pull = up[:, None] * self.outputs[target] - down @ self.outputs[noise]
@@ -137,149 +145,76 @@ class Model:
 
     def _move(self, name: str, gradient: np.ndarray) -> None:
         """A step whose size falls with the squares of a parameter's gradients so far."""
-        self.squares[name] = self.squares.get(name, 1e-6) + gradient ** 2
-        setattr(self, name, getattr(self, name) + RATE * gradient / np.sqrt(self.squares[name]))
-
-    def symbol_scores(self, guess: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Log-probability of each symbol after its context, normalised over all symbols."""
-        scores = guess @ self.outputs.T.astype(np.float32) + self.bias.astype(np.float32)
-        top = scores.max(axis=1)
-        return scores[np.arange(len(scores)), symbols] - top - np.log(np.exp(scores - top[:, None]).sum(axis=1))
-
-
-class WordTrees:
-    """The leaves of a chunk's words and all tree nodes above them, with a vector each.
-
-    leaves: each vocabulary word's leaf, or 0 for words without vectors.
-    """
-
-    def __init__(self, leaves: np.ndarray, counts: np.ndarray):
-        own = np.flatnonzero(leaves)
-        heap = leaves[own] & (1 << HEAP_BITS) - 1
-        depth = np.frexp(heap.astype(float))[1].astype(np.int64) - 1
-        word, up = np.repeat(np.arange(len(own)), depth), ragged_positions(np.ones(len(own), np.int64), depth)
-        above = leaves[own][word] - heap[word] + (heap[word] >> up)
-        self.keys, at = np.unique(np.concatenate([leaves[own], above]), return_inverse=True)
-        self.leaf = np.full(len(leaves), -1)
-        self.leaf[own] = at[: len(own)]
-        self.node, self.right = at[len(own) :], (heap[word] >> (up - 1) & 1).astype(np.float32)
-        self.depth = np.zeros(len(leaves), np.int64)
-        self.depth[own] = depth
-        self.first = np.cumsum(self.depth) - self.depth
-        seen = counts[own].astype(float)
-        to_right = np.bincount(self.node, seen[word] * self.right, len(self.keys))
-        self.counts = np.stack([np.bincount(at, np.concatenate([seen, seen[word]]), len(self.keys)) - to_right, to_right])
-        # A leaf starts from the same small random vector in every chunk, a node from zero.
-        self.vectors = np.zeros((len(self.keys), WIDTH), np.float32)
-        leaf = self.leaf[own]
-        noise = mix(self.keys[leaf].astype(np.uint64)[:, None] * np.uint64(WIDTH) + np.arange(WIDTH, dtype=np.uint64))
-        self.vectors[leaf] = (noise / 2.0 ** 64 - 0.5) * START
-        self.squares = np.full(self.vectors.shape, 1e-6, np.float32)
-
-    def bias(self) -> np.ndarray:
-        """Log-odds of going right by the counts alone."""
-        return np.clip(np.log(self.counts[1] + 1e-9) - np.log(self.counts[0] + 1e-9), -30, 30).astype(np.float32)
-
-    def read(self, model: Model, symbols: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """What each context, a pair of tokens, says about the next token."""
-        guess = np.zeros((symbols.shape[1], WIDTH), np.float32)
-        for symbol, word, position in zip(symbols, words, model.positions):
-            read, leaf = model.inputs[symbol].astype(np.float32), self.leaf[word]
-            read[leaf >= 0] += self.vectors[leaf[leaf >= 0]]
-            guess += read @ position.astype(np.float32)
-        return guess
-
-    def steps(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(token number, step) of every decision on the way to each token's leaf."""
-        depth = self.depth[words]
-        return np.repeat(np.arange(len(words)), depth), ragged_positions(self.first[words], depth)
-
-    def token_scores(self, model: Model, chunk: Chunk) -> np.ndarray:
-        """Log-probability of each token's symbol and, where its word has a leaf, of that leaf in its tree."""
-        found, bias = np.empty(len(chunk.stream)), self.bias()
-        for at in range(0, len(found), BATCH):
-            part = slice(at, at + BATCH)
-            words, contexts = chunk.stream[part], chunk.contexts[:, part]
-            guess = self.read(model, chunk.word_symbols[contexts], contexts)
-            token, step = self.steps(words)
-            node = self.node[step]
-            z = np.einsum("ij,ij->i", guess[token], self.vectors[node]) + bias[node]
-            missed = np.bincount(token, np.logaddexp(0, np.where(self.right[step] > 0, -z, z)), len(words))
-            found[part] = model.symbol_scores(guess, chunk.word_symbols[words]) - missed
+        gradient = gradient.astype(np.float32)
+        self.squares[name] = self.squares.get(name, np.float32(1e-6)) + gradient ** 2
+        setattr(self, name, getattr(self, name) + np.float32(RATE) * gradient / np.sqrt(self.squares[name]))
+
+    def normalisers(self) -> np.ndarray:
+        """For each pair (symbol before, symbol before that) the logarithm of the sum over all symbols."""
+        near, far = (self.inputs @ m for m in self.positions)
+        found = np.empty((SYMBOLS, SYMBOLS), np.float32)
+        for symbol, vector in enumerate(near):
+            scores = (far + vector) @ self.outputs.T + self.bias
+            top = scores.max(axis=1)
+            found[symbol] = top + np.log(np.exp(scores - top[:, None]).sum(axis=1))
         return found
 
-    def learn(self, model: Model, chunk: Chunk, shares: np.ndarray, rng: np.random.Generator) -> None:
-        """One pass over the chunk's texts to learn from, with the symbols' parameters held."""
-        log_noise, bias = np.log(NOISE * shares), self.bias()
-        outputs, offset = model.outputs.astype(np.float32), (model.bias - log_noise).astype(np.float32)
-        tokens = np.flatnonzero(np.repeat(chunk.learned.astype(bool), chunk.lengths))
-        for at in range(0, len(tokens), BATCH):
-            part = tokens[at : at + BATCH]
-            words, contexts = chunk.stream[part], chunk.contexts[:, part]
-            guess, true = self.read(model, chunk.word_symbols[contexts], contexts), chunk.word_symbols[words]
-            noise = rng.choice(SYMBOLS, NOISE, p=shares)
-            up = 1 / (1 + np.exp(np.clip(np.einsum("ij,ij->i", guess, outputs[true]) + offset[true], -30, 30)))
-            down = 1 / (1 + np.exp(-np.clip(guess @ outputs[noise].T + offset[noise], -30, 30)))
-            pull = up[:, None] * outputs[true] - down @ outputs[noise]
-            token, step = self.steps(words)
-            node = self.node[step]
-            z = np.einsum("ij,ij->i", guess[token], self.vectors[node]) + bias[node]
-            error = (self.right[step] - 1 / (1 + np.exp(-np.clip(z, -30, 30))))[:, None]
-            if len(token):
-                begins = np.flatnonzero(np.diff(token, prepend=-1))
-                pull[token[begins]] += np.add.reduceat(error * self.vectors[node], begins)
-            moved, gradients = [node], [error * guess[token]]
-            for context, position in zip(contexts, model.positions):
-                leaf = self.leaf[context]
-                moved.append(leaf[leaf >= 0])
-                gradients.append(pull[leaf >= 0] @ position.T.astype(np.float32))
-            self._move(np.concatenate(moved), np.concatenate(gradients))
-
-    def _move(self, at: np.ndarray, gradients: np.ndarray) -> None:
-        if len(at):
-            order = np.argsort(at, kind="stable")
-            begins = np.flatnonzero(np.diff(at[order], prepend=-1))
-            rows, gradient = at[order][begins], np.add.reduceat(gradients[order], begins)
-            self.squares[rows] += gradient ** 2
-            self.vectors[rows] += WORD_RATE * gradient / np.sqrt(self.squares[rows])
+    def token_scores(self, contexts: np.ndarray, symbols: np.ndarray, normalisers: np.ndarray) -> np.ndarray:
+        """Log-probability of each symbol after its context."""
+        near, far = (self.inputs @ m for m in self.positions)
+        found = np.empty(len(symbols))
+        for at in range(0, len(symbols), BATCH):
+            (one, two), symbol = contexts[:, at : at + BATCH], symbols[at : at + BATCH]
+            guess = near[one] + far[two]
+            found[at : at + BATCH] = np.einsum("ij,ij->i", guess, self.outputs[symbol]) + self.bias[symbol] - normalisers[one, two]
+        return found
 
 
 def _sum_by_symbol(symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.stack([np.bincount(symbols, column, SYMBOLS) for column in rows.T], axis=1)
 
 
-def _symbols(words: np.ndarray, shapes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    at = np.minimum(np.searchsorted(frequent, words), max(0, len(frequent) - 1))
-    return np.where(frequent[at] == words, at, FREQUENT_SYMBOLS + shapes) if len(frequent) else FREQUENT_SYMBOLS + shapes
-
-
-def _contexts(symbols: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
-    """The symbols one and two before each token; before a text's first word there are ends."""
-    before = np.concatenate([np.full(2, end, symbols.dtype), symbols])
+def _contexts(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The symbols one and two before each token; before a text's first word there are ends, symbol 0."""
+    before = np.concatenate([np.zeros(2, symbols.dtype), symbols])
     near, far = before[1:-1], before[:-2].copy()
-    far[np.cumsum(lengths) - lengths] = end
+    far[np.cumsum(lengths) - lengths] = 0
     return np.stack([near, far])
 
 
-def _train(chunks: DataFrame, frequent: np.ndarray, shares: np.ndarray) -> Model:
+class Chunk:
+    """A row of text chunks as arrays: its texts, and each word's count in the corpus and symbol."""
+
+    def __init__(self, batch: pa.RecordBatch, row: int):
+        def values(name: str) -> np.ndarray:
+            return batch.column(name)[row].values.to_numpy(zero_copy_only=False)
+
+        self.ids, self.lengths, self.learned = map(values, ("ids", "lengths", "learned"))
+        self.stream = np.frombuffer(batch.column("stream")[row].as_buffer(), np.int32)
+        size = len(batch.column("words")[row])
+        self.totals, self.word_symbols = np.zeros(size, np.int64), np.full(size, RARE)
+        if batch.column("places")[row].is_valid:
+            self.totals[values("places")], self.word_symbols[values("places")] = values("totals"), values("symbols")
+        self.symbols = self.word_symbols[self.stream]
+        self.contexts = _contexts(self.symbols, self.lengths)
+
+
+def _train(chunks: DataFrame, shares: np.ndarray) -> Model:
     """Parameters averaged over the tasks, weighted by tokens; each round starts from the last average."""
-    end = int(np.searchsorted(frequent, np.uint64(END)))
     model = Model.start(shares)
     size = len(model.flat())
     for nth in range(ROUNDS):
-        begin = chunks.sparkSession.sparkContext.broadcast(model)
+        begin = chunks.sparkSession.sparkContext.broadcast(model.flat())
 
         def learn(batches: Iterator[pa.RecordBatch], begin=begin, nth=nth) -> Iterator[pa.RecordBatch]:
-            own, tokens = Model.from_flat(begin.value.flat()), 0
+            own, tokens = Model.from_flat(begin.value), 0
             rng = np.random.default_rng(nth)
             for batch in batches:
                 for row in range(len(batch)):
-                    lengths, learned, words, shapes = (batch.column(c)[row].values.to_numpy() for c in (0, 1, 2, 3))
-                    stream = np.frombuffer(batch.column(4)[row].as_buffer(), np.int32)
-                    symbols = _symbols(words.view(np.uint64), shapes, frequent)[stream]
-                    part = np.arange(len(stream)) // BATCH % ROUNDS == nth
-                    take = np.repeat(learned.astype(bool), lengths) & part
-                    own.learn(_contexts(symbols, lengths, end)[:, take], symbols[take], shares, rng)
+                    chunk = Chunk(batch, row)
+                    part = np.arange(len(chunk.stream)) // BATCH % ROUNDS == nth
+                    take = np.repeat(chunk.learned.astype(bool), chunk.lengths) & part
+                    own.learn(chunk.contexts[:, take], chunk.symbols[take], shares, rng)
                     tokens += int(take.sum())
             yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([(own.flat() * tokens).tobytes()])], ["tokens", "sums"])
 
@@ -290,71 +225,17 @@ def _train(chunks: DataFrame, frequent: np.ndarray, shares: np.ndarray) -> Model
                 sums += sum(np.frombuffer(x) for x in batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([sums.tobytes()])], ["tokens", "sums"])
 
-        trained = written(chunks.select("lengths", "learned", "words", "shapes", "stream").mapInArrow(learn, "tokens long, sums binary"), "model_parts")
+        trained = written(chunks.mapInArrow(learn, "tokens long, sums binary"), "model_parts")
         sums = trained.coalesce(8).mapInArrow(add, "tokens long, sums binary").where("tokens > 0").collect()
         if sums:
             model = Model.from_flat(sum(np.frombuffer(r.sums) for r in sums) / sum(r.tokens for r in sums))
     return model
 
 
-def _with_leaves(counted: DataFrame, top: DataFrame) -> DataFrame:
-    """The word counts with each word's leaf: 0 for symbols of their own and for words below LEAST_COUNT.
-
-    Words are numbered within a symbol by hash, in ranges of hashes, so no task has a whole symbol's words.
-    """
-    own = (counted.where(F.col("n") >= LEAST_COUNT).join(F.broadcast(top), "words", "left_anti")
-           .withColumn("range", F.shiftright("words", 56)))
-    symbol = Window.partitionBy("shape")
-    ranges = (own.groupBy("shape", "range").agg(F.count("*").alias("size"))
-              .select("shape", "range", (F.sum("size").over(symbol.orderBy("range")) - F.col("size")).alias("before"),
-                      F.sum("size").over(symbol).alias("all")))
-    nth = F.row_number().over(Window.partitionBy("shape", "range").orderBy("words")) - 1
-    leaf = F.expr(f"shiftleft(shape, {HEAP_BITS}) + shiftleft(1L, length(bin(all - 1))) + before + nth")
-    numbered = own.withColumn("nth", nth).join(F.broadcast(ranges), ["shape", "range"]).select("words", leaf.alias("leaf"))
-    return counted.join(numbered, "words", "left").withColumn("leaf", F.coalesce("leaf", F.lit(0)))
-
-
-VECTOR = [f"v{i}" for i in range(WIDTH)]
-
-
-def _train_words(chunks: DataFrame, model: Model, frequent: np.ndarray, shares: np.ndarray) -> DataFrame:
-    """For each chunk the tree nodes it needs, as lists of (key, left, right, vector) averaged over all chunks."""
-    shared = chunks.sparkSession.sparkContext.broadcast((model, frequent, shares))
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, frequent, shares = shared.value
-        for batch in batches:
-            for row in range(len(batch)):
-                chunk = Chunk(batch, row, frequent)
-                trees = WordTrees(chunk.leaves, chunk.counts)
-                trees.learn(model, chunk, shares, np.random.default_rng(ROUNDS))
-                number = np.full(len(trees.keys), batch.column("chunk")[row].as_py())
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (number, trees.keys, *trees.counts, *trees.vectors.T.copy())],
-                                                 ["chunk", "key", "left", "right", *VECTOR])
-
-    parts = written(chunks.mapInArrow(learn, "chunk long, key long, left double, right double, " + ", ".join(f"{v} float" for v in VECTOR)), "word_vectors")
-    seen = F.col("left") + F.col("right")
-    mean = [F.coalesce(F.try_divide(F.sum(F.col(v) * seen), F.sum(seen)), F.lit(0.0)).cast("float") for v in VECTOR]
-    whole = parts.groupBy("key").agg(F.sum("left").alias("left"), F.sum("right").alias("right"), F.array(*mean).alias("vector"))
-    return (parts.select("chunk", "key").join(whole, "key").groupBy("chunk")
-            .agg(F.collect_list(F.struct("key", "left", "right", "vector")).alias("nodes")))
-
-
-class Chunk:
-    """A row of text chunks with the counts and leaves of its words, as arrays."""
-
-    def __init__(self, batch: pa.RecordBatch, row: int, frequent: np.ndarray):
-        def values(name: str) -> np.ndarray:
-            return batch.column(name)[row].values.to_numpy(zero_copy_only=False)
-
-        self.ids, self.lengths, self.learned, self.shapes, self.counts = map(values, ("ids", "lengths", "learned", "shapes", "counts"))
-        self.stream = np.frombuffer(batch.column("stream")[row].as_buffer(), np.int32)
-        words = values("words").view(np.uint64)
-        self.totals, self.leaves = np.zeros((2, len(words)), np.int64)
-        if batch.column("places")[row].is_valid:
-            self.totals[values("places")], self.leaves[values("places")] = values("totals"), values("leaves")
-        self.word_symbols = _symbols(words, self.shapes, frequent)
-        self.contexts = _contexts(self.stream, self.lengths, int(np.searchsorted(words, np.uint64(END))))
+def _company_class() -> Column:
+    """The class whose bits most of a word's occurrences have."""
+    return sum(F.when(F.sum(F.when(F.col("w.bits").bitwiseAND(1 << bit) > 0, F.col("w.counts")).otherwise(-F.col("w.counts"))) > 0, 1 << bit)
+               .otherwise(0) for bit in range(CLASS_BITS))
 
 
 def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -366,63 +247,54 @@ def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_col
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(learn), F.lit(False)).alias("learn"), F.col(text_column).alias("text"))
     chunks = written(rows.mapInArrow(_chunks, "ids array<long>, learned array<long>, lengths array<long>, words array<long>, "
-                                              "shapes array<long>, counts array<long>, stream binary")
+                                              "counts array<long>, bits array<long>, stream binary")
                      .withColumn("chunk", F.monotonically_increasing_id()), "text_chunks")
-    places = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "shapes", "counts")).alias("place", "w"))
-    counted = written(places.where("w.counts > 0").groupBy("w.words").agg(F.sum("w.counts").alias("n"), F.min("w.shapes").alias("shape")), "word_counts")
-    whole = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("types")).first()
-    top = counted.orderBy(F.desc("n"), "words").limit(FREQUENT_SYMBOLS).collect()
-    if all(r.words != END for r in top):  # fewer texts than frequent words: the end still is a symbol
-        top = [*top[: FREQUENT_SYMBOLS - 1], *counted.where(F.col("words") == END).collect()]
-    top = sorted(top, key=lambda r: np.uint64(r.words & (1 << 64) - 1))
-    frequent = np.array([r.words for r in top], np.int64).view(np.uint64)
-    own = spark.createDataFrame([(r.words,) for r in top], "words long")
-    counted = written(_with_leaves(counted, own), "word_leaves")
-    sizes = np.zeros((4, TAIL_SYMBOLS))
-    has_leaf = F.col("leaf") > 0
-    for r in (counted.join(F.broadcast(own), "words", "left_anti").groupBy("shape")
-              .agg(F.sum("n"), F.count("*"), F.sum(F.when(has_leaf, F.col("n")).otherwise(0)), F.count_if(has_leaf)).collect()):
-        sizes[:, r["shape"]] = r[1:]
-    shares = np.concatenate([[r.n for r in top], np.zeros(FREQUENT_SYMBOLS - len(top)), sizes[0]]) + 1.0
-    shares /= shares.sum()
-    model = _train(chunks, frequent, shares)
-    shared = spark.sparkContext.broadcast((frequent, sizes, model, whole.n, whole.types))
-
-    known = (places.select("chunk", "place", F.col("w.words").alias("words")).join(counted.select("words", "n", "leaf"), "words")
-             .groupBy("chunk").agg(F.collect_list("place").alias("places"), F.collect_list("n").alias("totals"), F.collect_list("leaf").alias("leaves")))
-    known = chunks.join(written(known, "chunk_words"), "chunk", "left")
+    places = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts", "bits")).alias("place", "w"))
+    counted = written(places.where("w.counts > 0").groupBy("w.words").agg(F.sum("w.counts").alias("n"), _company_class().alias("class")), "word_counts")
+    # The end is a symbol of its own, however few texts there are.
+    top = counted.orderBy(F.col("words") != END, F.desc("n"), "words").limit(FREQUENT_SYMBOLS).collect()
+    own = spark.createDataFrame([(r.words, i) for i, r in enumerate(top)], "words long, own int")
+    symbol = F.coalesce("own", F.when(F.col("n") > 1, F.col("class") + FREQUENT_SYMBOLS).otherwise(RARE))
+    counted = counted.join(F.broadcast(own), "words", "left").select("words", "n", symbol.alias("symbol"))
+    sizes = np.zeros(SYMBOLS)
+    total = types = 0
+    for r in counted.groupBy("symbol").agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect():
+        sizes[r.symbol], total, types = r.n, total + r.n, types + r.types
+    shares = (sizes + 1) / (sizes + 1).sum()
+
+    known = (places.select("chunk", "place", F.col("w.words").alias("words")).join(counted, "words")
+             .groupBy("chunk").agg(F.collect_list("place").alias("places"), F.collect_list("n").alias("totals"), F.collect_list("symbol").alias("symbols")))
+    known = chunks.select("chunk", "ids", "learned", "lengths", "words", "stream").join(written(known, "chunk_words"), "chunk", "left")
+    model = _train(known, shares)
+    shared = spark.sparkContext.broadcast((model.flat(), model.normalisers()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, sizes, model, total, types = shared.value
+        model, normalisers = Model.from_flat(shared.value[0]), shared.value[1]
         for batch in batches:
             for row in range(len(batch)):
-                chunk = Chunk(batch, row, frequent)
-                ids, lengths, stream, counts, shapes = chunk.ids, chunk.lengths, chunk.stream, chunk.totals, chunk.shapes
-                trees = WordTrees(chunk.leaves, chunk.counts)
-                if batch.column("nodes")[row].is_valid:
-                    nodes = batch.column("nodes")[row].values
-                    order = np.argsort(nodes.field("key").to_numpy())
-                    trees.counts = np.stack([nodes.field(side).to_numpy()[order] for side in ("left", "right")])
-                    trees.vectors = nodes.field("vector").flatten().to_numpy().reshape(-1, WIDTH)[order]
-                held, kinds = sizes[0][shapes] + 1, sizes[1][shapes] + 1  # one more for words never seen
-                with_leaf = (sizes[2] - DISCOUNT * sizes[3])[shapes]
-                share = np.where(counts > 0, counts - DISCOUNT, DISCOUNT * kinds + (1 - DISCOUNT))
-                share = np.where(chunk.leaves > 0, with_leaf, share) / held
-                inside = np.log(np.where(chunk.word_symbols >= FREQUENT_SYMBOLS, share, 1.0))
+                chunk = Chunk(batch, row)
+                lengths, stream, counts = chunk.lengths, chunk.stream, chunk.totals
+                share = word_shares(counts, chunk.word_symbols, sizes)
                 base = np.log10((counts + 1) / (total + types + 1))
-                chance = trees.token_scores(model, chunk) + inside[stream]
+                chance = model.token_scores(chunk.contexts, chunk.symbols, normalisers) + np.log(share)[stream]
                 starts = np.cumsum(lengths) - lengths
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(lengths), pa.array(np.add.reduceat((counts > 0)[stream].astype(np.int64), starts)),
-                     pa.array(np.full(len(ids), total)), pa.array(np.add.reduceat(base[stream], starts)),
+                    [pa.array(chunk.ids), pa.array(lengths), pa.array(np.add.reduceat((counts > 0)[stream].astype(np.int64), starts)),
+                     pa.array(np.full(len(lengths), total)), pa.array(np.add.reduceat(base[stream], starts)),
                      pa.array(np.add.reduceat(chance, starts) / np.log(10))],
                     ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return (known.join(_train_words(known, model, frequent, shares), "chunk", "left")
-            .mapInArrow(score, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return (known.mapInArrow(score, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
             .withColumnRenamed("id", id_column))
 
 
+def word_shares(counts: np.ndarray, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each word's probability within its symbol, by its count; counts of 0 stand for all words never seen."""
+    once = sizes[RARE]
+    unseen = UNSEEN_SHARE if once else 1.0
+    return np.where(symbols < RARE, counts / np.maximum(sizes[symbols], 1), np.where(counts > 0, (1 - unseen) / max(once, 1), unseen))
+
+
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents, learning from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2

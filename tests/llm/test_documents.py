@@ -186,6 +186,23 @@ def test_rare_words_are_told_apart_by_context(documents):
     assert all(score[2000 + i] > score[3000 + i] + 0.1 for i in range(40))
 
 
+def test_word_probabilities_sum_to_one_after_any_context():
+    rng = np.random.default_rng(3)
+    counts = np.concatenate([[90, 70, 40], rng.integers(2, 9, 200), np.ones(30, int), [0]])  # the last: all words never seen
+    symbols = np.concatenate([np.arange(3), rng.integers(language_model.FREQUENT_SYMBOLS, language_model.RARE, 200), np.full(31, language_model.RARE)])
+    sizes = np.bincount(symbols, counts, language_model.SYMBOLS)
+    model = language_model.Model.start((sizes + 1) / (sizes + 1).sum())
+    model.learn(rng.choice(symbols, (2, 5000)), rng.choice(symbols, 5000), (sizes + 1) / (sizes + 1).sum(), rng)
+    normalisers = model.normalisers()
+    share = language_model.word_shares(counts, symbols, sizes)
+    for symbol in np.unique(symbols):
+        assert math.isclose(share[symbols == symbol].sum(), 1, rel_tol=1e-9)
+    every = np.arange(language_model.SYMBOLS)
+    for context in [(0, 0), (2, 600), (language_model.RARE, 1)]:
+        contexts = np.repeat(np.array(context)[:, None], len(every), axis=1)
+        assert math.isclose(np.exp(model.token_scores(contexts, every, normalisers)).sum(), 1, rel_tol=1e-4)
+
+
 def test_shards_are_contiguous_balanced_and_gapless(documents, odd_rows):
     rows = [(i, "x" * (i * 37 % 101)) for i in range(500)]
     found = sorted(sharding.shard_by_bytes(documents(rows), 7).collect())
@@ -201,5 +218,6 @@ def test_shards_are_contiguous_balanced_and_gapless(documents, odd_rows):
 def test_empty_tables(documents):
     none = documents([])
     assert near_duplicates.near_duplicates(none).count() == 0
+    assert language_model.score_texts(none.selectExpr("*", "true AS learn"), "learn").count() == 0
     assert sharding.shard_by_bytes(none, 4).count() == 0
     assert language_id.identify(none, language_id.fit(none)).count() == 0
