@@ -52,7 +52,7 @@ def company_bits(stream: np.ndarray, lengths: np.ndarray, learned: np.ndarray, w
 
     A text's place is the mean sign of its words, a word's the mean place of its tokens.
     """
-    signs, text = mix(words.astype(np.uint64)), np.repeat(np.arange(len(lengths)), lengths)
+    signs, text = mix(words.astype(np.uint64)), np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     own, text_of_own = stream[learned], text[learned]
     seen = np.bincount(own, minlength=len(words))
     bits = np.zeros(len(words), np.int64)
@@ -182,21 +182,32 @@ def _contexts(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.stack([near, far])
 
 
-class Chunk:
-    """A row of text chunks as arrays: its texts, and each word's count in the corpus and symbol."""
+LABELLED = ("ids array<long>, learned array<long>, lengths array<long>, known array<long>, base array<double>, inside array<double>, "
+            "symbols binary")
 
-    def __init__(self, batch: pa.RecordBatch, row: int):
-        def values(name: str) -> np.ndarray:
-            return batch.column(name)[row].values.to_numpy(zero_copy_only=False)
 
-        self.ids, self.lengths, self.learned = map(values, ("ids", "lengths", "learned"))
-        self.stream = np.frombuffer(batch.column("stream")[row].as_buffer(), np.int32)
-        size = len(batch.column("words")[row])
-        self.totals, self.word_symbols = np.zeros(size, np.int64), np.full(size, RARE)
-        if batch.column("places")[row].is_valid:
-            self.totals[values("places")], self.word_symbols[values("places")] = values("totals"), values("symbols")
-        self.symbols = self.word_symbols[self.stream]
-        self.contexts = _contexts(self.symbols, self.lengths)
+def _label(batches: Iterator[pa.RecordBatch], sizes: np.ndarray, total: int, types: int) -> Iterator[pa.RecordBatch]:
+    """Chunks with each token's symbol in place of its word, and per text all that depends on words alone.
+
+    These are the number of known tokens, the base score and the log-probability of the words within their symbols.
+    """
+    for batch in batches:
+        for row in range(len(batch)):
+            def values(name: str) -> np.ndarray:
+                return batch.column(name)[row].values.to_numpy(zero_copy_only=False)
+
+            stream, lengths = np.frombuffer(batch.column("stream")[row].as_buffer(), np.int32), values("lengths")
+            size = batch.column("types")[row].as_py()
+            counts, symbols = np.zeros(size, np.int64), np.full(size, RARE, np.int16)
+            if batch.column("places")[row].is_valid:
+                counts[values("places")], symbols[values("places")] = values("totals"), values("symbols")
+            starts = np.cumsum(lengths) - lengths
+            by_word = {"known": (counts > 0).astype(np.int64), "base": np.log10((counts + 1) / (total + types + 1)),
+                       "inside": np.log10(word_shares(counts, symbols, sizes))}
+            by_text = {name: np.add.reduceat(x[stream], starts) for name, x in by_word.items()}
+            lists = {name: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x)) for name, x in by_text.items()}
+            kept = {name: batch.column(name).slice(row, 1) for name in ("ids", "learned", "lengths")}
+            yield pa.RecordBatch.from_pydict(kept | lists | {"symbols": pa.array([symbols[stream].tobytes()])})
 
 
 def _train(chunks: DataFrame, shares: np.ndarray) -> Model:
@@ -211,10 +222,11 @@ def _train(chunks: DataFrame, shares: np.ndarray) -> Model:
             rng = np.random.default_rng(nth)
             for batch in batches:
                 for row in range(len(batch)):
-                    chunk = Chunk(batch, row)
-                    part = np.arange(len(chunk.stream)) // BATCH % ROUNDS == nth
-                    take = np.repeat(chunk.learned.astype(bool), chunk.lengths) & part
-                    own.learn(chunk.contexts[:, take], chunk.symbols[take], shares, rng)
+                    learned, lengths = (batch.column(name)[row].values.to_numpy() for name in ("learned", "lengths"))
+                    symbols = np.frombuffer(batch.column("symbols")[row].as_buffer(), np.int16)
+                    take = np.repeat(learned.astype(bool), lengths)
+                    take &= np.arange(len(symbols), dtype=np.int32) // BATCH % ROUNDS == nth
+                    own.learn(_contexts(symbols, lengths)[:, take], symbols[take], shares, rng)
                     tokens += int(take.sum())
             yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([(own.flat() * tokens).tobytes()])], ["tokens", "sums"])
 
@@ -262,29 +274,29 @@ def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_col
         sizes[r.symbol], total, types = r.n, total + r.n, types + r.types
     shares = (sizes + 1) / (sizes + 1).sum()
 
-    known = (places.select("chunk", "place", F.col("w.words").alias("words")).join(counted, "words")
-             .groupBy("chunk").agg(F.collect_list("place").alias("places"), F.collect_list("n").alias("totals"), F.collect_list("symbol").alias("symbols")))
-    known = chunks.select("chunk", "ids", "learned", "lengths", "words", "stream").join(written(known, "chunk_words"), "chunk", "left")
-    model = _train(known, shares)
+    # Both sides are dealt by chunk, about one to a task, so that a task holds few chunks at once.
+    parts = max(1, chunks.count())
+    known = (places.select("chunk", F.col("place").cast("int"), F.col("w.words").alias("words")).join(counted, "words")
+             .repartition(parts, "chunk").groupBy("chunk")
+             .agg(F.collect_list("place").alias("places"), F.collect_list("n").alias("totals"), F.collect_list(F.col("symbol").cast("short")).alias("symbols")))
+    streams = chunks.select("chunk", "ids", "learned", "lengths", F.size("words").alias("types"), "stream").repartition(parts, "chunk")
+    labelled = written(streams.join(known, "chunk", "left").mapInArrow(lambda rows: _label(rows, sizes, total, types), LABELLED), "labelled_chunks")
+    model = _train(labelled.select("learned", "lengths", "symbols"), shares)
     shared = spark.sparkContext.broadcast((model.flat(), model.normalisers()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, normalisers = Model.from_flat(shared.value[0]), shared.value[1]
         for batch in batches:
             for row in range(len(batch)):
-                chunk = Chunk(batch, row)
-                lengths, stream, counts = chunk.lengths, chunk.stream, chunk.totals
-                share = word_shares(counts, chunk.word_symbols, sizes)
-                base = np.log10((counts + 1) / (total + types + 1))
-                chance = model.token_scores(chunk.contexts, chunk.symbols, normalisers) + np.log(share)[stream]
-                starts = np.cumsum(lengths) - lengths
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(chunk.ids), pa.array(lengths), pa.array(np.add.reduceat((counts > 0)[stream].astype(np.int64), starts)),
-                     pa.array(np.full(len(lengths), total)), pa.array(np.add.reduceat(base[stream], starts)),
-                     pa.array(np.add.reduceat(chance, starts) / np.log(10))],
-                    ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return (known.mapInArrow(score, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+                ids, lengths, known, base, inside = (batch.column(name)[row].values for name in ("ids", "lengths", "known", "base", "inside"))
+                symbols, n = np.frombuffer(batch.column("symbols")[row].as_buffer(), np.int16), lengths.to_numpy()
+                chance = model.token_scores(_contexts(symbols, n), symbols, normalisers)
+                score = np.add.reduceat(chance, np.cumsum(n) - n) / np.log(10) + inside.to_numpy()
+                yield pa.RecordBatch.from_arrays([ids, lengths, known, pa.array(np.full(len(n), total)), base, pa.array(score)],
+                                                 ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return (labelled.drop("learned")
+            .mapInArrow(score, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
             .withColumnRenamed("id", id_column))
 
 
