@@ -115,33 +115,66 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
+def _equal_lengths(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and matrices of at most `rows` vectors of one length each, from rows (id, values)."""
+    for batch in batches:
+        sizes = batch.column(1).value_lengths().to_numpy()
+        for size in np.unique(sizes):
+            same = batch.filter(pa.array(sizes == size))
+            for at in range(0, len(same), rows):
+                part = same.slice(at, rows)
+                yield part.column(0).to_numpy(), _matrix(part.column(1))
+
+
 def build_index(vectors: DataFrame) -> DataFrame:
     """Index rows (size, ids, low, bits, slices) of the rows (id, values), written to the shared folder."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch.column(1).value_lengths().to_numpy()
-            for size in np.unique(sizes):
-                part = batch.filter(pa.array(sizes == size))
-                for at in range(0, len(part), BLOCK_ROWS):
-                    rows = part.slice(at, BLOCK_ROWS)
-                    block = SlicedBlock.build(rows.column(0).to_numpy(), _matrix(rows.column(1)))
-                    yield pa.RecordBatch.from_pylist([{
-                        "size": int(size), "ids": block.ids.tobytes(), "low": block.low,
-                        "bits": block.slices.shape[1], "slices": block.slices.tobytes()}])
+        for ids, values in _equal_lengths(batches, BLOCK_ROWS):
+            block = SlicedBlock.build(ids, values)
+            yield pa.RecordBatch.from_pylist([{
+                "size": values.shape[1], "ids": block.ids.tobytes(), "low": block.low,
+                "bits": block.slices.shape[1], "slices": block.slices.tobytes()}])
 
     slices = -(-vectors.count() // BLOCK_ROWS)
     return written(vectors.repartition(max(1, slices)).mapInArrow(index, "size long, ids binary, low long, bits long, slices binary"),
                    "vector_index")
 
 
+def _query_chunks(queries: DataFrame) -> DataFrame:
+    """Rows (query_size, query_ids, queries) of up to QUERY_ROWS queries each, written to the shared folder."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, values in _equal_lengths(batches, QUERY_ROWS):
+            yield pa.RecordBatch.from_pylist([{"query_size": values.shape[1], "query_ids": ids.tobytes(), "queries": values.tobytes()}])
+
+    chunks = -(-queries.count() // QUERY_ROWS)
+    return written(queries.repartition(max(1, chunks)).mapInArrow(pack, "query_size long, query_ids binary, queries binary"), "vector_queries")
+
+
+def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The k best rows of an index block for each query of the chunk beside it."""
+    for batch in batches:
+        for at in range(len(batch)):
+            row = batch.slice(at, 1).to_pylist()[0]
+            if row["size"] != row["query_size"]:
+                continue
+            slices = np.frombuffer(row["slices"], np.uint64).reshape(row["size"], row["bits"], -1)
+            block = SlicedBlock(np.frombuffer(row["ids"], np.int64), row["low"], slices)
+            asked = np.frombuffer(row["query_ids"], np.int64)
+            hits = [block.best(q, i, k) for i, q in zip(asked.tolist(), np.frombuffer(row["queries"], np.int64).reshape(len(asked), -1))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(asked, [len(ids) for ids, _ in hits])), pa.array(np.concatenate([ids for ids, _ in hits])),
+                 pa.array(np.concatenate([scores for _, scores in hits]))], ["query_id", "id", "score"])
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: int = 64,
           id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The k highest-scoring rows of `vectors` for each query row: (query_id, rank, id, score).
 
-    Queries meet the index in chunks of QUERY_ROWS, so a task holds one chunk and one block.
+    Every chunk of QUERY_ROWS queries is sent to every slot of the index, and a slot holds
+    about one block, so a task holds one chunk and one block at a time.
     """
-    spark = vectors.sparkSession
 
     def whole(rows: DataFrame) -> DataFrame:
         values = F.transform(vector_column, lambda x: x.cast("double"))
@@ -151,29 +184,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: int = 64,
                         F.transform(values, lambda x: F.floor(x * scale).cast("long")).alias("values")))
 
     index = build_index(whole(vectors))
-    asked = whole(queries)
-    chunks = max(1, -(-asked.count() // QUERY_ROWS))
-    asked = written(asked.repartition(chunks).withColumn("chunk", F.spark_partition_id()), "vector_queries")
-    found = None
-    for chunk in range(chunks):
-        rows = asked.where(F.col("chunk") == chunk).select("id", "values").toArrow()
-        shared = spark.sparkContext.broadcast([(i, np.array(v, np.int64)) for i, v in zip(*(c.to_pylist() for c in rows.columns))])
-
-        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_pylist():
-                    ids = np.frombuffer(row["ids"], np.int64)
-                    slices = np.frombuffer(row["slices"], np.uint64).reshape(row["size"], row["bits"], -1)
-                    block = SlicedBlock(ids, row["low"], slices)
-                    hits = [(i, *block.best(q, i, k)) for i, q in shared.value if len(q) == row["size"]]
-                    if hits:
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.repeat([h[0] for h in hits], [len(h[1]) for h in hits])),
-                             pa.array(np.concatenate([h[1] for h in hits])), pa.array(np.concatenate([h[2] for h in hits]))],
-                            ["query_id", "id", "score"])
-
-        part = index.repartition(max(1, index.count())).mapInArrow(search, "query_id long, id long, score long")
-        found = part if found is None else found.union(part)
+    slots = max(1, index.count())
+    # More tasks than slots, so that few tasks get two.
+    blocks = index.withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int")).repartition(4 * slots, "slot")
+    chunks = (_query_chunks(whole(queries)).withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
+              .repartition(4 * slots, "slot"))
+    found = (blocks.join(chunks.hint("merge"), "slot").drop("slot")
+             .mapInArrow(lambda batches: _search(batches, k), "query_id long, id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_column), "score"))
