@@ -127,7 +127,10 @@ def _equal_lengths(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tup
 
 
 def build_index(vectors: DataFrame) -> DataFrame:
-    """Index rows (size, ids, low, bits, slices) of the rows (id, values), written to the shared folder."""
+    """Index rows (size, ids, low, bits, slices, slot) of the rows (id, values), written to the shared folder.
+
+    Blocks are numbered by slot; a slot holds one block, or a few where lengths differ.
+    """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, values in _equal_lengths(batches, BLOCK_ROWS):
@@ -137,8 +140,8 @@ def build_index(vectors: DataFrame) -> DataFrame:
                 "bits": block.slices.shape[1], "slices": block.slices.tobytes()}])
 
     slices = -(-vectors.count() // BLOCK_ROWS)
-    return written(vectors.repartition(max(1, slices)).mapInArrow(index, "size long, ids binary, low long, bits long, slices binary"),
-                   "vector_index")
+    blocks = vectors.repartition(max(1, slices)).mapInArrow(index, "size long, ids binary, low long, bits long, slices binary")
+    return written(blocks.withColumn("slot", F.spark_partition_id()), "vector_index")
 
 
 def _query_chunks(queries: DataFrame) -> DataFrame:
@@ -184,9 +187,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: int = 64,
                         F.transform(values, lambda x: F.floor(x * scale).cast("long")).alias("values")))
 
     index = build_index(whole(vectors))
-    slots = max(1, index.count())
+    slots = (index.agg(F.max("slot")).first()[0] or 0) + 1
     # More tasks than slots, so that few tasks get two.
-    blocks = index.withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int")).repartition(4 * slots, "slot")
+    blocks = index.repartition(4 * slots, "slot")
     chunks = (_query_chunks(whole(queries)).withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
               .repartition(4 * slots, "slot"))
     found = (blocks.join(chunks.hint("merge"), "slot").drop("slot")
