@@ -42,6 +42,7 @@ HALVES = 16
 ROWS = 3
 GROUP_BLOCK = 256
 COLUMNS = 8192
+PAIR_BYTES = 8 << 20
 _RNG = np.random.default_rng(75)
 _WORD_FACTORS = _RNG.integers(1, 1 << 63, WORDS, dtype=np.uint64) | np.uint64(1)
 _HASH_FACTORS = _RNG.integers(1, 1 << 63, (2 * HALVES, ROWS), dtype=np.uint64) | np.uint64(1)
@@ -111,10 +112,13 @@ def _confirm(similarity: float):
 
 
 def _links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+    """The pairs (a, b) whose full sets are similar enough.
+
+    Each pair carries both sets, so batches are kept small.
+    """
     joined = (pairs.join(sets.select(F.col("id").alias("a"), F.col("runs").alias("x")), "a")
               .join(sets.select(F.col("id").alias("b"), F.col("runs").alias("y")), "b"))
-    return written(joined.select("a", "b", "x", "y").mapInArrow(_confirm(similarity), "a long, b long"), "links")
+    return written(joined.select("a", "b", "x", "y").mapInArrow(_confirm(similarity), "a long, b long"), "links", PAIR_BYTES)
 
 
 def _shared_keys(nodes: DataFrame) -> DataFrame:
