@@ -185,14 +185,18 @@ def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "tox
 
     found = (sample.where("half = 0").select("text", "toxic").mapInArrow(count, "level long, feature long, parent long, toxic long, texts long")
              .groupBy("level", "feature").agg(F.min("parent").alias("parent"), F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-             .where(F.col("texts") >= LEAST_TEXTS).orderBy("level", "feature").toPandas())
-    rates: dict[int, float] = {}
-    for feature, parent, toxic, n in found[["feature", "parent", "toxic", "texts"]].itertuples(index=False):
-        rates[feature] = (toxic + PRIOR_TEXTS * rates.get(parent, rate)) / (n + PRIOR_TEXTS)
-    p = np.array(list(rates.values()), float)
-    doubt = ERRORS * np.sqrt(p * (1 - p) / (found["texts"].to_numpy() + PRIOR_TEXTS + 1))
+             .where(F.col("texts") >= LEAST_TEXTS).toArrow())
+    level, feature, parent, toxic, n = (found[c].to_numpy() for c in ("level", "feature", "parent", "toxic", "texts"))
+    hashes = feature.view(np.uint64)
+    order = np.argsort(feature)
+    above = order[np.minimum(np.searchsorted(feature, parent, sorter=order), len(order) - 1)]
+    known = feature[above] == parent
+    p = np.full(len(feature), rate)
+    for step in np.unique(level):  # a feature's parent is of an earlier level
+        here = level == step
+        p[here] = (toxic[here] + PRIOR_TEXTS * np.where(known, p[above], rate)[here]) / (n[here] + PRIOR_TEXTS)
+    doubt = ERRORS * np.sqrt(p * (1 - p) / (n + PRIOR_TEXTS + 1))
     p = np.clip(np.where(p > rate, np.maximum(p - doubt, rate), np.minimum(p + doubt, rate)), 0.001, 0.999)
-    hashes = np.array(list(rates), np.int64).view(np.uint64)
     order = np.argsort(hashes)
     model = ToxicityModel(hashes[order], (np.log(p / (1 - p)) - np.log(rate / (1 - rate)))[order])
     return _calibrate(model, sample.where("half = 1"))
