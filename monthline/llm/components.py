@@ -16,9 +16,13 @@ def _neighbours(links: DataFrame) -> DataFrame:
 
 
 def _with_low(links: DataFrame, lows: DataFrame) -> DataFrame:
-    """The links (a, b) with the low of their a; a hub's links are dealt over SALTS groups."""
+    """The links (a, b) with the low of their a; a hub's links are dealt over SALTS groups.
+
+    The copies for the groups are not in the planner's estimate of size, so the join asks for
+    a sorted merge: broadcast, they would pass through the driver.
+    """
     copies = lows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return links.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(SALTS)).cast("int")).join(copies, ["a", "salt"])
+    return links.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(SALTS)).cast("int")).join(copies.hint("merge"), ["a", "salt"])
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -147,7 +147,7 @@ def _central_pairs(keys: DataFrame) -> DataFrame:
 
 def _open_documents(keys: DataFrame, found: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Rows (key, id, component) of documents that may still be linked with another component."""
-    placed = keys.join(found.withColumnRenamed("a", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = keys.join(found.withColumnRenamed("a", "id").hint("merge"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_ = written(placed.join(mixed.select("key"), "key").select("key", "id", "n", "component"), "open_keys")
 
@@ -250,7 +250,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, id_column: str =
     open_ = _open_documents(keys, components(links), sets, similarity)
     more = written(_open_links(open_, sets, similarity), "links")
     found = components(links.union(more).union(copies))
-    return (signed.select("id", "n").join(found.withColumnRenamed("a", "id"), "id", "left")
+    return (signed.select("id", "n").join(found.withColumnRenamed("a", "id").hint("merge"), "id", "left")
             .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True))))

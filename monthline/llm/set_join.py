@@ -152,7 +152,7 @@ def _central_links(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _open_documents(keys: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Rows (key, id, n, component) of documents that may still be linked with another component."""
-    placed = keys.join(found.withColumnRenamed("a", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = keys.join(found.withColumnRenamed("a", "id").hint("merge"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = written(placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
                     .select("key"), "open_keys")
     open_ = written(placed.join(mixed, "key").select("key", "id", "n", "component"), "open_keys")
@@ -258,7 +258,7 @@ def similar_components(docs: DataFrame, words: int = 3, percent: int = 90, id_co
     links = _central_links(shared, sets, percent)
     open_ = _open_documents(shared, components(links), sets, percent)
     found = components(links.union(_open_links(open_, sets, percent)).union(copies))
-    return (sketched.select("id", "n").join(found.withColumnRenamed("a", "id"), "id", "left")
+    return (sketched.select("id", "n").join(found.withColumnRenamed("a", "id").hint("merge"), "id", "left")
             .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
 
 

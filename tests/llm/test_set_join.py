@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from monthline.llm import set_join
 
@@ -70,3 +71,12 @@ def test_missing_ids_and_empty_tables(documents):
     found = set_join.similar_components(documents([(None, "a b c d"), (None, "a b c d"), (7, "a b c d"), (7, "a b c d")])).collect()
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in found) == [(0, 2, 0), (0, 2, 0), (7, 2, 7), (7, 2, 7)]
     assert set_join.similar_components(documents([])).count() == 0
+
+
+def test_links_are_not_joined_through_the_driver(spark):
+    from monthline.llm.components import _with_low
+
+    links = spark.range(1000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    lows = spark.range(1000).select(F.col("id").alias("a"), F.lit(0).alias("low"))
+    plan = _with_low(links, lows)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and "SortMergeJoin" in plan
