@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from monthline.operators.cleaning import (
-    cardinality_report, clean_records, prepare_records, spelling_counts, variant_map,
+    cardinality_report, clean_records, distinct_rows, prepare_records, spelling_counts, variant_map,
 )
 
 from helpers import entry_frame, entry_row
@@ -51,3 +51,15 @@ def test_cardinality_report_counts(spark):
     assert (rep["pais"].distinct_before, rep["pais"].distinct_after,
             rep["pais"].variants_fixed, rep["pais"].rows_changed) == (3, 2, 1, 1)
     assert len(rep) == 10
+
+
+def test_distinct_rows_compares_whole_rows(spark):
+    raw = entry_frame(spark, [
+        entry_row(source_row=1), entry_row(source_row=1), entry_row(source_row=1, pais=None), entry_row(source_row=2),
+        entry_row(source_row=None), entry_row(source_row=None), entry_row(source_row=None, viajero=None)])
+    assert sorted(map(str, distinct_rows(raw).collect())) == sorted(map(str, raw.distinct().collect()))
+
+
+def test_keys_are_computed_after_spellings_are_counted(spark):
+    plan = variant_map(spelling_counts(_pais_rows(spark, ["Peru", "PERU"])))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.rindex("ArrowEvalPython") < plan.index("Aggregate ")
