@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from monthline.functions.dates import month_range, month_start, months_from
 from monthline.functions.measure import is_fractional, parse_measure
 from monthline.functions.text import is_blank
+from monthline.operators.cleaning import distinct_rows
 
 
 def check_contract(df: DataFrame, expected_columns, expected_rows) -> DataFrame:
@@ -204,7 +205,7 @@ def period_coverage(df: DataFrame, by: str, period: str = "fecha") -> DataFrame:
 def late_delivery_profile(raw: DataFrame, threshold_days: int = 60) -> DataFrame:
     """Per reporting month: rows, files, and lateness in whole days from the first day of
     the next month to delivery (distinct rows with a valid month only)."""
-    rows = raw.distinct().select(
+    rows = distinct_rows(raw).select(
         month_start("anio", "mes_cod").alias("month"), "source_file", "delivered_at"
     ).where(F.col("month").isNotNull())
     late = F.datediff(F.to_date("delivered_at"), F.add_months(F.col("month"), 1))
