@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
 from monthline.operators.cleaning import (
-    cardinality_report, clean_records, distinct_rows, prepare_records, spelling_counts, variant_map,
+    cardinality_report, clean_records, count_distinct_rows, distinct_rows, prepare_records, spelling_counts,
+    split_copies, variant_map,
 )
 
 from helpers import entry_frame, entry_row
@@ -63,3 +64,11 @@ def test_distinct_rows_compares_whole_rows(spark):
 def test_keys_are_computed_after_spellings_are_counted(spark):
     plan = variant_map(spelling_counts(_pais_rows(spark, ["Peru", "PERU"])))._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.rindex("ArrowEvalPython") < plan.index("Aggregate ")
+
+
+def test_only_rows_near_a_copy_are_compared_whole(spark):
+    rows = [entry_row(source_file=f, source_row=i) for f in ("a", "b") for i in range(1, 201)]
+    raw = entry_frame(spark, [*rows, rows[4], rows[4], entry_row(source_row=None), entry_row(source_row=None)])
+    single, doubtful = split_copies(raw)
+    assert single.count() + doubtful.count() == 404 and doubtful.count() <= 2 + 2 * 16 + 2
+    assert count_distinct_rows(raw) == distinct_rows(raw).count() == raw.distinct().count() == 401
