@@ -17,6 +17,7 @@ from monthline.functions.dates import month_range, month_start, months_from
 from monthline.functions.measure import is_fractional, parse_measure
 from monthline.functions.text import is_blank
 from monthline.operators.cleaning import distinct_rows
+from monthline.operators.lookup import split_repeated, stored
 
 
 def check_contract(df: DataFrame, expected_columns, expected_rows) -> DataFrame:
@@ -93,28 +94,33 @@ def duplicate_counts(df: DataFrame, key_sets: dict) -> DataFrame:
     """Surplus rows, affected rows and repeated keys for each named key set.
 
     Nulls compare equal. surplus = rows - distinct keys; affected = rows of keys seen twice
-    or more; repeated = such keys. A key set that is part of another is counted from the
-    other's groups, so no row is copied and the rows are shuffled once for both.
+    or more; repeated = such keys. Only rows whose key may occur again are grouped by it. A row
+    repeated in a wider key set is repeated in every part of it, so it is looked for there.
     """
-    groups, found = {}, None
-    for name, cols in sorted(key_sets.items(), key=lambda item: -len(item[1])):
-        wider = [groups[other] for other in groups if set(cols) <= set(key_sets[other])]
-        source = wider[-1] if wider else df.select(*cols, F.lit(1).alias("n"))
-        groups[name] = source.groupBy(*cols).agg(F.sum("n").alias("n"))
-        repeated = F.col("n") > 1
-        counted = groups[name].agg(
+    again, found = {}, None
+    for name, cols in sorted(key_sets.items(), key=lambda item: len(item[1])):
+        parts = [again[other] for other in again if set(key_sets[other]) <= set(cols)]
+        again[name] = parts[-1] if parts else stored(split_repeated(df.select(*_all_columns(key_sets, cols)), cols)[1])
+        repeated = again[name].groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        counted = repeated.agg(
             F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("surplus_rows"),
-            F.coalesce(F.sum(F.when(repeated, F.col("n"))), F.lit(0)).alias("affected_rows"),
-            F.count_if(repeated).alias("repeated_keys"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("affected_rows"),
+            F.count(F.lit(1)).alias("repeated_keys"),
         ).select(F.lit(name).alias("key_set"), "surplus_rows", "affected_rows", "repeated_keys")
         found = counted if found is None else found.unionByName(counted)
     return found
 
 
+def _all_columns(key_sets: dict, cols) -> list[str]:
+    """The columns of every key set that holds all of `cols`."""
+    return list(dict.fromkeys(c for other in key_sets.values() if set(cols) <= set(other) for c in other))
+
+
 def duplicate_impact(df: DataFrame, key, measure: str = "viajero", year: str = "anio") -> DataFrame:
     """One row over all rows whose key occurs twice or more: affected rows, repeated
     keys, the measure they carry and the sorted distinct years. Deletes nothing."""
-    per_key = df.groupBy(*key).agg(
+    again = stored(split_repeated(df.select(*dict.fromkeys([*key, measure, year])), key)[1])
+    per_key = again.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(measure).alias("m"),
         F.collect_set(year).alias("years"),

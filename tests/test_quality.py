@@ -1,6 +1,7 @@
 import datetime as dt
 
 from monthline.operators import quality
+from monthline.operators.lookup import split_repeated
 
 from helpers import by_key, entry_frame, entry_row
 
@@ -79,3 +80,9 @@ def test_late_delivery_lateness_is_floored_days(spark):
             entry_row(delivered_at=dt.datetime(2020, 1, 31, 22, 0), source_row=3)]
     r = quality.late_delivery_profile(entry_frame(spark, rows), 5).collect()[0]
     assert (r.min_lateness_days, r.max_lateness_days, r.n_late, r.n_files) == (-1, 10, 1, 1)
+
+
+def test_keys_of_single_rows_are_not_grouped(spark):
+    df = spark.createDataFrame([(str(i), None) for i in range(50)] + [("x", 1), ("x", 1), (None, 2), (None, 2)], "k string, v int")
+    single, again = split_repeated(df, ["k", "v"])
+    assert (single.count(), again.count()) == (50, 4)
