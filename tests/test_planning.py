@@ -112,3 +112,10 @@ def test_spelling_counts_of_files_add_up(spark, folder):
         for r in total_spellings(distinct_file_spellings(raw.where(F.crc32("source_file") % 2 == part))).collect():
             parts[r.column_name, r.spelling] = parts.get((r.column_name, r.spelling), 0) + r.n_rows
     assert parts == whole
+
+
+def test_rows_of_post_and_country_are_shuffled_before_they_are_summed(spark, folder, capsys):
+    markets.post_country_month_panel(spark, folder).explain()
+    plan = capsys.readouterr().out
+    # The plan is printed from the result down to the tables.
+    assert plan.rindex("REPARTITION_BY_COL") > plan.rindex("Aggregate")
