@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthline.operators import panel as P
+from monthline.operators.cleaning import count_distinct_rows
 from monthline.plans.inputs import load_catalog, load_facts
 from monthline.session import fresh_path
 from monthline.sources.series_store import series_checks, stored_series, write_series
@@ -230,10 +231,7 @@ def reconcile_series_totals(spark: SparkSession, folder: str) -> DataFrame:
     facts = load_facts(spark, folder)
     specs = read_specs(spark, folder)
     panel = load_catalog(spark, folder, facts)
-    from monthline.plans.cleaning import COPY_KEY
-
-    raw = read_entry_records(spark, folder)
-    distinct_rows = raw.select(*COPY_KEY).distinct().count()
+    distinct_rows = count_distinct_rows(read_entry_records(spark, folder))
     clean_rows = facts.rows.count()
     rows_check = spark.createDataFrame(
         [("rows_kept", float(distinct_rows), float(clean_rows), distinct_rows == clean_rows)],

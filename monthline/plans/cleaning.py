@@ -21,7 +21,7 @@ from monthline.functions.measure import parse_measure
 from monthline.functions.text import strip_text
 from monthline.operators import quality
 from monthline.operators.cleaning import (
-    cardinality_report, distinct_file_spellings, spelling_keys, strip_categoricals, stripped_spellings,
+    cardinality_report, count_distinct_rows, distinct_file_spellings, spelling_keys, strip_categoricals, stripped_spellings,
     total_spellings, unify_variants, variant_map,
 )
 from monthline.operators.lookup import stored
@@ -59,7 +59,7 @@ def ingest_report(raw: DataFrame, manifest: DataFrame, delivered_columns,
         F.count_if(~F.coalesce(F.col("mes_cod").between(1, 12), F.lit(False))).alias("month_code_valid"),
         F.count(F.lit(1)).alias("__rows"),
     )
-    distinct_rows = raw.select("source_file", "source_row").distinct().count()
+    distinct_rows = count_distinct_rows(raw)
     gaps = quality.calendar_gaps(dated).count()
     fc = file_counts.collect()[0]
     rc = row_counts.collect()[0]
