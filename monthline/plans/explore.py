@@ -19,7 +19,6 @@ from monthline.operators import quality
 from monthline.operators.series import catalog_series, category_shares, top_categories
 from monthline.operators.lookup import stored
 from monthline.plans.inputs import load_facts
-from monthline.session import checkpoint_root
 from monthline.sources.tables import read_specs
 
 
@@ -36,21 +35,16 @@ def explore_arrivals(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
     outliers, yearly totals, and shock and recovery of every catalog series."""
     facts = load_facts(spark, folder)
     rows = facts.rows
-    # One pass over the facts feeds every ranking, share and series below: their
-    # sums are sums of these partial sums. The aggregate is checkpointed to the
-    # shared checkpoint folder so the sections read it instead of the facts, and
-    # the catalog panel (series x months) comes back as a size-checked local table.
-    checkpoint_root(spark)
-    summed = rows.groupBy("fecha", "pais", "frontera", "via", "region_dos", "tipo_viajero").agg(
-        F.sum("viajero").alias("viajero")).checkpoint()
-    panel = stored(catalog_series(summed, read_specs(spark, folder), facts.lo, facts.hi))
+    # Every section reads its few columns of the stored facts: a common aggregate would have
+    # nearly as many rows. The catalog panel (series x months) is small, so it is kept.
+    panel = stored(catalog_series(rows, read_specs(spark, folder), facts.lo, facts.hi))
     parts = [
-        _long(top_categories(summed, "pais", k), "top_markets", F.col("category"), ["total", "rank"]),
-        _long(top_categories(summed, "frontera", k, exclude=()), "top_posts", F.col("category"),
+        _long(top_categories(rows, "pais", k), "top_markets", F.col("category"), ["total", "rank"]),
+        _long(top_categories(rows, "frontera", k, exclude=()), "top_posts", F.col("category"),
               ["total", "rank"]),
-        _long(category_shares(summed, "via"), "via_shares", F.col("category"),
+        _long(category_shares(rows, "via"), "via_shares", F.col("category"),
               ["total", "share_pct", "rank"]),
-        _long(category_shares(summed, "region_dos"), "region_shares", F.col("category"),
+        _long(category_shares(rows, "region_dos"), "region_shares", F.col("category"),
               ["total", "share_pct", "rank"]),
         _long(quality.null_profile(rows), "nulls", F.col("column_name"), ["n_null"]),
         _long(quality.duplicate_counts(rows, {"declared": DECLARED_KEY, "extended": EXTENDED_KEY}),
