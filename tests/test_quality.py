@@ -1,7 +1,7 @@
 import datetime as dt
 
 from monthline.operators import quality
-from monthline.operators.lookup import split_repeated
+from monthline.operators.lookup import repeated_numbers, split_repeated
 
 from helpers import by_key, entry_frame, entry_row
 
@@ -86,3 +86,10 @@ def test_keys_of_single_rows_are_not_grouped(spark):
     df = spark.createDataFrame([(str(i), None) for i in range(50)] + [("x", 1), ("x", 1), (None, 2), (None, 2)], "k string, v int")
     single, again = split_repeated(df, ["k", "v"])
     assert (single.count(), again.count()) == (50, 4)
+
+
+def test_single_keys_are_not_counted_before_the_shuffle(spark):
+    found = repeated_numbers(spark.createDataFrame([(i % 40,) for i in range(50)], "n long"))
+    assert sorted(r.n for r in found.collect()) == list(range(10))
+    above, below = found._jdf.queryExecution().executedPlan().toString().rsplit("Exchange hashpartitioning", 1)
+    assert "HashAggregate" in above and "HashAggregate" not in below
