@@ -21,8 +21,8 @@ from monthline.functions.measure import parse_measure
 from monthline.functions.text import strip_text
 from monthline.operators import quality
 from monthline.operators.cleaning import (
-    cardinality_report, count_distinct_rows, distinct_file_spellings, spelling_keys, strip_categoricals, stripped_spellings,
-    total_spellings, unify_variants, variant_map,
+    cardinality_report, count_distinct_rows, distinct_file_spellings, spelling_keys, split_copies, strip_categoricals,
+    stripped_spellings, total_spellings, unify_variants, variant_map,
 )
 from monthline.operators.lookup import stored
 from monthline.session import fresh_path
@@ -141,17 +141,18 @@ def duplicate_counts_of(raw: DataFrame, variants) -> DataFrame:
     """Repeats for the whole row, the declared key and the extended key, over every
     delivered row with the cleaning applied (repeats kept).
 
-    Only the key columns are cleaned; the whole row is identified by its copy key.
+    Only the key columns are cleaned. The whole row is identified by its copy key, which needs no
+    cleaning and is searched by runs of row numbers.
     """
-    keyed = raw.select(*COPY_KEY, "anio", "mes_cod", *[c for c in EXTENDED_KEY if c != "fecha"])
+    copies = quality.duplicate_counts(split_copies(raw.select(*COPY_KEY))[1], {"whole_row": COPY_KEY})
+    keyed = raw.select("anio", "mes_cod", *[c for c in EXTENDED_KEY if c != "fecha"])
     cols = [c for c in EXTENDED_KEY if c != "fecha"]
     rows = unify_variants(strip_categoricals(keyed, cols), variants, cols).withColumn(
         "fecha", month_start("anio", "mes_cod"))
-    return quality.duplicate_counts(rows, {
-        "whole_row": COPY_KEY,
+    return copies.unionByName(quality.duplicate_counts(rows, {
         "declared": DECLARED_KEY,
         "extended": EXTENDED_KEY,
-    })
+    }))
 
 
 def duplicate_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@ import datetime as dt
 
 from monthline.operators import quality
 from monthline.operators.lookup import repeated_numbers, split_repeated
+from monthline.plans.cleaning import COPY_KEY, duplicate_counts_of
 
 from helpers import by_key, entry_frame, entry_row
 
@@ -93,3 +94,20 @@ def test_single_keys_are_not_counted_before_the_shuffle(spark):
     assert sorted(r.n for r in found.collect()) == list(range(10))
     above, below = found._jdf.queryExecution().executedPlan().toString().rsplit("Exchange hashpartitioning", 1)
     assert "HashAggregate" in above and "HashAggregate" not in below
+
+
+def test_copies_are_searched_only_near_a_repeated_row_number(spark, monkeypatch):
+    searched = {}
+
+    def spy(df, key):
+        searched[tuple(key)] = df.count()
+        return split_repeated(df, key)
+
+    monkeypatch.setattr(quality, "split_repeated", spy)
+    raw = entry_frame(spark, [entry_row(source_row=i) for i in range(2, 162)] + [entry_row(source_row=50)])
+    none = spark.createDataFrame([], "column_name string, variant string, canonical string")
+    out = by_key(duplicate_counts_of(raw, none).collect(), "key_set")
+    r = out[("whole_row",)]
+    assert (r.surplus_rows, r.affected_rows, r.repeated_keys) == (1, 2, 1)
+    assert out[("declared",)].affected_rows == 161
+    assert searched[tuple(COPY_KEY)] == 17
