@@ -52,13 +52,13 @@ def company_bits(stream: np.ndarray, lengths: np.ndarray, learned: np.ndarray, w
 
     A text's place is the mean sign of its words, a word's the mean place of its tokens.
     """
-    signs, text = mix(words.astype(np.uint64)), np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    signs, text, starts = mix(words.astype(np.uint64)), np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), np.cumsum(lengths) - lengths
     own, text_of_own = stream[learned], text[learned]
     seen = np.bincount(own, minlength=len(words))
     bits = np.zeros(len(words), np.int64)
     for bit in range(CLASS_BITS):
-        sign = (signs >> np.uint64(bit) & np.uint64(1)) * 2.0 - 1
-        places = np.bincount(text, sign[stream], len(lengths)) / lengths
+        sign = (signs >> np.uint64(bit) & np.uint64(1)).astype(np.int8) * np.int8(2) - np.int8(1)
+        places = np.add.reduceat(sign[stream], starts, dtype=np.int64) / lengths
         sums = np.bincount(own, places[text_of_own], len(words))
         bits |= (sums > seen * (sums.sum() / max(len(own), 1))).astype(np.int64) << bit
     return bits
@@ -71,7 +71,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def chunk() -> pa.RecordBatch:
         vocabulary, which = np.unique(np.concatenate(words), return_inverse=True)
-        stream = which[np.concatenate(streams)].astype(np.int32)
+        stream = which.astype(np.int32)[np.concatenate(streams)]
         n = np.concatenate(lengths)
         learned = np.repeat(np.concatenate(learn), n)
         seen = np.bincount(stream[learned], minlength=len(vocabulary))
@@ -85,7 +85,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = np.insert(np.maximum(block.word_hashes, np.uint64(1)), block.word_offsets[1:], np.uint64(END))
             own, which = np.unique(hashes, return_inverse=True)
             words.append(own)
-            streams.append(which + known)
+            streams.append((which + known).astype(np.int32))
             known += len(own)
             tokens += len(hashes)
             ids.append(batch.column(0).slice(block.first, len(block)).to_numpy(zero_copy_only=False))
