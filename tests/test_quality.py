@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from monthline.operators import quality
 from monthline.operators.lookup import repeated_numbers, split_repeated
 from monthline.plans.cleaning import COPY_KEY, duplicate_counts_of
@@ -111,3 +113,17 @@ def test_copies_are_searched_only_near_a_repeated_row_number(spark, monkeypatch)
     assert (r.surplus_rows, r.affected_rows, r.repeated_keys) == (1, 2, 1)
     assert out[("declared",)].affected_rows == 161
     assert searched[tuple(COPY_KEY)] == 17
+
+
+def test_rows_are_not_shuffled_to_find_repeated_keys_however_many_there_are(spark):
+    keys = spark.range(3000).select((F.col("id") % 2000).alias("k"), F.col("id").cast("string").alias("text"))
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    try:
+        single, again = split_repeated(keys, ["k"])
+        assert {r.k for r in again.collect()} >= set(range(1000)) and again.count() < 2020
+        assert single.count() + again.count() == 3000
+        for part in (single, again):
+            assert "Exchange hashpartitioning" not in part._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
